@@ -39,9 +39,9 @@ def caller_strengths(call_sales: DataFrame, sweeps: int = 10, shrinkage: float =
     with_company_effects = links.withColumn("effect", F.lit(0.0))
     for sweep in range(1, sweeps):
         callers = with_company_effects.groupBy("caller_id").agg(refitted)
-        companies = busy_callers.join(links, callers).groupBy("company").agg(refitted)
+        companies = busy_callers.join(links, callers.hint("shuffle_hash")).groupBy("company").agg(refitted)
         if sweep % SWEEPS_PER_STAGE == 0:
             companies = materialize(companies)
-        with_company_effects = key_accounts.join(links, companies)
+        with_company_effects = key_accounts.join(links, companies.hint("shuffle_hash"))
     callers = with_company_effects.groupBy("caller_id").agg(F.sum("sales").alias("sale_rows"), refitted)
     return callers.select("caller_id", "sale_rows", F.exp("effect").alias("strength"))

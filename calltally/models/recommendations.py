@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltally.insights.products import bought_together
 from calltally.models.history import sales_before
 from calltally.operators import sort_numbered, top_n_per_group
+from calltally.operators.arguments import require_positive
 from calltally.workspace import materialize
 
 #: Added to a product's number of buyers, so that a rare product's few coincidences count for little.
 SHRINKAGE = 10
-#: The score that the most popular product gets for its popularity alone.
+#: A product pulls toward another only if it raises the chance of buying that one by at least this much.
+MIN_AFFINITY = 0.02
+#: The score that the most popular product gets for its popularity alone; the second gets half, and so on.
 POPULARITY_WEIGHT = 0.05
 
 
@@ -22,39 +25,39 @@ def recommend(call_sales: DataFrame, cutoff: date, n: int = 3) -> DataFrame:
     """For each company, the ``n`` best-scoring products that it had not bought before ``cutoff``.
 
     Every product that a company bought pulls toward the products that its other buyers take unusually
-    often, and a little popularity is added. A product without any pull can only win on popularity, so
-    of those it is enough to look at the most popular few: no company is scored against the whole range.
+    often, and a little popularity is added. A product without any pull can only win on popularity, and a
+    company with ``k`` products lacks at least ``n`` of the ``k + n`` most popular. Scoring those and the
+    pulled ones therefore gives the same result as scoring the whole range.
     """
+    require_positive("n", n)
     history = sales_before(call_sales, cutoff, ["company", "product_sold"])
     purchases = materialize(history.groupBy("company", "product_sold").agg(F.log1p(F.count("*")).alias("habit")))
-    buyers = purchases.groupBy("product_sold").agg(F.count("*").alias("buyers"))
-    popularity = sort_numbered(buyers, "buyers", ascending=False, ties="product_sold")
+    buyers = purchases.groupBy("product_sold").count()
+    places = sort_numbered(buyers, "count", ascending=False, ties="product_sold", position="place").drop("count")
+    products = materialize(places.join(_pulls(purchases, places), "product_sold", "left"))
 
-    pulled = purchases.join(materialize(_affinities(purchases)), "product_sold").select(
-        "company", F.col("other").alias("product_sold"), (F.col("habit") * F.col("affinity")).alias("pull")
-    )
-    # A company that bought k products lacks at least n of the first k + n.
-    places = purchases.groupBy("company").agg(F.sequence(F.lit(1), F.count("*") + n).alias("places"))
-    popular = (
-        places.select("company", F.explode("places").alias("sort_position"))
-        .join(popularity, "sort_position")
-        .select("company", "product_sold", F.lit(0.0).alias("pull"))
+    # From here on a product is its place by popularity, and a company's rows stay in one partition.
+    nth = F.row_number().over(Window.partitionBy("company").orderBy("product_sold"))
+    popular = F.sequence(F.when(F.col("nth") > 1, F.col("nth") + n).otherwise(1), F.col("nth") + n)
+    without_pull = F.transform(
+        F.array_append(popular.cast("array<bigint>"), F.col("place")),
+        lambda place: F.struct(place.alias("offer"), F.lit(0.0).alias("affinity")),
     )
+    score = F.sum(F.col("habit") * F.col("affinity")) + POPULARITY_WEIGHT / F.col("offer")
     offers = (
-        pulled.unionByName(popular)
-        .groupBy("company", "product_sold")
-        .agg(F.sum("pull").alias("pull"))
-        .join(purchases, ["company", "product_sold"], "left_anti")
-        .join(popularity, "product_sold")
+        purchases.withColumn("nth", nth)
+        .join(products, "product_sold")
+        .select("company", "place", "habit", F.inline(F.concat(F.coalesce("pulls", F.array()), without_pull)))
+        .groupBy("company", "offer")
+        .agg(F.round(score, 9).alias("score"), F.bool_or(F.col("offer") == F.col("place")).alias("is_bought"))
+        .where(~F.col("is_bought"))
     )
-    most_buyers = popularity.agg(F.max("buyers")).scalar()
-    score = F.round(F.col("pull") + POPULARITY_WEIGHT * F.col("buyers") / most_buyers, 9)
-    best = top_n_per_group(offers.withColumn("score", score), "company", "score", n, ties="product_sold")
-    return best.select("company", "rank", "product_sold", "score")
+    best = top_n_per_group(offers, "company", "score", n, ties="offer")
+    return best.join(places, F.col("offer") == F.col("place")).select("company", "rank", "product_sold", "score")
 
 
-def _affinities(purchases: DataFrame) -> DataFrame:
-    """By how much buying ``product_sold`` raises the chance of buying ``other``, where that exceeds the noise."""
+def _pulls(purchases: DataFrame, places: DataFrame) -> DataFrame:
+    """For each product, the others that its buyers take more often than chance and noise explain."""
     both = F.col("companies_both")
     surplus = both - both / F.col("lift")
     directions = [
@@ -65,4 +68,12 @@ def _affinities(purchases: DataFrame) -> DataFrame:
         )
         for bought, other in ("ab", "ba")
     ]
-    return bought_together(purchases).where(surplus > F.sqrt(both)).select(F.inline(F.array(directions)))
+    return (
+        bought_together(purchases)
+        .where(surplus > F.sqrt(both))
+        .select(F.inline(F.array(directions)))
+        .where(F.col("affinity") >= MIN_AFFINITY)
+        .join(places.toDF("offer", "other"), "other")
+        .groupBy("product_sold")
+        .agg(F.collect_list(F.struct("offer", "affinity")).alias("pulls"))
+    )

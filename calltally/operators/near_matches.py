@@ -1,14 +1,14 @@
 """Linking texts that are one typing error apart, without comparing texts pair by pair.
 
-A *gap* of a text is what lies left and right of one of its characters, or of a place between two
-characters. Two different texts are one insertion, deletion or replacement apart exactly if they have
-a gap in common. So grouping by gap finds every such match, and linking each member of a group to its
-first member connects them all with a linear number of links.
+A *stump* of a text is the text with one character taken out. Two texts differ by an insertion or a
+deletion exactly if one is a stump of the other, and by a replacement exactly if they have the same
+stump at the same position. So grouping by stump finds every match, and linking all members of a
+group to one of them connects them with a linear number of links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltally.operators.arguments import Names, name_list, require_columns
@@ -17,8 +17,8 @@ from calltally.operators.arguments import Names, name_list, require_columns
 def one_edit_links(texts: DataFrame, text: str, label: str, within: Names = ()) -> DataFrame:
     """Edges ``(label, match)`` that connect the labels of all texts which are one edit apart.
 
-    ``texts`` must hold each text once per ``within`` group, and is read twice. The texts with one gap
-    differ in a single character, so no window here is larger than the alphabet.
+    ``texts`` must hold each text once per ``within`` group, and is read twice. The length of a stump and
+    the size of the alphabet bound how many texts can have it, so no window here grows with the data.
 
     :param label: the column that stands for a text in the edges; it may be the text itself.
     :param within: columns that must be equal as well.
@@ -26,20 +26,24 @@ def one_edit_links(texts: DataFrame, text: str, label: str, within: Names = ())
     within = name_list(within)
     require_columns(texts, [*within, text, label])
     keyed = texts.withColumn("_text", F.xxhash64(*within, text))
-    gap = [*within, *_gap(F.col(text), F.col("_slot"))]
+    # Cutting just behind the last character leaves the text whole.
+    behind_end = F.length(text) + 1
+    stump = F.overlay(text, F.lit(""), "_cut", 1)
 
-    # Most gaps belong to one text. They are weeded out by hash, which keeps the texts out of the large shuffle.
-    slots = keyed.withColumn("_slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+    # Most stumps belong to one text. They are weeded out by hash, which keeps the texts out of the large shuffle.
     shared = (
-        slots.select("_text", "_slot", F.xxhash64(*gap).alias("_gap"))
-        .withColumn("_texts", F.count("*").over(Window.partitionBy("_gap")))
-        .where(F.col("_texts") > 1)
+        keyed.withColumn("_cut", F.explode(F.sequence(F.lit(1), behind_end)))
+        .select("_text", "_cut", F.xxhash64(*within, stump).alias("_hash"))
+        .withColumn("_holders", F.count("*").over(Window.partitionBy("_hash")))
+        .where(F.col("_holders") > 1)
+    )
+    # The rest are grouped by the stump itself, so colliding hashes can neither add nor hide a link.
+    shorter = F.min(F.when(F.col("_cut") == behind_end, F.col(label))).over(Window.partitionBy(*within, "_stump"))
+    replaced = F.min(label).over(Window.partitionBy(*within, "_stump", "_cut"))
+    return (
+        keyed.join(shared, "_text")
+        .withColumn("_stump", stump)
+        .withColumn("_shorter", shorter)
+        .select(label, F.coalesce("_shorter", replaced).alias("match"))
+        .where(F.col(label) != F.col("match"))
     )
-    # The rest are grouped by the gap itself, so colliding hashes can neither add nor hide a link.
-    matched = keyed.join(shared, "_text").withColumn("match", F.min(label).over(Window.partitionBy(gap)))
-    return matched.where(F.col(label) != F.col("match")).select(label, "match")
-
-
-def _gap(text: Column, slot: Column) -> list[Column]:
-    """Even slots are the places between characters; odd slots are the characters."""
-    return [F.left(text, F.shiftright(slot, 1)), F.substr(text, F.shiftright(slot + 1, 1) + 1)]

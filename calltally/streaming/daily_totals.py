@@ -41,9 +41,14 @@ class DailyCountryTotals(StreamJob):
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         month = month_number("sale_day")
-        touched = partitions_of(rows, month)
-        unchanged = null_safe_join(self.table.read(touched), rows, ["sale_day", "country"], "left_anti")
-        self.table.replace_partitions(unchanged.unionByName(rows), month, touched, str(batch_id))
+        # Without the cache, each use of the rows would run the stateful aggregation again.
+        rows.persist()
+        try:
+            touched = partitions_of(rows, month)
+            unchanged = null_safe_join(self.table.read(touched), rows, ["sale_day", "country"], "left_anti")
+            self.table.replace_partitions(unchanged.unionByName(rows), month, touched, str(batch_id))
+        finally:
+            rows.unpersist()
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -52,7 +52,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
-            .foreachBatch(self._apply_cached)
+            .foreachBatch(self.apply)
             .start()
         )
 
@@ -60,11 +60,3 @@ class StreamJob(ABC):
         """Process the files that have arrived since the last run, and return the result."""
         self.start(source_dir, files_per_batch=files_per_batch).awaitTermination()
         return self.read()
-
-    def _apply_cached(self, rows: DataFrame, batch_id: int) -> None:
-        # Jobs look at a batch twice: to see which stored partitions it touches, and to merge it.
-        rows.persist()
-        try:
-            self.apply(rows, batch_id)
-        finally:
-            rows.unpersist()

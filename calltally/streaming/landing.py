@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from calltally.files import Files
 from calltally.functions.dates import month_number, utc_date
 from calltally.functions.numbers import as_count
+from calltally.operators import latest_per_key
 from calltally.sinks.screened import Screened, append_screened
 from calltally.sources.schemas import no_rows
 from calltally.streaming.job import StreamJob
@@ -30,14 +31,7 @@ class SalesLanding(StreamJob):
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumns(
-            {
-                **{raw: F.col(name) for raw, name in _RAW_TEXT.items()},
-                "quantity": as_count("quantity"),
-                "age": as_count("age").cast("int"),
-                "received_month": month_number(utc_date("received_at")),
-            }
-        )
+        return stream.withColumn("received_month", month_number(utc_date("received_at")))
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         months, first_id, last_id = rows.agg(F.collect_set("received_month"), F.min("sale_id"), F.max("sale_id")).first()
@@ -48,8 +42,10 @@ class SalesLanding(StreamJob):
         )
         is_refused = F.isnull("caller_id") | F.isnull("quantity")
         new = (
-            rows.dropDuplicates(_DELIVERY)
+            latest_per_key(rows, _DELIVERY, "received_at")
             .join(landed, _DELIVERY, "left_anti")
+            .withColumnsRenamed({name: raw for raw, name in _RAW_TEXT.items()})
+            .withColumns({"quantity": as_count("raw_quantity"), "age": as_count("raw_age").cast("int")})
             .withColumns({raw: F.when(is_refused, F.col(raw)) for raw in _RAW_TEXT})
         )
         append_screened(new, is_refused, f"{self.folder}/sales", batch_id, by=["received_month"])
