@@ -16,11 +16,13 @@ log = logging.getLogger(__name__)
 
 #: Key ranges wrap around this many partitions, which bounds the number of folders whatever the keys are.
 MAX_PARTITIONS = 16_384
-#: Unless it is given, the width of a range is chosen so that the first batch spans this many of them.
+#: Unless it is given, the width of a range is chosen so that the first batch spans this many of them,
+#: as far as that leaves each range a number of rows within the bounds below.
 FIRST_BATCH_PARTITIONS = 32
-MIN_KEYS_PER_PARTITION = 50_000
+MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 50_000, 20_000_000
 
 _NULL_KEY_PARTITION = -1
+_LARGEST_KEY = 2**63 - 1
 
 
 class KeyedTable:
@@ -71,5 +73,7 @@ class KeyedTable:
         if self._keys_per_partition:
             return self._keys_per_partition
         # The middle half of the keys gives the spread; the extremes could be strays.
-        quartiles = rows.agg(F.percentile_approx(self._key, [0.25, 0.75], 100)).first()[0] or [0, 0]
-        return max(MIN_KEYS_PER_PARTITION, 2 * (quartiles[1] - quartiles[0]) // FIRST_BATCH_PARTITIONS)
+        count, quartiles = rows.agg(F.count(self._key), F.percentile_approx(self._key, [0.25, 0.75], 100)).first()
+        keys_per_row = 2 * (quartiles[1] - quartiles[0]) / count if count else 1
+        partition_rows = min(max(count // FIRST_BATCH_PARTITIONS, MIN_PARTITION_ROWS), MAX_PARTITION_ROWS)
+        return min(round(partition_rows * max(keys_per_row, 1)), _LARGEST_KEY)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from calltally.functions.numbers import as_count
 from calltally.incremental.keyed_table import KeyedTable
 from calltally.incremental.running_totals import RunningTotals
-from calltally.operators import rank_in_groups
+from calltally.operators.sorting import sort_keys
 from calltally.sinks import VersionedTable
 from calltally.sources.schemas import CALL_SALES, only
 
@@ -41,4 +42,5 @@ class ProductTotals:
     def read(self) -> DataFrame:
         """The totals, with each country's products ranked by units."""
         totals = self.totals.read().withColumnRenamed("row_count", "sale_count")
-        return rank_in_groups(totals, "country", "total_quantity", ties="product_sold")
+        product_range = Window.partitionBy("country").orderBy(sort_keys(totals, "total_quantity", False, "product_sold"))
+        return totals.withColumn("rank", F.row_number().over(product_range).cast("bigint"))

@@ -40,16 +40,20 @@ def subtotals(employee_calls: DataFrame, call_sales: DataFrame) -> DataFrame:
     """
     measures = {"sale_rows": F.count("*"), "total_quantity": F.sum(as_count("quantity"))}
     levels = ["area", "country", "product_sold"]
-    return (
+    # A caller has one row per product, so the finest and largest level needs no distinct count.
+    products = (
         department_sales(employee_calls, call_sales, "country", "product_sold", **measures)
-        .rollup(levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count_distinct("caller_id").alias("callers"),
-            *sums(*measures),
-        )
-        .select("depth", *levels, "sale_rows", "callers", "total_quantity")
+        .groupBy(levels)
+        .agg(F.lit(3).alias("depth"), F.count("*").alias("callers"), *sums(*measures))
+    )
+    depth = (2 - F.bit_count(F.grouping_id())).alias("depth")
+    coarser = (
+        department_sales(employee_calls, call_sales, "country", **measures)
+        .rollup("area", "country")
+        .agg(depth, F.count_distinct("caller_id").alias("callers"), *sums(*measures))
     )
+    rows = products.unionByName(coarser, allowMissingColumns=True)
+    return rows.select("depth", *levels, "sale_rows", "callers", "total_quantity")
 
 
 def top_companies(call_sales: DataFrame, n: int = 10) -> DataFrame:

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from calltally.operators import salted_join
 from calltally.operators.arguments import require_positive
-from calltally.pairing import caller_departments, employee_pairs
+from calltally.pairing import caller_departments, with_amount
 
 #: HyperLogLog sketches with 2**14 registers have a standard error of 0.8 percent.
 SKETCH_BITS = 14
-#: A percentile's position is off by at most one in this many values.
+#: A position in a quantile sketch is off by at most one in this many values.
 PERCENTILE_ACCURACY = 10_000
+#: A quantile sketch is read at this many evenly spaced positions.
+MARKS = 2000
+#: Frequency sketches are merged by this many tasks.
+LOTS = 128
 
 
 def companies_reached(employee_calls: DataFrame, call_sales: DataFrame) -> DataFrame:
@@ -42,32 +47,62 @@ def companies_reached(employee_calls: DataFrame, call_sales: DataFrame) -> DataF
 def amount_percentiles(
     employee_calls: DataFrame, employee_sales: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of each department's sales amounts. Each is an amount that occurs, never an interpolation."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    return (
-        employee_pairs(employee_calls, employee_sales)
-        .groupBy("area")
+    """Percentiles of each department's sales amounts. Each is an amount that occurs, never an interpolation.
+
+    An amount counts once for every call record of its id, yet those pairs are never built. The number of
+    records is split into powers of two, and each power has a sketch of its own. The sketches then shrink to
+    evenly spaced marks, each with the number of pairs it stands for, and only the marks are sorted.
+    """
+    records = F.col("employee_rows")
+    weights = (
+        caller_departments(employee_calls)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin(records)) - 1)))
+        .where(F.bit_get(records, "bit") == 1)
+        .select(F.col("caller_id").alias("id"), "area", F.pow(2, "bit").cast("bigint").alias("weight"))
+    )
+    amounts = with_amount(employee_sales).select("id", "sales_amount").dropna()
+    fractions = F.from_json(F.lit(str([(mark + 0.5) / MARKS for mark in range(MARKS)])), "array<double>")
+    sketches = (
+        salted_join(amounts, weights, "id")
+        .groupBy("area", "weight")
         .agg(
-            F.count("sales_amount").alias("amount_count"),
-            F.percentile_approx("sales_amount", fractions, PERCENTILE_ACCURACY).alias("amounts"),
+            F.sum("weight").alias("pairs"),
+            F.percentile_approx("sales_amount", fractions, PERCENTILE_ACCURACY).alias("marks"),
         )
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "amounts")).alias("percentile", "amount"))
-        .select("area", "percentile", "amount_count", F.col("amount").alias("sales_amount"))
+    )
+    department = Window.partitionBy("area")
+    return (
+        sketches.withColumn("amount_count", F.sum("pairs").over(department))
+        .select("area", "amount_count", "pairs", F.explode("marks").alias("mark"))
+        .withColumn("reached", F.sum("pairs").over(department.orderBy("mark")) / MARKS)
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(100 * F.col("reached") >= F.col("percentile") * F.col("amount_count"))
+        .groupBy("area", "percentile", "amount_count")
+        .agg(F.min("mark").alias("sales_amount"))
     )
 
 
 def frequent_companies(call_sales: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The companies named in at least one in ``one_in`` (up to 5,000) of the sales that name a company.
+    """The companies named in at least one in ``one_in`` of the sales that name a company.
 
-    A first pass keeps ``2 * one_in`` counters per task, which no such company can escape. A second pass
-    counts just those candidates, so the counts are exact although the long tail is never shuffled.
+    A first pass deals the input partitions into a fixed number of lots and sketches each. A company with that
+    share of all sales has it in at least one lot, which can hold only ``2 * one_in`` such candidates. A second
+    pass counts just those, so the counts are exact although the long tail is never shuffled.
     """
     require_positive("one_in", one_in)
     companies = call_sales.select("company").dropna()
-    summary = companies.freqItems(["company"], 1 / (2 * one_in))
-    candidates = summary.select(F.explode("company_freqItems").alias("company"))
+    # The sketch may overstate a count, here by under half the share, but never understates one.
+    leaders = F.call_function("approx_top_k", F.col("company"), F.lit(2 * one_in), F.lit(8 * one_in))
+    candidates = (
+        companies.withColumn("lot", F.spark_partition_id() % LOTS)
+        .groupBy("lot")
+        .agg(F.count("*").alias("lot_rows"), leaders.alias("leaders"))
+        .select("lot_rows", F.inline("leaders"))
+        .where(F.col("count") * one_in >= F.col("lot_rows"))
+        .select(F.col("item").alias("company"))
+    )
     return (
-        companies.join(F.broadcast(candidates), "company")
+        companies.join(F.broadcast(candidates), "company", "left_semi")
         .groupBy("company")
         .agg(F.count("*").alias("sale_rows"))
         .withColumn("all_rows", companies.agg(F.count("*")).scalar())

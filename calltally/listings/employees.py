@@ -9,7 +9,7 @@ from calltally.functions.addresses import address_parts
 from calltally.functions.numbers import format_money, whole_percentage
 from calltally.operators import filter_in_list, rank_in_groups, sort_numbered
 from calltally.operators.arguments import Names, name_list
-from calltally.pairing import employee_pairs
+from calltally.pairing import employee_pairs, records_of
 
 
 def staff_directory(employee_sales: DataFrame) -> DataFrame:
@@ -38,10 +38,10 @@ def readable_figures(employee_calls: DataFrame, employee_sales: DataFrame) -> Da
 
 def mailing_list(employee_calls: DataFrame, employee_sales: DataFrame, areas: Names = "Marketing") -> DataFrame:
     """Each address of the departments once, split for a label, with one present per employee living there."""
-    recipients = employee_sales.join(filter_in_list(employee_calls, "area", name_list(areas)), "id", "left_semi")
+    addresses = employee_sales.select("id", F.trim("address").alias("address")).dropna()
+    recipients = records_of(filter_in_list(employee_calls, "area", name_list(areas)), addresses)
     return (
-        recipients.where(F.isnotnull("address"))
-        .groupBy(F.trim("address").alias("address"))
+        recipients.groupBy("address")
         .agg(F.count_distinct("id").alias("presents"))
         .select("address", *address_parts("address"), "presents")
     )

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltally.functions.numbers import as_count
-from calltally.operators import HotKeys
+from calltally.operators import HotKeys, salted_join
 from calltally.operators.arguments import require_positive
+from calltally.session import BROADCAST_ROWS
 from calltally.workspace import materialize
 
 #: The effects are stored after this many sweeps, which bounds the work that a lost executor can undo.
-SWEEPS_PER_STAGE = 5
+SWEEPS_PER_STAGE = 3
+
+#: Takes one side's effects and returns the links with their ``effect``.
+_Spread = Callable[[DataFrame], DataFrame]
 
 
 def caller_strengths(call_sales: DataFrame, sweeps: int = 10, shrinkage: float = 5.0) -> DataFrame:
@@ -25,23 +31,48 @@ def caller_strengths(call_sales: DataFrame, sweeps: int = 10, shrinkage: float =
     so a sweep moves only effects and partial sums.
     """
     require_positive("sweeps", sweeps)
-    sales = call_sales.select("caller_id", "company", as_count("quantity").alias("quantity")).dropna()
-    links = materialize(
-        sales.where(F.col("quantity") > 0)
-        .groupBy("caller_id", "company")
-        .agg(F.count("*").alias("sales"), F.sum(F.ln("quantity")).alias("log_total"))
-    )
-    mean = links.agg(F.try_divide(F.sum("log_total"), F.sum("sales"))).first()[0] or 0.0
-    busy_callers, key_accounts = HotKeys.find(links, "caller_id"), HotKeys.find(links, "company")
+    links = _links(call_sales)
+    mean, caller_count = links.agg(
+        F.coalesce(F.try_divide(F.sum("log_total"), F.sum("sales")), F.lit(0.0)), F.approx_count_distinct("caller_id")
+    ).first()
+    spread_callers, spread_companies = _joins(links, caller_count)
 
     unexplained = F.sum(F.col("log_total") - F.col("sales") * (F.col("effect") + mean))
     refitted = (unexplained / (F.sum("sales") + shrinkage)).alias("effect")
     with_company_effects = links.withColumn("effect", F.lit(0.0))
-    for sweep in range(1, sweeps):
+    for sweep in range(sweeps - 1):
         callers = with_company_effects.groupBy("caller_id").agg(refitted)
-        companies = busy_callers.join(links, callers.hint("shuffle_hash")).groupBy("company").agg(refitted)
-        if sweep % SWEEPS_PER_STAGE == 0:
-            companies = materialize(companies)
-        with_company_effects = key_accounts.join(links, companies.hint("shuffle_hash"))
+        if sweep and sweep % SWEEPS_PER_STAGE == 0:
+            callers = materialize(callers)
+        with_company_effects = spread_companies(spread_callers(callers).groupBy("company_no").agg(refitted))
     callers = with_company_effects.groupBy("caller_id").agg(F.sum("sales").alias("sale_rows"), refitted)
     return callers.select("caller_id", "sale_rows", F.exp("effect").alias("strength"))
+
+
+def _links(call_sales: DataFrame) -> DataFrame:
+    """The ``sales`` and ``log_total`` per caller and company, with a number in place of the company's name."""
+    sales = call_sales.select("caller_id", "company", as_count("quantity").alias("quantity"))
+    named = materialize(
+        sales.where(F.isnotnull("caller_id") & F.isnotnull("company") & (F.col("quantity") > 0))
+        .groupBy("caller_id", "company")
+        .agg(F.count("*").alias("sales"), F.sum(F.ln("quantity")).alias("log_total"))
+        .withColumn("link_no", F.monotonically_increasing_id())
+    )
+    numbers = named.groupBy("company").agg(F.min("link_no").alias("company_no"))
+    return materialize(salted_join(named.drop("link_no"), numbers, "company").drop("company"))
+
+
+def _joins(links: DataFrame, caller_count: int) -> tuple[_Spread, _Spread]:
+    """How the callers' and the companies' effects reach the links."""
+    if caller_count <= BROADCAST_ROWS.of(links.sparkSession):
+        # A company has at most one link per caller, so even a key account fits one task, and a sweep is one shuffle.
+        by_company = links.repartition("company_no")
+        return (
+            lambda callers: by_company.join(F.broadcast(callers), "caller_id"),
+            lambda companies: by_company.join(companies.hint("shuffle_hash"), "company_no"),
+        )
+    busy_callers, key_accounts = HotKeys.find(links, "caller_id"), HotKeys.find(links, "company_no")
+    return (
+        lambda callers: busy_callers.join(links, callers.hint("shuffle_hash")),
+        lambda companies: key_accounts.join(links, companies.hint("shuffle_hash")),
+    )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltally.operators.arguments import require_columns
-from calltally.operators.slices import SERIAL, SLICE, sorted_slices
+from calltally.operators.running import running_per_key
 
 
 def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str, version: str) -> DataFrame:
@@ -15,31 +15,16 @@ def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str, versio
     Of several states at one time, the greatest ``version`` holds. An event without an earlier state, or
     with a null key or time, gets nulls.
 
-    Events are never paired with all states of their key. Both go on one timeline, which is cut into
-    even slices, and each slice fills the state forward from where the slices before it left off.
+    Events are never paired with all states of their key. Both go on one timeline, along which the latest
+    state is carried forward.
     """
     require_columns(events, [key, time])
     require_columns(states, [key, time, version])
-    state = F.struct(*states.drop(key, time).columns).alias("_state")
+    state = F.struct(time, version, *states.drop(key, time, version).columns).alias("_state")
     changes = states.dropna(subset=[key, time]).select(key, time, state)
-    timeline = sorted_slices(
-        events.unionByName(changes, allowMissingColumns=True),
-        [key, time, F.isnull("_state"), F.col("_state")[version]],
-    )
-    so_far = Window.partitionBy(SLICE, key).orderBy(SERIAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    held = F.coalesce(F.last("_state", ignorenulls=True).over(so_far), "_inherited")
+    timeline = events.unionByName(changes, allowMissingColumns=True)
     return (
-        timeline.join(F.broadcast(_inherited_states(timeline, key)), [SLICE, key], "left")
-        .withColumn("_held", held)
+        running_per_key(timeline, key, [time, F.isnull("_state")], F.max, "_state", "_held")
         .where(F.isnull("_state"))
-        .select(*events.columns, "_held.*")
+        .select(*events.columns, *(F.col("_held")[name].alias(name) for name in states.drop(key, time).columns))
     )
-
-
-def _inherited_states(timeline: DataFrame, key: str) -> DataFrame:
-    """The state with which a key enters a slice. Only a slice's first key can have one: a row per slice."""
-    last_change = F.max_by("_state", F.when(F.isnotnull("_state"), F.col(SERIAL)))
-    runs = timeline.groupBy(SLICE, key).agg(last_change.alias("_last"))
-    earlier_slices = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    inherited = F.last("_last", ignorenulls=True).over(earlier_slices)
-    return runs.select(SLICE, key, inherited.alias("_inherited")).where(F.isnotnull("_inherited"))

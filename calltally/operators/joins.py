@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltally.operators.arguments import Names, name_list
-from calltally.session import HOT_KEY_ROWS
-
-#: Only this many keys are salted. Any other key holds under a thousandth of the rows and joins as usual.
-MAX_HOT_KEYS = 1000
-
-_SALT = "_salt"
+from calltally.operators.hot_keys import HotKeys
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Names, how: str = "inner") -> DataFrame:
@@ -24,48 +16,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Names, how: str = "i
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The values of a join column that have too many rows for one task.
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Names, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which the first key may be hot, to a lookup table of any size.
 
     Spark splits skewed partitions by itself only if both sides come straight from a shuffle. That
     fails in the commonest case here, a lookup table that was just aggregated by the join key.
     """
-
-    column: str
-    values: Sequence
-    pieces: int
-
-    @classmethod
-    def find(cls, rows: DataFrame, column: str) -> HotKeys:
-        """Count the keys, in one pass over that single column."""
-        spark = rows.sparkSession
-        counts = rows.groupBy(column).agg(F.count("*").alias("_rows"))
-        hottest = counts.where(F.col("_rows") > HOT_KEY_ROWS.of(spark)).orderBy(F.desc("_rows")).take(MAX_HOT_KEYS)
-        return cls(column, [row[0] for row in hottest], int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Names = ()) -> DataFrame:
-        """Give the result of ``rows.join(lookup, keys, how)`` for an inner, left, semi or anti join.
-
-        The rows of a hot key are dealt over ``pieces`` tasks, and each gets that key's lookup rows.
-        """
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"A {how} join cannot be salted.")
-        keys = [self.column, *name_list(also_on)]
-        if not self.values:
-            return rows.join(lookup, keys, how)
-        # The partition number tells exact copies apart and, unlike a random number, survives a retry.
-        piece = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(self.pieces))
-        last_piece = F.when(self._is_hot(), self.pieces - 1).otherwise(0)
-        dealt = rows.withColumn(_SALT, F.when(self._is_hot() | F.isnull(self.column), piece).otherwise(0))
-        repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_piece)))
-        return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
-
-    def _is_hot(self) -> Column:
-        return F.col(self.column).isin([value for value in self.values if value is not None])
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Names, how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which the first key may be hot, to a lookup table of any size."""
     first, *others = name_list(keys)
     return HotKeys.find(rows, first).join(rows, lookup, how, others)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.functions.numbers import as_count, as_money
+from calltally.operators import salted_join
 
 #: The totals of :func:`employee_totals`.
 EMPLOYEE_TOTALS = ("total_sales_amount", "total_calls_made", "total_calls_successful")
@@ -36,6 +37,11 @@ def employee_pairs(employee_calls: DataFrame, employee_sales: DataFrame) -> Data
     return with_call_counts(employee_calls).join(with_amount(employee_sales), "id")
 
 
+def records_of(employee_calls: DataFrame, employee_sales: DataFrame) -> DataFrame:
+    """The rows of ``employee_sales`` whose id is in ``employee_calls``, however often it is there."""
+    return salted_join(employee_sales, employee_calls.select("id").distinct(), "id", "left_semi")
+
+
 def employee_totals(employee_calls: DataFrame, employee_sales: DataFrame, *details: Column | str) -> DataFrame:
     """:data:`EMPLOYEE_TOTALS` over the pairs of each ``id``, ``area`` and ``details`` of ``employee_sales``."""
     calls = employee_calls.groupBy("id", "area").agg(

@@ -10,7 +10,7 @@ from calltally.functions.numbers import format_money, whole_percentage
 from calltally.operators import extract_pattern, filter_in_list, top_k, top_n_per_group
 from calltally.operators.arguments import Names, name_list
 from calltally.operators.sorting import sort_keys
-from calltally.pairing import EMPLOYEE_TOTALS, employee_totals, sums, with_amount, with_call_counts
+from calltally.pairing import EMPLOYEE_TOTALS, employee_totals, records_of, sums, with_amount, with_call_counts
 
 #: What decides between sellers with the same sales amount.
 SELLER_TIES = ("id", "calls_made", "calls_successful", "name", "address", "area")
@@ -24,7 +24,7 @@ def top_sellers(employee_calls: DataFrame, employee_sales: DataFrame, areas: Nam
     """
     calls = filter_in_list(employee_calls, "area", name_list(areas))
     # The best n pairs can only come from the best n sales records, so only those are paired.
-    candidates = top_k(employee_sales.join(calls, "id", "left_semi"), "sales_amount", n, ["id", "name", "address"])
+    candidates = top_k(records_of(calls, employee_sales), "sales_amount", n, ["id", "name", "address"])
     pairs = calls.join(candidates, "id").select(
         "id", "area", "calls_made", "calls_successful", "name", "address", "sales_amount"
     )

@@ -23,8 +23,10 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-#: A join key with more rows than this is spread over several tasks.
+#: A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.calltally.hotKeyRows", 100_000)
+#: A table of an id and a number is sent to every executor if it has at most this many rows.
+BROADCAST_ROWS = Setting("spark.calltally.broadcastRows", 3_000_000)
 #: The most graph edges that one task holds in memory at a time.
 BLOCK_EDGES = Setting("spark.calltally.blockEdges", 2_000_000)
 #: A report that grows with its input is one CSV file up to this many rows, and several beyond.

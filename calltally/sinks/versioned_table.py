@@ -49,12 +49,18 @@ class VersionedTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._files = Files(spark)
+        self._latest = Version()
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the latest."""
-        if number is None:
-            number = self._files.count(f"{self.path}/versions/*.json")
-        return Version(**self._files.read_record(self._record_path(number))) if number else Version()
+        if number is not None:
+            return Version(**self._files.read_record(self._record_path(number))) if number else Version()
+        # The records are listed once. After that it is enough to look for the next, however long the history is.
+        if not self._latest.number:
+            self._latest = self.version(self._files.count(f"{self.path}/versions/*.json"))
+        while self._files.exists(self._record_path(self._latest.number + 1)):
+            self._latest = self.version(self._latest.number + 1)
+        return self._latest
 
     def has_batch(self, batch: str) -> bool:
         return batch in self.version().batches

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +37,9 @@ class SalesLanding(StreamJob):
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         months, first_id, last_id = rows.agg(F.collect_set("received_month"), F.min("sale_id"), F.max("sale_id")).first()
-        landed = self._stored().where(
-            (F.col("batch_id") < batch_id)
-            & F.col("received_month").isin(months)
-            & F.col("sale_id").between(first_id, last_id)
-        )
+        if not months:
+            return
+        landed = self._stored(months).where((F.col("batch_id") < batch_id) & F.col("sale_id").between(first_id, last_id))
         is_refused = F.isnull("caller_id") | F.isnull("quantity")
         new = (
             latest_per_key(rows, _DELIVERY, "received_at")
@@ -59,7 +59,10 @@ class SalesLanding(StreamJob):
         accepted, quarantine = Screened.split(self._stored())
         return Screened(accepted.drop(*_RAW_TEXT), quarantine)
 
-    def _stored(self) -> DataFrame:
-        if not Files(self.spark).exists(f"{self.folder}/sales"):
+    def _stored(self, months: Sequence[int | str] = ("*",)) -> DataFrame:
+        """The landed rows of the given months. The folders of other months are not even listed."""
+        root = f"{self.folder}/sales"
+        folders = Files(self.spark).glob(f"{root}/destination=*/received_month={{{','.join(map(str, months))}}}")
+        if not folders:
             return no_rows(self.spark, _STORED)
-        return self.spark.read.schema(_STORED).parquet(f"{self.folder}/sales")
+        return self.spark.read.schema(_STORED).option("basePath", root).parquet(*folders)

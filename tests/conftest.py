@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from calltally.session import BLOCK_EDGES, HOT_KEY_ROWS, build_session
+from calltally.session import BLOCK_EDGES, BROADCAST_ROWS, HOT_KEY_ROWS, build_session
 from tests.made_up import odd_tables
 from tests.support import settings, write_tables
 
@@ -25,6 +25,7 @@ def spread_out(spark):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             HOT_KEY_ROWS.key: 5,
+            BROADCAST_ROWS.key: 0,
             BLOCK_EDGES.key: 64,
         },
     ):
