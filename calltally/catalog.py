@@ -12,7 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 #: The packages whose ``queries`` module holds ready-made queries.
-PACKAGES = ("reports", "ingest", "exports", "listings", "quality", "insights", "incremental", "matching", "models")
+PACKAGES = (
+    "reports",
+    "ingest",
+    "exports",
+    "listings",
+    "quality",
+    "insights",
+    "bonus",
+    "buyers",
+    "staffing",
+    "incremental",
+    "matching",
+    "models",
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calltally.exports.sales_table import read_sales_table, sales_with_employees, write_sales_table
-from calltally.sinks import write_csv
+from calltally.exports.clean_sales import clean_sales
+from calltally.exports.sales_table import sales_with_employees
+from calltally.sinks import publish_partitioned, write_csv
 from calltally.sources import CsvFormat, Tables, read_csv
 from calltally.sources.schemas import EMPLOYEE_SALES
 from calltally.workspace import output_folder
@@ -22,6 +23,12 @@ def export_employee_sales_csv(
 
 def publish_sales_with_employees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sales with department and name attached, partitioned by country."""
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    write_sales_table(sales_with_employees(tables.employee_calls, tables.employee_sales, tables.call_sales), folder)
-    return read_sales_table(spark, folder)
+    tables = Tables(spark, data_dir)
+    sales = sales_with_employees(tables.employee_calls, tables.employee_sales, tables.call_sales)
+    return publish_partitioned(sales, output_folder(spark, output_dir), "country")
+
+
+def publish_clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each sale once, typed and with labels in their usual spelling, partitioned by month."""
+    sales = clean_sales(Tables(spark, data_dir).call_sales)
+    return publish_partitioned(sales, output_folder(spark, output_dir), "sale_month")

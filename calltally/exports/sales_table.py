@@ -1,52 +1,23 @@
-"""The three inputs joined once into a typed Parquet table with a folder per country."""
+"""The three inputs joined once, so that later reports need no join."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltally.functions.numbers import as_count
+from calltally.functions.numbers import as_age, as_count
 from calltally.operators import salted_join
 
-_COLUMNS = {
-    "sale_id": "bigint",
-    "caller_id": "bigint",
-    "area": "string",
-    "name": "string",
-    "company": "string",
-    "country": "string",
-    "product_sold": "string",
-    "quantity": "bigint",
-    "age": "int",
-}
-
 
 def sales_with_employees(employee_calls: DataFrame, employee_sales: DataFrame, call_sales: DataFrame) -> DataFrame:
-    """Every sale with its caller's department and name.
+    """Every sale with its caller's department and name, and with numbers for text.
 
     Repeated employee rows multiply a sale, and a sale without a caller in both tables is left out. The
     employee tables are joined first, so that the sales are shuffled once at most.
     """
     employees = employee_calls.join(employee_sales, "id").select(F.col("id").alias("caller_id"), "area", "name")
-    sales = call_sales.select(
-        "sale_id",
-        "caller_id",
-        "company",
-        "country",
-        "product_sold",
-        as_count("quantity").alias("quantity"),
-        as_count("age").cast("int").alias("age"),
+    details = ["company", "country", "product_sold", "quantity", "age"]
+    sales = call_sales.select("sale_id", "caller_id", *details).withColumns(
+        {"quantity": as_count("quantity"), "age": as_age("age")}
     )
-    return salted_join(sales, employees, "caller_id").select(*_COLUMNS)
-
-
-def write_sales_table(sales: DataFrame, folder: str) -> None:
-    """Replace the table. A large country is written by many tasks and a small one as a single file."""
-    writer = sales.hint("rebalance", "country").write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("country").parquet(folder)
-
-
-def read_sales_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored table; a filter on ``country`` reads only that folder. An empty country comes back as null."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in _COLUMNS.items())
-    return spark.read.schema(schema).parquet(folder).select(*_COLUMNS)
+    return salted_join(sales, employees, "caller_id").select("sale_id", "caller_id", "area", "name", *details)

@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_MINUTE = 60_000_000
-MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
+from calltally.functions.numbers import floor_divide
 
-
-def floor_divide(number: Column, divisor: int) -> Column:
-    """Exact integer division toward minus infinity; ``/`` would lose digits of large numbers."""
-    return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("int")
+MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -23,6 +23,11 @@ def as_count(column: Column | str) -> Column:
     return _read_number(column, "[0-9]{1,9}", "bigint")
 
 
+def as_age(column: Column | str) -> Column:
+    """A number of years, read like :func:`as_count`, as ``int``."""
+    return _read_number(column, "[0-9]{1,9}", "int")
+
+
 def as_id(column: Column | str, max_digits: int = 18) -> Column:
     """An identifier as ``bigint``, so that ``04`` and ``4`` are the same."""
     return _read_number(column, f"[0-9]{{1,{max_digits}}}", "bigint")
@@ -38,6 +43,21 @@ def count_or_zero(column: Column | str) -> Column:
     return F.coalesce(as_count(column), F.lit(0))
 
 
+def in_cents(amount: str) -> Column:
+    """A column read by :func:`as_money` as a whole decimal, whose sums and products stay exact."""
+    return (F.col(amount) * 100).cast("decimal(11,0)")
+
+
+def quotient(number: Column, divisor: Column | int) -> Column:
+    """Exact whole-number division toward zero; ``/`` would lose digits of large numbers."""
+    return F.call_function("div", number, F.lit(divisor))
+
+
+def floor_divide(number: Column, divisor: int) -> Column:
+    """Like :func:`quotient`, toward minus infinity."""
+    return quotient(number, divisor) - (number % divisor < 0).cast("int")
+
+
 def format_money(amount: Column | str) -> Column:
     """Whole units with thousands commas, halves going to the even side: 1234.50 gives ``1,234``."""
     # Rounding before formatting keeps -0.40 from being written as "-0".

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltally.functions.dates import floor_divide
+from calltally.functions.numbers import floor_divide
 from calltally.operators import latest_per_key
 from calltally.sinks.versioned_table import VersionedTable, partitions_of
 

@@ -42,5 +42,6 @@ class ProductTotals:
     def read(self) -> DataFrame:
         """The totals, with each country's products ranked by units."""
         totals = self.totals.read().withColumnRenamed("row_count", "sale_count")
-        product_range = Window.partitionBy("country").orderBy(sort_keys(totals, "total_quantity", False, "product_sold"))
+        most_units_first = sort_keys(totals, "total_quantity", ascending=False, ties="product_sold")
+        product_range = Window.partitionBy("country").orderBy(most_units_first)
         return totals.withColumn("rank", F.row_number().over(product_range).cast("bigint"))

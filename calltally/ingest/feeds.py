@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 
-from calltally.functions.numbers import as_count, as_id
+from calltally.functions.numbers import as_age, as_count, as_id
 
 
 @dataclass(frozen=True)
@@ -29,10 +29,6 @@ class Feed:
         return [name for name in self.columns if name not in self.optional]
 
 
-def _as_age(column: str) -> Column:
-    return as_count(column).cast("int")
-
-
 EMPLOYEE_CALLS = Feed(
     "employee_calls",
     ("id", "area", "calls_made", "calls_successful"),
@@ -43,7 +39,7 @@ CALL_SALES = Feed(
     "call_sales",
     ("sale_id", "caller_id", "company", "country", "product_sold", "quantity", "age"),
     optional=("sale_id", "company"),
-    numbers={"sale_id": as_id, "caller_id": as_id, "quantity": as_count, "age": _as_age},
+    numbers={"sale_id": as_id, "caller_id": as_id, "quantity": as_count, "age": as_age},
 )
 
 FEEDS = (EMPLOYEE_CALLS, EMPLOYEE_SALES, CALL_SALES)

@@ -36,7 +36,8 @@ def load_feed(csv_lines: DataFrame, feed: Feed, folder: str) -> Screened:
         {**numbers, "unreadable_fields": sum(lost, F.lit(0)), "line_text": F.when(is_refused, F.col("line_text"))}
     )
     accepted, quarantine = write_screened(typed, is_refused, folder)
-    return Screened(accepted.drop("line_text", "reason"), quarantine.select("file_id", "line_no", "line_text", "reason"))
+    evidence = ["line_text", "reason"]
+    return Screened(accepted.drop(*evidence), quarantine.select("file_id", "line_no", *evidence))
 
 
 def _judged_lines(csv_lines: DataFrame, feed: Feed) -> DataFrame:

@@ -10,7 +10,9 @@ from calltally.operators import as_of_join
 from calltally.pairing import sums
 
 
-def sales_by_department_then(employee_calls: DataFrame, employee_updates: DataFrame, call_sales: DataFrame) -> DataFrame:
+def sales_by_department_then(
+    employee_calls: DataFrame, employee_updates: DataFrame, call_sales: DataFrame
+) -> DataFrame:
     """Sales and units by the department that the caller was in at the time of each sale.
 
     ``basis`` says how the department is known: from an ``update`` at or before the sale, or else from the

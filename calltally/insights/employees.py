@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltally.functions.addresses import postcode_district
-from calltally.functions.numbers import MONEY_TOTAL, as_count, as_money
-from calltally.pairing import caller_departments, employee_totals, sums
+from calltally.functions.numbers import MONEY_TOTAL, as_count
+from calltally.pairing import call_totals, caller_departments, employee_totals, largest_amounts, sums
 
 
 def threshold_sweep(employee_calls: DataFrame, thresholds: Sequence[int] = range(50, 100, 5)) -> DataFrame:
@@ -18,7 +18,7 @@ def threshold_sweep(employee_calls: DataFrame, thresholds: Sequence[int] = range
     by_count = successful > threshold
     by_rate = (made > 0) & (100 * successful > threshold * made)
     return (
-        _call_totals(employee_calls)
+        call_totals(employee_calls)
         .withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
         .groupBy("area", "threshold")
         .agg(
@@ -35,7 +35,6 @@ def scorecard(employee_calls: DataFrame, employee_sales: DataFrame, call_sales:
 
     ``sales_amount`` is the largest on record for the id, and ``main_product`` the one sold most often.
     """
-    amounts = employee_sales.groupBy("id").agg(F.max(as_money("sales_amount")).alias("sales_amount"))
     sales = call_sales.withColumn("id", F.col("caller_id"))
     reach = sales.groupBy("id").agg(F.count_distinct("company").alias("companies"))
     most_often_first = F.when(F.isnotnull("product_sold"), F.struct(-F.col("sale_rows"), "product_sold"))
@@ -46,13 +45,15 @@ def scorecard(employee_calls: DataFrame, employee_sales: DataFrame, call_sales:
         .agg(*sums("sale_rows", "total_quantity"), F.min(most_often_first)["product_sold"].alias("main_product"))
     )
     return (
-        _call_totals(employee_calls)
-        .join(amounts, "id", "left")
+        call_totals(employee_calls)
+        .join(largest_amounts(employee_sales), "id", "left")
         .join(activity, "id", "left")
         .join(reach, "id", "left")
         .fillna(0, ["sale_rows", "companies"])
         .withColumn("success_rate", F.try_divide("successful", "made"))
-        .select("id", "area", "success_rate", "sales_amount", "sale_rows", "companies", "total_quantity", "main_product")
+        .select(
+            "id", "area", "success_rate", "sales_amount", "sale_rows", "companies", "total_quantity", "main_product"
+        )
     )
 
 
@@ -84,11 +85,3 @@ def mean_ages(employee_calls: DataFrame, call_sales: DataFrame) -> DataFrame:
             F.avg(F.col("years") / F.col("ages")).alias("mean_of_callers"),
         )
     )
-
-
-def _call_totals(employee_calls: DataFrame) -> DataFrame:
-    return (
-        employee_calls.where(F.isnotnull("id"))
-        .groupBy("id", "area")
-        .agg(F.sum(as_count("calls_made")).alias("made"), F.sum(as_count("calls_successful")).alias("successful"))
-    )

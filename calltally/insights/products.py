@@ -14,7 +14,8 @@ def top_products_per_age_band(call_sales: DataFrame, n: int = 3, band_years: int
     """The ``n`` most sold products per country and age band. Missing and negative ages form the null band."""
     age = as_count("age")
     band = F.when(age >= 0, age - age % band_years).cast("int").alias("age_band")
-    totals = call_sales.groupBy("country", band, "product_sold").agg(F.sum(as_count("quantity")).alias("total_quantity"))
+    units = F.sum(as_count("quantity")).alias("total_quantity")
+    totals = call_sales.groupBy("country", band, "product_sold").agg(units)
     return most_sold(totals, ["country", "age_band"], n)
 
 

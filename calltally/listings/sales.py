@@ -29,5 +29,7 @@ def largest_sales_per_caller(call_sales: DataFrame, n: int = 2) -> DataFrame:
 
 def company_legal_forms(call_sales: DataFrame, forms: Sequence[str] = LEGAL_FORMS) -> DataFrame:
     """The first of ``forms`` in each buyer's name that is not part of a longer word; empty if there is none."""
-    pattern = f"(?<![A-Za-z])(?:{'|'.join(map(re.escape, forms))})(?![A-Za-z])"
+    # Looking at the first letter alone rules out most positions, before any of the forms is tried.
+    initials = re.escape("".join(sorted({form[0] for form in forms})))
+    pattern = f"(?=[{initials}])(?<![A-Za-z])(?:{'|'.join(map(re.escape, forms))})(?![A-Za-z])"
     return extract_pattern(call_sales.select("sale_id", "company"), "company", "legal_form", pattern)

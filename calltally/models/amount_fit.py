@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calltally.functions.numbers import in_cents
 from calltally.pairing import with_amount, with_call_counts
 
 _FIT = "intercept double, per_call double, per_success double, r_squared double"
@@ -20,7 +21,7 @@ def fit_amounts(employee_calls: DataFrame, employee_sales: DataFrame, min_pairs:
     then solved in whole numbers, so no tolerance has to decide what counts as not unique.
     """
     made, successful = (F.col(name).cast("decimal(9,0)") for name in ("calls_made", "calls_successful"))
-    cents = (F.col("sales_amount") * 100).cast("decimal(11,0)")
+    cents = in_cents("sales_amount")
     one = F.lit(1).cast("decimal(1,0)")
     call_terms = {"": one, "m": made, "s": successful}
     call_terms |= {"mm": made * made, "ms": made * successful, "ss": successful * successful}

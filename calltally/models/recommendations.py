@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltally.insights.products import bought_together
@@ -38,24 +38,28 @@ def recommend(call_sales: DataFrame, cutoff: date, n: int = 3) -> DataFrame:
 
     # From here on a product is its place by popularity, and a company's rows stay in one partition.
     nth = F.row_number().over(Window.partitionBy("company").orderBy("product_sold"))
-    popular = F.sequence(F.when(F.col("nth") > 1, F.col("nth") + n).otherwise(1), F.col("nth") + n)
-    without_pull = F.transform(
-        F.array_append(popular.cast("array<bigint>"), F.col("place")),
-        lambda place: F.struct(place.alias("offer"), F.lit(0.0).alias("affinity")),
-    )
+    first_popular = F.when(F.col("nth") == 1, _without_pull(*range(1, n + 1))).otherwise(F.array())
+    next_popular, itself = _without_pull(F.col("nth") + n), _without_pull(F.col("place"))
+    candidates = F.concat(F.coalesce("pulls", F.array()), first_popular, next_popular, itself)
     score = F.sum(F.col("habit") * F.col("affinity")) + POPULARITY_WEIGHT / F.col("offer")
     offers = (
         purchases.withColumn("nth", nth)
         .join(products, "product_sold")
-        .select("company", "place", "habit", F.inline(F.concat(F.coalesce("pulls", F.array()), without_pull)))
+        .select("company", "place", "habit", F.inline(candidates))
         .groupBy("company", "offer")
-        .agg(F.round(score, 9).alias("score"), F.bool_or(F.col("offer") == F.col("place")).alias("is_bought"))
+        # Nine decimals hide the noise from the order of summing, which would otherwise break ties.
+        .agg((F.rint(score * 1e9) / 1e9).alias("score"), F.bool_or(F.col("offer") == F.col("place")).alias("is_bought"))
         .where(~F.col("is_bought"))
     )
     best = top_n_per_group(offers, "company", "score", n, ties="offer")
     return best.join(places, F.col("offer") == F.col("place")).select("company", "rank", "product_sold", "score")
 
 
+def _without_pull(*places: Column | int) -> Column:
+    offers = [F.lit(place).cast("bigint").alias("offer") for place in places]
+    return F.array([F.struct(offer, F.lit(0.0).alias("affinity")) for offer in offers])
+
+
 def _pulls(purchases: DataFrame, places: DataFrame) -> DataFrame:
     """For each product, the others that its buyers take more often than chance and noise explain."""
     both = F.col("companies_both")

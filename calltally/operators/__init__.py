@@ -3,7 +3,8 @@
 from calltally.operators.as_of import as_of_join
 from calltally.operators.components import connected_components
 from calltally.operators.hot_keys import HotKeys
-from calltally.operators.joins import null_safe_join, salted_join
+from calltally.operators.joins import null_safe_join, salted_join, with_group_totals
+from calltally.operators.percentiles import exact_percentiles
 from calltally.operators.ranking import latest_per_key, rank_in_groups, top_n_per_group
 from calltally.operators.rows import extract_pattern, filter_in_list
 from calltally.operators.running import running_in_groups, running_per_key, with_previous
@@ -13,6 +14,7 @@ __all__ = [
     "HotKeys",
     "as_of_join",
     "connected_components",
+    "exact_percentiles",
     "extract_pattern",
     "filter_in_list",
     "latest_per_key",
@@ -25,5 +27,6 @@ __all__ = [
     "sort_rows",
     "top_k",
     "top_n_per_group",
+    "with_group_totals",
     "with_previous",
 ]

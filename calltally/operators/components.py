@@ -70,12 +70,14 @@ def _merge_within_blocks(edges: DataFrame, seed: int) -> DataFrame:
             priority[codes] = np.concatenate([block["node_priority"], block["neighbour_priority"]])
             by_priority = np.argsort(priority)
             sources, targets = np.split(np.argsort(by_priority)[codes], 2)
+            at_home = np.bincount(sources, minlength=len(nodes)) > 0
             root = np.arange(len(nodes))
-            while not np.array_equal(one := root[sources], other := root[targets]):
-                np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+            while len(sources):
+                np.minimum.at(root, np.maximum(sources, targets), np.minimum(sources, targets))
                 while not np.array_equal(root, higher := root[root]):
                     root = higher
-            at_home = np.bincount(sources, minlength=len(nodes)) > 0
+                still_apart = root[sources] != root[targets]
+                sources, targets = root[sources[still_apart]], root[targets[still_apart]]
             nodes = nodes.take(by_priority)
             return pa.record_batch({"node": nodes, "root": nodes.take(root), "at_home": at_home})
 

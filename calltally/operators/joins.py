@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.operators.arguments import Names, name_list
 from calltally.operators.hot_keys import HotKeys
+from calltally.workspace import materialize
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Names, how: str = "inner") -> DataFrame:
@@ -16,6 +17,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Names, how: str = "i
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def with_group_totals(rows: DataFrame, groups: Names, **totals: Column) -> DataFrame:
+    """Add aggregates of each row's whole group, without a window that would send the group to one task.
+
+    The totals are stored first. Spark then knows their size, and broadcasts them only if they are small.
+    """
+    summary = rows.groupBy(name_list(groups)).agg(*(total.alias(name) for name, total in totals.items()))
+    return null_safe_join(rows, materialize(summary), groups)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Names, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which the first key may be hot, to a lookup table of any size.
 

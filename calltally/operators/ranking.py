@@ -9,6 +9,7 @@ from calltally.operators.arguments import Names, name_list, require_columns, req
 from calltally.operators.joins import null_safe_join
 from calltally.operators.slices import SERIAL, SLICE, sorted_slices
 from calltally.operators.sorting import sort_keys
+from calltally.workspace import materialize
 
 
 def top_n_per_group(rows: DataFrame, groups: Names, by: str, n: int, ties: Names = ()) -> DataFrame:
@@ -41,7 +42,7 @@ def rank_in_groups(rows: DataFrame, groups: Names, by: str, ties: Names = (), as
     sliced = sorted_slices(rows, [*groups, *sort_keys(rows, by, ascending, ties)])
     runs = sliced.groupBy(SLICE, *groups).agg(F.max(SERIAL).alias("_last"), F.count("*").alias("_rows"))
     rank_of_last = F.sum("_rows").over(Window.partitionBy(groups).orderBy(SLICE))
-    shifts = runs.select(SLICE, *groups, (rank_of_last - F.col("_last")).alias("_shift"))
+    shifts = materialize(runs.select(SLICE, *groups, (rank_of_last - F.col("_last")).alias("_shift")))
     ranked = null_safe_join(sliced, shifts, [SLICE, *groups]).withColumn("rank", F.col(SERIAL) + F.col("_shift"))
     return ranked.drop(SLICE, SERIAL, "_shift")
 

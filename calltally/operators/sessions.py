@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from calltally.functions.dates import floor_divide
+from calltally.functions.numbers import floor_divide
 from calltally.operators.arguments import require_columns, require_positive
 
 

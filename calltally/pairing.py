@@ -32,6 +32,20 @@ def with_amount(employee_sales: DataFrame) -> DataFrame:
     return employee_sales.withColumn("sales_amount", as_money("sales_amount"))
 
 
+def call_totals(employee_calls: DataFrame) -> DataFrame:
+    """The calls ``made`` and ``successful`` of each non-null ``id`` and ``area``."""
+    return (
+        employee_calls.where(F.isnotnull("id"))
+        .groupBy("id", "area")
+        .agg(F.sum(as_count("calls_made")).alias("made"), F.sum(as_count("calls_successful")).alias("successful"))
+    )
+
+
+def largest_amounts(employee_sales: DataFrame) -> DataFrame:
+    """The largest readable ``sales_amount`` of each ``id``."""
+    return employee_sales.groupBy("id").agg(F.max(as_money("sales_amount")).alias("sales_amount"))
+
+
 def employee_pairs(employee_calls: DataFrame, employee_sales: DataFrame) -> DataFrame:
     """One row per pair, with numbers for text. Both sides are plain scans, so Spark splits a skewed id itself."""
     return with_call_counts(employee_calls).join(with_amount(employee_sales), "id")

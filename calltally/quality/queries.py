@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calltally.quality import ids, labels, numbers, validation
+from calltally.quality import deliveries, ids, labels, numbers, outliers, validation
 from calltally.sources import Tables
 from calltally.workspace import output_folder
 
@@ -21,6 +21,19 @@ def validate_employee_calls(spark: SparkSession, data_dir: str, output_dir: str
     return validation.write_validated(judged, output_folder(spark, output_dir)).quarantine
 
 
+def validate_employee_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the personal records into a clean table and a quarantine, and return the quarantine."""
+    judged = validation.judge_employee_sales(Tables(spark, data_dir).employee_sales)
+    return validation.write_validated(judged, output_folder(spark, output_dir)).quarantine
+
+
+def validate_call_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the sales into a clean table and a quarantine, and return the quarantine."""
+    tables = Tables(spark, data_dir)
+    judged = validation.judge_call_sales(tables.call_sales, tables.employee_calls)
+    return validation.write_validated(judged, output_folder(spark, output_dir)).quarantine
+
+
 def employee_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that are missing from an employee table or repeated in one."""
     tables = Tables(spark, data_dir)
@@ -44,3 +57,18 @@ def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     areas = labels.spelling_variants(tables.employee_calls, "area")
     return areas.unionByName(labels.spelling_variants(tables.call_sales, "country", "product_sold"))
+
+
+def sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of corrected sales: what each later delivery changed, from what and to what."""
+    return deliveries.corrections(Tables(spark, data_dir).call_sales)
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late each country's sales arrive, and the share that is known by then."""
+    return deliveries.delays(Tables(spark, data_dir).call_sales)
+
+
+def unusual_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales whose quantity is far above what is usual for their product."""
+    return outliers.oversized_sales(Tables(spark, data_dir).call_sales)

@@ -7,10 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltally.functions.numbers import as_count
+from calltally.functions.addresses import POSTCODE
+from calltally.functions.numbers import as_age, as_count, as_money
 from calltally.operators import salted_join
 from calltally.sinks import Screened, write_screened
 
+#: The youngest and oldest age that a sale may name.
+PLAUSIBLE_AGES = (15, 110)
+
 
 def with_broken_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """One row per row and ``broken_rule``; a row that breaks none appears once, with a null rule.
@@ -34,18 +38,52 @@ def judge_employee_calls(employee_calls: DataFrame) -> DataFrame:
         "missing_id": F.isnull("id"),
         "repeated_id": F.isnotnull("id_rows"),
         "missing_area": _is_blank("area"),
-        "bad_count": ~F.coalesce((made >= 0) & (successful >= 0), F.lit(False)),
+        "bad_count": _unless((made >= 0) & (successful >= 0)),
         "no_calls": made == 0,
         "too_many_successes": successful > made,
     }
     return with_broken_rules(_with_repeats(employee_calls), rules).select(*employee_calls.columns, "broken_rule")
 
 
+def judge_employee_sales(employee_sales: DataFrame) -> DataFrame:
+    """Mark the personal records that would get no present, no name on the bonus list or no sound amount."""
+    rules = {
+        "missing_id": F.isnull("id"),
+        "repeated_id": F.isnotnull("id_rows"),
+        "missing_name": _is_blank("name"),
+        "no_postcode": _unless(F.col("address").rlike(POSTCODE)),
+        "bad_amount": _unless(as_money("sales_amount") >= 0),
+    }
+    return with_broken_rules(_with_repeats(employee_sales), rules).select(*employee_sales.columns, "broken_rule")
+
+
+def judge_call_sales(call_sales: DataFrame, employee_calls: DataFrame) -> DataFrame:
+    """Mark the sales that belong to no department, country or product, or whose figures cannot be right.
+
+    A sale need not name an age, but one that it names must be plausible.
+    """
+    employees = employee_calls.select(F.col("id").alias("caller_id"), F.lit(True).alias("is_known")).distinct()
+    rules = {
+        "unknown_caller": F.isnull("is_known"),
+        "missing_country": _is_blank("country"),
+        "missing_product": _is_blank("product_sold"),
+        "bad_quantity": _unless(as_count("quantity") > 0),
+        "implausible_age": F.isnotnull("age") & _unless(as_age("age").between(*PLAUSIBLE_AGES)),
+        "received_before_sold": F.col("received_at") < F.col("sold_at"),
+    }
+    sales = salted_join(call_sales, employees, "caller_id", "left")
+    return with_broken_rules(sales, rules).select(*call_sales.columns, "broken_rule")
+
+
 def _with_repeats(employees: DataFrame) -> DataFrame:
     """Add ``id_rows``, the number of rows with the same id, where that is more than one."""
     repeated = employees.groupBy("id").agg(F.count("*").alias("id_rows")).where(F.col("id_rows") > 1)
     return salted_join(employees, repeated, "id", "left")
 
 
+def _unless(holds: Column) -> Column:
+    return ~holds.eqNullSafe(True)
+
+
 def _is_blank(column: str) -> Column:
     return F.isnull(column) | (F.trim(column) == "")

@@ -70,4 +70,5 @@ def all_text(names: Iterable[str]) -> StructType:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that Spark knows to be empty, and so leaves out of joins and unions."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).where("false")
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(0).select(columns).where("false")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from calltally.files import Files
 from calltally.functions.dates import month_number, utc_date
-from calltally.functions.numbers import as_count
+from calltally.functions.numbers import as_age, as_count
 from calltally.operators import latest_per_key
 from calltally.sinks.screened import Screened, append_screened
 from calltally.sources.schemas import no_rows
@@ -36,16 +36,16 @@ class SalesLanding(StreamJob):
         return stream.withColumn("received_month", month_number(utc_date("received_at")))
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        months, first_id, last_id = rows.agg(F.collect_set("received_month"), F.min("sale_id"), F.max("sale_id")).first()
+        months, *id_range = rows.agg(F.collect_set("received_month"), F.min("sale_id"), F.max("sale_id")).first()
         if not months:
             return
-        landed = self._stored(months).where((F.col("batch_id") < batch_id) & F.col("sale_id").between(first_id, last_id))
+        landed = self._stored(months).where((F.col("batch_id") < batch_id) & F.col("sale_id").between(*id_range))
         is_refused = F.isnull("caller_id") | F.isnull("quantity")
         new = (
             latest_per_key(rows, _DELIVERY, "received_at")
             .join(landed, _DELIVERY, "left_anti")
             .withColumnsRenamed({name: raw for raw, name in _RAW_TEXT.items()})
-            .withColumns({"quantity": as_count("raw_quantity"), "age": as_count("raw_age").cast("int")})
+            .withColumns({"quantity": as_count("raw_quantity"), "age": as_age("raw_age")})
             .withColumns({raw: F.when(is_refused, F.col(raw)) for raw in _RAW_TEXT})
         )
         append_screened(new, is_refused, f"{self.folder}/sales", batch_id, by=["received_month"])

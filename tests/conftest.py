@@ -9,7 +9,8 @@ from tests.support import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"}
+    """A local session that refuses any join which turns out to be a cross join."""
+    options = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g", "spark.sql.crossJoin.enabled": "false"}
     session = build_session("local[4]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -27,7 +27,10 @@ HEADERS = {
     "employee_sales": ["id", "name", "address", "sales_amount"],
     "call_sales": ["sale_id", "caller_id", "company", "country", "product_sold", "quantity", "age"],
 }
-ODD_LINES = ["", " ", ",,,", '""', '"open,1', '1,st"ray', '"a"b,1', '"a""b",1', '"a\\",1', '"a\\\\",b\\', '"\\n",1', "4"]
+ODD_LINES = [
+    *["", " ", ",,,", '""'],
+    *['"open,1', '1,st"ray', '"a"b,1', '"a""b",1', '"a\\",1', '"a\\\\",b\\', '"\\n",1', "4"],
+]
 
 
 def odd_tables(seed=7):
@@ -71,11 +74,16 @@ def odd_tables(seed=7):
         for update_id, has_left in enumerate(chance.random() < 0.25 for _ in range(60))
     ]
     values = {"employee_calls": calls, "employee_sales": people, "call_sales": [sale(*key) for key in deliveries]}
-    return {
+    tables = {
         **{name: with_copies(rows) for name, rows in values.items()},
         "employee_updates": with_copies(updates),
         "csv_lines": _delivered_lines(values, chance),
     }
+    tables["call_sales"] += [
+        (500 + n, 7, "a", "France", "Headset", quantity, "40", moment(), moment())
+        for n, quantity in enumerate(["16", "17", "22", "23", "999999999"])
+    ]
+    return tables
 
 
 def _delivered_lines(values, chance):
@@ -90,7 +98,8 @@ def _delivered_lines(values, chance):
     lines = []
     for feed, names in [*HEADERS.items(), ("weather", ["id", "sky"])]:
         layouts = [names, names[::-1], ["branch", *names, names[1]], names[1:], names[:-1]]
-        headers = [",".join(map(field, layout)) for layout in layouts] + [";".join(names), '"' + ",".join(names), "", None]
+        headers = [",".join(map(field, layout)) for layout in layouts]
+        headers += [";".join(names), '"' + ",".join(names), "", None]
         for header, layout in zip(headers, layouts + [names] * 4):
             records = [dict(zip(names, row)) for row in chance.sample(values.get(feed, values["call_sales"]), 30)]
             texts = [",".join(field(record.pop(name, "x")) for name in layout) for record in records]

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from calltally.files import Files
-from calltally.sources.schemas import SCHEMAS
+from calltally.sources.schemas import EMPLOYEE_CALLS, EMPLOYEE_SALES, SCHEMAS
 
 
 def at(text):
@@ -50,6 +50,13 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def employees(spark, records):
+    """Both employee tables from records of area, calls made, calls successful and amount."""
+    calls = [(n, area, str(made), str(successful)) for n, (area, made, successful, _) in enumerate(records)]
+    people = [(n, None, None, str(record[3])) for n, record in enumerate(records)]
+    return frame(spark, calls, EMPLOYEE_CALLS), frame(spark, people, EMPLOYEE_SALES)
+
+
 def write_parquet(path, rows, schema):
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, schema), path)
@@ -131,7 +138,8 @@ def stop_at_record(path_part, skip=0):
             raise InterruptedError("stopped by the test")
         create_record(files, path, record)
 
-    with mock.patch.object(Files, "create_record", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
+    stops = pytest.raises(Exception, match="stopped by the test")
+    with mock.patch.object(Files, "create_record", create_or_stop), stops:
         yield
 
 

@@ -18,9 +18,7 @@ def test_company_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_company_counts_hold_beyond_the_size_of_the_sketch(spark):
-    sales = spark.range(300_000).select(
-        (F.col("id") / 100).cast("bigint").alias("caller_id"), F.lit("NL").alias("country"), F.hex("id").alias("company")
-    )
+    sales = spark.range(300_000).selectExpr("id div 100 AS caller_id", "'NL' AS country", "hex(id) AS company")
     reached = estimates.companies_reached(spark.range(3000).withColumn("area", F.lit("IT")), sales.union(sales))
     assert [row[3] for row in rows_of(reached)] == [pytest.approx(300_000, rel=0.05)] * 2
 
@@ -32,7 +30,8 @@ def test_percentiles_are_own_amounts_at_nearly_the_right_position(spark, data_di
     """)
     amounts = dict(pairs.fetchall())
     found = queries.approx_sales_amount_percentiles(spark, data_dir)
-    assert_rows(found.drop("sales_amount"), [(area, p, len(amounts[area])) for area in amounts for p in (25, 50, 75, 90, 99)])
+    expected = [(area, percentile, len(amounts[area])) for area in amounts for percentile in (25, 50, 75, 90, 99)]
+    assert_rows(found.drop("sales_amount"), expected)
     for area, percentile, count, amount in rows_of(found):
         positions = range(bisect_left(amounts[area], amount) + 1, bisect_right(amounts[area], amount) + 1)
         assert any(abs(position - count * percentile / 100) <= count / 1000 + 1 for position in positions)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from calltally.functions.addresses import address_parts, postcode_district
 from calltally.functions.csv_fields import field_value, split_fields
-from calltally.functions.dates import floor_divide, utc_date, utc_month, utc_week
+from calltally.functions.dates import utc_date, utc_month, utc_week
 from calltally.functions.names import plain_company_name, plain_person_name, with_initial
-from calltally.functions.numbers import as_count, as_id, as_money, format_money, whole_percentage
+from calltally.functions.numbers import as_count, as_id, as_money, floor_divide, format_money, whole_percentage
 from tests.support import at, frame, rows_of, settings
 
 
@@ -54,7 +54,8 @@ def test_floor_divide_is_exact_for_negative_and_huge_numbers(spark):
 @pytest.mark.parametrize("zone", ["Pacific/Kiritimati", "America/Los_Angeles"])
 def test_calendar_is_utc_in_every_time_zone(spark, zone):
     with settings(spark, {"spark.sql.session.timeZone": zone}):
-        times = frame(spark, [(at("2025-11-30T23:59:59"),), (at("2025-12-01"),), (at("1969-12-31T23:00"),)], "x timestamp")
+        instants = [(at("2025-11-30T23:59:59"),), (at("2025-12-01"),), (at("1969-12-31T23:00"),)]
+        times = frame(spark, instants, "x timestamp")
         assert rows_of(times.select(utc_date("x"), utc_week("x"), utc_month("x"))) == [
             (date(2025, 11, 30), date(2025, 11, 24), date(2025, 11, 1)),
             (date(2025, 12, 1), date(2025, 12, 1), date(2025, 12, 1)),

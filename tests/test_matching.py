@@ -20,7 +20,8 @@ def test_account_groups_equal_those_found_by_flooding(spark, data_dir):
 
 
 def test_name_clusters_equal_those_found_by_comparing_all_names(spark, data_dir):
-    sales = Counter(name for (name,) in duck(data_dir).sql("SELECT company FROM call_sales").fetchall() if name is not None)
+    names = duck(data_dir).sql("SELECT company FROM call_sales WHERE company IS NOT NULL").fetchall()
+    sales = Counter(name for (name,) in names)
     plain = {name: "".join(letter for letter in name.lower() if letter not in ' ."') for name in sales}
     expected = [
         (name, sales[name], min(cluster, key=lambda other: (-sales[other], other)), len(cluster))

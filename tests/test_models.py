@@ -5,7 +5,6 @@ from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,8 +16,8 @@ from calltally.models.recommendations import recommend
 from calltally.models.repeat_purchase import repeat_probabilities
 from calltally.models.segments import working_styles
 from calltally.sources import Tables
-from calltally.sources.schemas import CALL_SALES, EMPLOYEE_CALLS, EMPLOYEE_SALES
-from tests.support import amount_of, assert_rows, at, count_of, duck, frame, rows_of
+from calltally.sources.schemas import CALL_SALES
+from tests.support import amount_of, assert_rows, at, count_of, duck, employees, frame, rows_of
 
 OCTOBER, DECEMBER = at("2025-10-01"), at("2025-12-01")
 
@@ -28,32 +27,32 @@ def complete_sales(data_dir, columns):
 
 
 def complete_pairs(data_dir):
-    pairs = "SELECT area, id, calls_made, calls_successful, sales_amount FROM employee_calls JOIN employee_sales USING (id)"
-    read = [(*row[:2], count_of(row[2]), count_of(row[3]), amount_of(row[4])) for row in duck(data_dir).sql(pairs).fetchall()]
+    pairs = duck(data_dir).sql("""
+        SELECT area, id, calls_made, calls_successful, sales_amount FROM employee_calls JOIN employee_sales USING (id)
+    """)
+    read = [(*row[:2], count_of(row[2]), count_of(row[3]), amount_of(row[4])) for row in pairs.fetchall()]
     return [row for row in read if None not in row[2:]]
 
 
-def employees(spark, records):
-    """Both employee tables from records of area, calls made, calls successful and amount."""
-    calls = [(n, area, str(made), str(successful)) for n, (area, made, successful, _) in enumerate(records)]
-    people = [(n, None, None, str(record[3])) for n, record in enumerate(records)]
-    return frame(spark, calls, EMPLOYEE_CALLS), frame(spark, people, EMPLOYEE_SALES)
-
-
 def test_caller_strength_equals_ten_sweeps_over_the_rows(spark, data_dir):
     rows = complete_sales(data_dir, "caller_id, company, quantity")
-    positive = [(caller, company, math.log(count_of(text))) for caller, company, text in rows if (count_of(text) or 0) > 0]
-    sales = pd.DataFrame(positive, columns=["caller", "company", "y"]).astype({"y": float})
-    y, company_effect = sales.y - sales.y.mean(), 0
+    sales = [(caller, company, math.log(count_of(text))) for caller, company, text in rows if (count_of(text) or 0) > 0]
+    mean = sum(y for _, _, y in sales) / max(len(sales), 1)
 
-    def effect(residual, key):
-        return residual.groupby(key).transform("sum") / (residual.groupby(key).transform("size") + 5)
+    def effects(residuals):
+        totals, counts = Counter(), Counter()
+        for key, residual in residuals:
+            totals[key] += residual
+            counts[key] += 1
+        return {key: totals[key] / (counts[key] + 5) for key in counts}
 
+    companies = Counter()
     for _ in range(10):
-        caller_effect = effect(y - company_effect, sales.caller)
-        company_effect = effect(y - caller_effect, sales.company)
-    expected = np.exp(caller_effect).groupby(sales.caller).agg(["size", "first"])
-    assert_rows(queries.caller_strength(spark, data_dir), expected.itertuples())
+        callers = effects((caller, y - mean - companies[company]) for caller, company, y in sales)
+        companies = effects((company, y - mean - callers[caller]) for caller, company, y in sales)
+    sale_rows = Counter(caller for caller, _, _ in sales)
+    expected = [(caller, sale_rows[caller], math.exp(effect)) for caller, effect in callers.items()]
+    assert_rows(queries.caller_strength(spark, data_dir), expected)
 
 
 def test_amount_fit_equals_least_squares_over_the_pairs(spark, data_dir):
@@ -69,16 +68,22 @@ def test_amount_fit_equals_least_squares_over_the_pairs(spark, data_dir):
 def test_amount_fit_tells_ambiguous_fits_from_merely_awkward_ones(spark):
     records = [("collinear", 2 * n + 1, n, n * n) for n in range(30)] + [("too few", n, n * n, n) for n in range(29)]
     records += [("flat", n, n * n, 5) for n in range(30)]
-    records += [("outlier", made, won, 3 + 2 * made - won) for made, won in [(10**8, 10**8), *((n, n % 2) for n in range(29))]]
+    far_apart = [(10**8, 10**8), *((n, n % 2) for n in range(29))]
+    records += [("outlier", made, won, 3 + 2 * made - won) for made, won in far_apart]
     assert_rows(
         fit_amounts(*employees(spark, records)),
-        [("collinear", 30, None, None, None, None), ("flat", 30, 5.0, 0.0, 0.0, None), ("outlier", 30, 3.0, 2.0, -1.0, 1.0)],
+        [
+            ("collinear", 30, None, None, None, None),
+            ("flat", 30, 5.0, 0.0, 0.0, None),
+            ("outlier", 30, 3.0, 2.0, -1.0, 1.0),
+        ],
     )
 
 
 def test_segments_are_tight_and_cover_all_plausible_pairs(spark, data_dir):
     result = queries.segment_employees(spark, data_dir)
-    plausible = [(n, made, won / made, amount) for _, n, made, won, amount in complete_pairs(data_dir) if 0 <= won <= made > 0]
+    pairs = complete_pairs(data_dir)
+    plausible = [(n, made, won / made, amount) for _, n, made, won, amount in pairs if 0 <= won <= made > 0]
     assert_rows(result.drop("segment"), plausible)
     if not plausible:
         return
@@ -153,7 +158,8 @@ def test_repeat_probabilities_rank_well_and_beat_any_constant(spark, medium_dir)
 
 def weekly_units(data_dir):
     units = Counter()
-    for country, product, sold_at, text in complete_sales(data_dir, "country, product_sold, sold_at, coalesce(quantity, '')"):
+    sales = complete_sales(data_dir, "country, product_sold, sold_at, coalesce(quantity, '')")
+    for country, product, sold_at, text in sales:
         day = (DECEMBER + (sold_at - DECEMBER) // timedelta(weeks=1) * timedelta(weeks=1)).date()
         units[country, product, day] += count_of(text) or 0
     return units
@@ -163,7 +169,8 @@ def test_every_series_gets_four_sound_forecasts(spark, data_dir):
     units = weekly_units(data_dir)
     series = {key[:2] for key in units if key[2] < DECEMBER.date()}
     result = queries.forecast_product_demand(spark, data_dir)
-    expected = [(*key, date(2025, 12, day), units[(*key, date(2025, 11, 24))]) for key in series for day in (1, 8, 15, 22)]
+    weeks = [date(2025, 12, day) for day in (1, 8, 15, 22)]
+    expected = [(*key, week, units[(*key, date(2025, 11, 24))]) for key in series for week in weeks]
     assert_rows(result.drop("forecast_quantity"), expected)
     assert all(0 <= row[-1] < math.inf for row in rows_of(result))
 

@@ -10,20 +10,25 @@ from calltally.operators import (
     HotKeys,
     as_of_join,
     connected_components,
+    exact_percentiles,
     extract_pattern,
     filter_in_list,
     latest_per_key,
     null_safe_join,
     rank_in_groups,
+    running_in_groups,
+    running_per_key,
     salted_join,
     sort_numbered,
     sort_rows,
     top_k,
     top_n_per_group,
+    with_previous,
 )
 from calltally.operators.near_matches import one_edit_links
 from calltally.operators.sessions import merge_sessions
 from calltally.operators.slices import SLICE, sorted_slices
+from calltally.session import HOT_KEY_ROWS
 from tests.support import assert_rows, at, frame, groups_by_flooding, one_edit_apart, rows_of, settings
 
 STAFF = [(1, "IT", 54), (2, "Marketing", 20), (3, "Marketing", 20), (4, None, 5), (5, "it", None), (6, "Marketing", 31)]
@@ -88,6 +93,9 @@ def test_top_n_beyond_the_window_limit_takes_the_sliced_path(spread_out, staff):
         lambda rows: top_n_per_group(rows, "area", "calls", True),
         lambda rows: rank_in_groups(rows, "nope", "calls"),
         lambda rows: salted_join(rows, rows, "id", "full"),
+        lambda rows: running_per_key(rows, "nope", ["id"], F.sum, "calls", "before"),
+        lambda rows: with_previous(rows, "area", "id", "nope"),
+        lambda rows: exact_percentiles(rows, "area", "nope", median=50),
     ],
 )
 def test_bad_arguments_are_refused(staff, call):
@@ -118,14 +126,48 @@ def test_numbering_has_no_gaps_across_slices(spread_out, ascending):
 
 def test_group_ranks_run_on_across_slices(spread_out):
     rows = skewed_rows()
+    largest_first = sorted(rows, key=lambda row: 1 if row[1] is None else -row[1])
     expected = [
         (group, value, rank)
         for group in {group for group, _ in rows}
-        for rank, value in enumerate(sorted((v for g, v in rows if g == group), key=lambda v: 1 if v is None else -v), 1)
+        for rank, value in enumerate((value for name, value in largest_first if name == group), start=1)
     ]
     assert_rows(rank_in_groups(frame(spread_out, rows, "name string, value bigint"), "name", "value"), expected)
 
 
+@pytest.mark.parametrize("running", [running_in_groups, running_per_key])
+@pytest.mark.parametrize("aggregate, by_hand", [(F.sum, sum), (F.max, max)])
+def test_running_aggregates_run_on_across_slices(spread_out, running, aggregate, by_hand):
+    rows, earlier, expected = [(*row, n) for n, row in enumerate(skewed_rows())], {}, []
+    for name, value, n in reversed(rows):
+        values = earlier.setdefault(name, [])
+        expected.append((name, value, n, by_hand(values) if values else None))
+        values += [] if value is None else [value]
+    table = frame(spread_out, rows, "name string, value bigint, n int")
+    assert_rows(running(table, "name", [F.desc("n")], aggregate, "value", "before"), expected)
+
+
+def test_the_previous_row_follows_the_order_with_nulls_first(staff):
+    steps = with_previous(staff.withColumn("area", F.lower("area")), "area", ["calls", "id"], [])
+    assert_rows(steps.select("id", "previous.id"), [(5, None), (1, 5), (2, None), (3, 2), (6, 3), (4, None)])
+
+
+def test_exact_percentiles_are_values_of_the_group(spread_out):
+    rows = [("many", n) for n in range(1, 201)] + [(None, 5), (None, 5), (None, 9), (None, None), ("none", None)]
+    table = frame(spread_out, rows, "name string, value int")
+    found = exact_percentiles(table, "name", "value", least=0, median=50, high=67, most=100)
+    assert_rows(found, [("many", 1, 100, 134, 200), (None, 5, 5, 9, 9)])
+
+
+def test_hot_keys_are_found_from_a_sample(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 10 != 1, F.col("id") % 1000).alias("key")
+    rows = spark.range(300_000).select(key)
+    with settings(spark, {HOT_KEY_ROWS.key: 5000}):
+        hot = HotKeys.find(rows, "key")
+    assert hot.values == [-1, None]
+    assert_rows(rows.groupBy(hot.is_hot()).count(), [(True, 120_000), (False, 180_000)])
+
+
 def test_latest_row_per_key(staff):
     assert sorted(ids(latest_per_key(staff.where("id < 6"), "area", ["calls", "id"]))) == [1, 3, 4, 5]
 

@@ -3,7 +3,7 @@
 import pytest
 
 from calltally.catalog import all_queries, plain_sql
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, duck, settings
 
 STATED = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
@@ -13,8 +13,14 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(STATED[name](spark, data_dir), plain_sql(STATED[name]), data_dir)
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_the_odd_tables_leave_every_query_rows_to_compare(odd_dir, name):
+    assert duck(odd_dir).sql(plain_sql(STATED[name])).fetchall()
+
+
 @pytest.mark.parametrize(
-    "name", ["report_department_breakdown", "readable_employee_figures", "load_call_sales_csv", "sort_sales_by_quantity"]
+    "name",
+    ["report_department_breakdown", "readable_employee_figures", "load_call_sales_csv", "sort_sales_by_quantity"],
 )
 def test_result_needs_neither_ansi_mode_nor_adaptive_execution(spark, odd_dir, name):
     with settings(spark, {"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false"}):

@@ -98,7 +98,8 @@ def test_a_run_writes_eight_single_files_and_a_second_run_leaves_nothing_stale(r
     with caplog.at_level("INFO", "calltally"):
         outcomes = run()
     assert_all_as_expected(out)
-    assert {o.folder: o.row_count for o in outcomes} == {folder: text.count("\n") - 1 for folder, text in EXPECTED.items()}
+    row_counts = {outcome.folder: outcome.row_count for outcome in outcomes}
+    assert row_counts == {folder: text.count("\n") - 1 for folder, text in EXPECTED.items()}
     assert all(f"Report {folder} is complete" in caplog.text for folder in EXPECTED)
 
     (out / "top_3" / "stale.csv").write_text("old")

@@ -55,7 +55,9 @@ def test_csv_gives_back_every_value(spark, tmp_path):
     chance = random.Random(6)
 
     def text():
-        return None if chance.random() < 0.1 else "".join(chance.choices("a,\"\\\n\r\t é#'\xa0😀", k=chance.randint(0, 5)))
+        if chance.random() < 0.1:
+            return None
+        return "".join(chance.choices("a,\"\\\n\r\t é#'\xa0😀", k=chance.randint(0, 5)))
 
     rows = [(n, text(), text()) for n in range(3000)] + [(None, None, None), (1, "x" * 50_000, "")]
     table = frame(spark, rows, "id bigint, a string, b string").repartition(3)
@@ -75,7 +77,7 @@ def test_quotes_can_be_doubled_instead_of_escaped(spark, tmp_path):
 
 
 def test_one_file_per_value_replaces_all_earlier_values(spread_out, tmp_path):
-    rows = spread_out.range(30).withColumn("country", F.element_at(F.lit(["A", "B", "C"]), (F.col("id") / 10).cast("int") + 1))
+    rows = spread_out.range(30).selectExpr("id", "array('A', 'B', 'C')[int(id / 10)] AS country")
     with settings(spread_out, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         write_csv_per_value(rows, str(tmp_path), "country")
         write_csv_per_value(rows.where("country != 'C'"), str(tmp_path), "country", [F.desc("id")])
@@ -116,6 +118,14 @@ def test_versioned_table_replaces_partitions_together_or_not_at_all(spark, tmp_p
     assert [path.rsplit("/", 1)[1] for path in table.unused_folders(keep_versions=1)] == ["part=2", "part=3"]
 
 
+def test_a_reader_sees_the_commits_made_since_it_last_looked(spark, tmp_path):
+    writer, reader = (VersionedTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+    for size in (1, 2, 3):
+        writer.replace(spark.range(size), f"{size} rows")
+        if size != 2:
+            assert reader.read().count() == size
+
+
 def test_a_record_is_never_overwritten(spark, tmp_path):
     files, path = Files(spark), str(tmp_path / "record.json")
     files.create_record(path, {"writer": "first, é"})

@@ -104,7 +104,10 @@ def test_sessions_equal_those_of_one_walk_through_the_sales(spread_out, tmp_path
         if sale["caller_id"] != before["caller_id"] or sale["sold_at"] - before["sold_at"] > timedelta(minutes=30):
             sessions.append([])
         sessions[-1].append(sale)
-    assert_rows(job.read(), [(s[0]["caller_id"], s[0]["sold_at"], s[-1]["sold_at"], len(s), total_of(s)) for s in sessions])
+    assert_rows(
+        job.read(),
+        [(run[0]["caller_id"], run[0]["sold_at"], run[-1]["sold_at"], len(run), total_of(run)) for run in sessions],
+    )
 
 
 def test_a_late_sale_joins_two_sessions_across_months_and_leaves_other_months_alone(spark, tmp_path):
