@@ -59,17 +59,18 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    loaded = load_feed(read_lines(spark, options.files, options.feed), _FEEDS[options.feed], options.output_dir)
+    lines = read_lines(spark, options.files, options.feed)
+    loaded = load_feed(lines, _FEEDS[options.feed], f"{options.output_dir}/{options.feed}")
     log.info("Loaded %d rows and set %d lines aside", loaded.accepted.count(), loaded.quarantine.count())
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    query = all_queries()[options.name]
+    query, folder = all_queries()[options.name], f"{options.output_dir}/{options.name}"
     if "output_dir" in inspect.signature(query).parameters:
-        query(spark, options.data_dir, output_dir=options.output_dir)
+        query(spark, options.data_dir, output_dir=folder)
     else:
-        query(spark, options.data_dir).write.parquet(options.output_dir)
-    log.info("The result of %s is in %s", options.name, options.output_dir)
+        query(spark, options.data_dir).write.parquet(folder, mode="overwrite")
+    log.info("The result of %s is in %s", options.name, folder)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(command=_load)
     load.add_argument("feed", choices=_FEEDS)
     load.add_argument("files", help="a file, folder or glob")
-    load.add_argument("output_dir", help="is replaced by the table and its quarantine")
+    load.add_argument("output_dir", help="gets the table and its quarantine in a folder named after the feed")
 
     queries = all_queries()
     query = commands.add_parser(
@@ -113,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(command=_query)
     query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="holds each input table as <table>.parquet or <table>.csv")
-    query.add_argument("output_dir", help="gets the query's own files, or else its result as a new Parquet folder")
+    query.add_argument("output_dir", help="gets a folder named after the query, with its own files or else Parquet")
 
     stream = commands.add_parser("stream", help="keep a result live from a folder in which Parquet files arrive")
     stream.set_defaults(command=_stream)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.operators.arguments import Names, name_list
-from calltally.session import HOT_KEY_ROWS
+from calltally.session import HOT_KEY_ROWS, shuffle_partitions
 
 #: At most this many keys are hot. Any other key holds under a thousandth of the rows and is treated as usual.
 MAX_HOT_KEYS = 1000
@@ -50,7 +50,7 @@ class HotKeys:
         keys = [self.column, *name_list(also_on)]
         if not self.values:
             return rows.join(lookup, keys, how)
-        pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = shuffle_partitions(rows.sparkSession)
         # The partition number tells exact copies apart and, unlike a random number, survives a retry.
         piece = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(pieces))
         last_piece = F.when(self.is_hot(), pieces - 1).otherwise(0)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from calltally.session import shuffle_partitions
 from calltally.workspace import materialize
 
 SLICE = "_slice"
@@ -21,9 +22,14 @@ _ORIGIN = "_origin"
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``SLICE``, which rises with the order, and ``SERIAL``, which counts up by one within a slice.
 
-    The input partition is the last sort key, so that even a huge run of equal rows can be cut. The
-    result is stored because Spark draws the bounds afresh for each execution, and all who read the
-    slices must see the same ones.
+    The input partition is the last sort key, so that even a huge run of equal rows can be cut. The number
+    of slices is fixed, or Spark would merge such a run again for its small compressed size. The result is
+    stored because Spark draws the bounds afresh for each execution, and all readers must see the same ones.
     """
-    ordered = rows.withColumn(_ORIGIN, F.spark_partition_id()).orderBy(*order, _ORIGIN).drop(_ORIGIN)
+    ordered = (
+        rows.withColumn(_ORIGIN, F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, _ORIGIN)
+        .drop(_ORIGIN)
+        .sortWithinPartitions(*order)
+    )
     return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()}))

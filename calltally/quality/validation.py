@@ -21,8 +21,8 @@ def with_broken_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame
 
     :param rules: for each rule's name, the condition under which it is broken. Null counts as not broken.
     """
-    broken = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
-    return rows.withColumn("broken_rule", F.explode_outer(broken))
+    verdicts = [F.when(is_broken, F.lit([name])).otherwise(F.array()) for name, is_broken in rules.items()]
+    return rows.withColumn("broken_rule", F.explode_outer(F.concat(*verdicts)))
 
 
 def write_validated(judged: DataFrame, folder: str) -> Screened:

@@ -33,6 +33,10 @@ BLOCK_EDGES = Setting("spark.calltally.blockEdges", 2_000_000)
 SINGLE_FILE_ROWS = Setting("spark.calltally.singleFileRows", 50_000_000)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
     defaults = {

@@ -37,7 +37,7 @@ def append_screened(rows: DataFrame, is_refused: Column, folder: str, batch_id:
 
     :param by: columns that partition the tables above the batch.
     """
-    routed = _routed(rows, is_refused).withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "destination", *by)
+    routed = _routed(rows, is_refused).withColumn("batch_id", F.lit(batch_id))
     partitions = ["destination", *by, "batch_id"]
     routed.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", partitions)
 

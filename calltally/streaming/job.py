@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from calltally.sources.csv_files import require_path
 from calltally.sources.schemas import CALL_SALES
 
+#: By default Spark skips a file that is dated a week before the newest, as a moved or restored one may be.
+_ANY_FILE_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """A job that keeps its progress and its tables together in ``folder``.
@@ -46,9 +49,9 @@ class StreamJob(ABC):
         require_path(self.spark, source_dir)
         limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        stream = self.spark.readStream.schema(self.input_schema).options(**limits).parquet(source_dir)
+        reader = self.spark.readStream.schema(self.input_schema).options(maxFileAge=_ANY_FILE_AGE, **limits)
         return (
-            self.prepare(stream)
+            self.prepare(reader.parquet(source_dir))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)

@@ -32,15 +32,16 @@ def test_reports_are_written_and_a_missing_input_gives_status_one(inputs, tmp_pa
 
 def test_delivered_files_are_loaded(spark, inputs, tmp_path):
     assert main(["load", "call_sales", inputs["call_sales"], str(tmp_path / "out")]) == 0
-    stored = spark.read.parquet(str(tmp_path / "out"))
+    stored = spark.read.parquet(str(tmp_path / "out" / "call_sales"))
     assert_rows(stored.select("line_no", "quantity", "destination"), [(2, 5, "accepted"), (3, None, "quarantine")])
 
 
-def test_a_query_writes_its_own_files_or_else_parquet(spark, inputs, tmp_path):
-    assert main(["query", "it_top_sellers_by_value", str(tmp_path), str(tmp_path / "sellers")]) == 0
-    assert len(csv_files(tmp_path / "sellers")) == 1
-    assert main(["query", "bonus_threshold_sweep", str(tmp_path), str(tmp_path / "sweep")]) == 0
-    assert spark.read.parquet(str(tmp_path / "sweep")).count() == 10
+def test_a_query_writes_its_own_files_or_else_parquet_and_leaves_other_files_alone(spark, inputs, tmp_path):
+    for name in ["it_top_sellers_by_value", "bonus_threshold_sweep", "bonus_threshold_sweep"]:
+        assert main(["query", name, str(tmp_path), str(tmp_path)]) == 0
+    assert len(csv_files(tmp_path / "it_top_sellers_by_value")) == 1
+    assert spark.read.parquet(str(tmp_path / "bonus_threshold_sweep")).count() == 10
+    assert {path.stem: path.read_text() for path in csv_files(tmp_path)} == INPUTS
 
 
 def test_a_stream_catches_up_and_ends(spark, inputs, tmp_path):

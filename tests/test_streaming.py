@@ -1,6 +1,7 @@
 """Each streaming job gets shuffled rows, is stopped in the middle of a batch, and must end like a batch job."""
 
 import itertools
+import os
 from datetime import timedelta
 from unittest import mock
 
@@ -126,3 +127,13 @@ def test_a_late_sale_joins_two_sessions_across_months_and_leaves_other_months_al
     assert job.catch_up(str(arrivals)).count() == 2
     _, rewritten = job.table.changes(job.table.version(1), job.table.version())
     assert_rows(rewritten, [(1, at("2025-01-31T23:20"), at("2025-02-01T00:20"), 3, None)])
+
+
+def test_a_file_counts_however_old_its_timestamp_is(spark, tmp_path):
+    job, arrivals = DailyCountryTotals(spark, str(tmp_path / "job")), tmp_path / "arrivals"
+    sale = {"country": "France", "quantity": "2", "sold_at": at("2025-03-01"), "received_at": at("2025-03-01")}
+    write_parquet(arrivals / "fresh.parquet", [sale], CALL_SALES)
+    job.catch_up(str(arrivals))
+    write_parquet(arrivals / "restored.parquet", [sale], CALL_SALES)
+    os.utime(arrivals / "restored.parquet", (0, 0))
+    assert_rows(job.catch_up(str(arrivals)).select("sale_rows", "total_quantity"), [(2, 4)])
