@@ -115,6 +115,12 @@ def test_slices_cut_through_a_run_of_exact_copies(spread_out):
     assert sum(sizes) == 4000 and max(sizes) <= 1500
 
 
+def test_slices_are_not_merged_again_because_copies_compress_well(spark):
+    copies = spark.range(0, 4000, numPartitions=8).selectExpr("id div 4000 AS value")
+    sizes = [size for _, size in rows_of(sorted_slices(copies, ["value"]).groupBy(SLICE).count())]
+    assert sum(sizes) == 4000 and max(sizes) <= 1500
+
+
 @pytest.mark.parametrize("ascending", [True, False])
 def test_numbering_has_no_gaps_across_slices(spread_out, ascending):
     rows = skewed_rows()
