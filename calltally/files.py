@@ -9,6 +9,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+#: The folders that this process has created under names of its own. The library removes no others.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Files:
     """Listings and small JSON records. Data itself always goes through Spark's readers and writers."""
@@ -63,10 +66,31 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
 
+    def default_scratch_folder(self) -> str:
+        """The folder ``hadoop.tmp.dir`` on the default file system, with that system's scheme."""
+        system, location = self._locate(self._configuration.get("hadoop.tmp.dir"))
+        return system.makeQualified(location).toString()
+
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """Create a uniquely named folder in ``parent``."""
+        path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        system, location = self._locate(path)
+        system.mkdirs(location)
+        _OWN_FOLDERS.add(path)
+        return path
+
     def temporary_folder(self, parent: str) -> str:
         """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
-        path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        path = self.new_folder(parent, "temporary")
         system, location = self._locate(path)
-        system.mkdirs(location)
         system.deleteOnExit(location)
         return path
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a folder if :meth:`new_folder` created it in this process, and tell whether it did."""
+        if path not in _OWN_FOLDERS:
+            return False
+        system, location = self._locate(path)
+        system.delete(location, True)
+        _OWN_FOLDERS.discard(path)
+        return True

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltally.operators.arguments import Names, name_list
-from calltally.session import HOT_KEY_ROWS, shuffle_partitions
+from calltally.session import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_partitions
+from calltally.workspace import materialize, release
 
-#: At most this many keys are hot. Any other key holds under a thousandth of the rows and is treated as usual.
-MAX_HOT_KEYS = 1000
 #: About how often a key that is just hot turns up in the sample from which the sizes are estimated.
 SIGHTINGS = 100
+#: Pieces are hashed to tasks, so a few per task are needed to even the load. More would only repeat the lookup rows.
+PIECES_PER_TASK = 4
 
-_SALT = "_salt"
+PIECES = "_pieces"
+SALT = "_salt"
+_KEY = "_hot_key"
+
+
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Mark a narrow table of ``count`` rows for broadcast if that is few enough. Otherwise its join shuffles."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS.of(rows.sparkSession) else rows
 
 
 @dataclass(frozen=True)
@@ -24,36 +31,50 @@ class HotKeys:
     """The values of a column whose rows must be spread over tasks. They steer the plan, never the result."""
 
     column: str
-    values: Sequence
+    #: Every hot key with the number of pieces into which it is cut; None if no key is hot.
+    table: DataFrame | None
 
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> HotKeys:
         """Estimate the sizes of the keys, in one pass over that single column."""
-        limit = HOT_KEY_ROWS.of(rows.sparkSession)
+        spark = rows.sparkSession
+        limit = HOT_KEY_ROWS.of(spark)
         share = min(1.0, SIGHTINGS / limit)
-        seen = rows.select(column).sample(share, seed=0).groupBy(column).agg(F.count("*").alias("_rows"))
-        hottest = seen.where(F.col("_rows") > limit * share).orderBy(F.desc("_rows")).take(MAX_HOT_KEYS)
-        return cls(column, [row[0] for row in hottest])
+        seen = rows.select(F.col(column).alias(_KEY)).sample(share, seed=0).groupBy(_KEY).count()
+        tasks = F.col("count") / (limit * share)
+        pieces = F.least(F.ceil(tasks), F.lit(shuffle_partitions(spark))) * PIECES_PER_TASK
+        hot = materialize(seen.where(tasks > 1).select(_KEY, pieces.cast("int").alias(PIECES)))
+        if count := hot.count():
+            return cls(column, broadcast_if_small(hot, count))
+        release(hot)
+        return cls(column, None)
+
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add ``PIECES``, which is above 1 for the rows of a hot key."""
+        if self.table is None:
+            return rows.withColumn(PIECES, F.lit(1))
+        marked = rows.join(self.table, F.col(self.column).eqNullSafe(F.col(_KEY)), "left")
+        return marked.withColumn(PIECES, F.coalesce(PIECES, F.lit(1))).drop(_KEY)
 
-    def is_hot(self) -> Column:
-        """Whether a row has one of the keys; never null."""
-        named = [value for value in self.values if value is not None]
-        return F.when(F.isnull(self.column), None in self.values).otherwise(F.col(self.column).isin(named))
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Add ``SALT``, the piece of its key to which a row belongs."""
+        # The partition number tells exact copies apart and, unlike a random number, survives a retry.
+        piece = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col(PIECES))
+        return self.with_pieces(rows).withColumn(SALT, F.when(F.col(PIECES) > 1, piece).otherwise(0)).drop(PIECES)
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row with every ``SALT`` that its key can have."""
+        salts = F.sequence(F.lit(0), F.col(PIECES) - 1)
+        return self.with_pieces(lookup).withColumn(SALT, F.explode(salts)).drop(PIECES)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Names = ()) -> DataFrame:
         """Give the result of ``rows.join(lookup, keys, how)`` for an inner, left, semi or anti join.
 
-        The rows of a hot key are dealt over all shuffle partitions, and each gets that key's lookup rows.
+        The rows of a hot key are dealt into pieces, and each piece gets that key's lookup rows.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A {how} join cannot be salted.")
         keys = [self.column, *name_list(also_on)]
-        if not self.values:
+        if self.table is None:
             return rows.join(lookup, keys, how)
-        pieces = shuffle_partitions(rows.sparkSession)
-        # The partition number tells exact copies apart and, unlike a random number, survives a retry.
-        piece = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(pieces))
-        last_piece = F.when(self.is_hot(), pieces - 1).otherwise(0)
-        dealt = rows.withColumn(_SALT, F.when(self.is_hot(), piece).otherwise(0))
-        repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_piece)))
-        return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
+        return self.deal(rows).join(self.repeat(lookup), [*keys, SALT], how).drop(SALT)

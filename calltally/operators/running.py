@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from calltally.operators.arguments import Names, name_list, require_columns
-from calltally.operators.hot_keys import HotKeys
+from calltally.operators.hot_keys import PIECES, HotKeys
 from calltally.operators.slices import SERIAL, SLICE, sorted_slices
 
 #: ``F.sum``, ``F.min`` or ``F.max``: an aggregate that can be applied again to its own results.
@@ -54,10 +54,11 @@ def running_per_key(
     require_columns(rows, [key, source])
     hot = HotKeys.find(rows, key)
     so_far = aggregate(source).over(_earlier([key], order))
-    if not hot.values:
+    if hot.table is None:
         return rows.withColumn(target, so_far)
-    large = running_in_groups(rows.where(hot.is_hot()), key, order, aggregate, source, target)
-    return rows.where(~hot.is_hot()).withColumn(target, so_far).unionByName(large)
+    marked, is_hot = hot.with_pieces(rows), F.col(PIECES) > 1
+    large = running_in_groups(marked.where(is_hot).drop(PIECES), key, order, aggregate, source, target)
+    return marked.where(~is_hot).drop(PIECES).withColumn(target, so_far).unionByName(large)
 
 
 def with_previous(rows: DataFrame, key: str, order: Names, columns: Names, target: str = "previous") -> DataFrame:

@@ -5,27 +5,31 @@ They are written tables, so a lost executor costs only its running tasks.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 from calltally.files import Files
 
+#: The folder of each table that :func:`materialize` has returned.
+_FOLDERS: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The library's place in the folder that every executor can reach.
 
-    :raises RuntimeError: if no such folder is set, unless the session is local.
+    Where the session names none, that is the scratch folder of its default file system.
+
+    :raises RuntimeError: if that would be a local disk while the session runs on a cluster.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not configured:
-        if not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        folder = Files(spark).default_scratch_folder()
+        if folder.startswith("file:") and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="calltally-"))
-        configured = context.getCheckpointDir()
-    return f"{configured.rstrip('/')}/calltally"
+    return f"{folder.rstrip('/')}/calltally"
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
@@ -34,11 +38,20 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a Parquet table that lasts until the application ends.
+    """Compute ``rows`` once and return them as a Parquet table that lasts until it is released or the application ends.
 
     Besides cutting the lineage, this gives later plans true sizes and lets them read single columns.
     """
     spark = rows.sparkSession
-    path = f"{Files(spark).temporary_folder(shared_folder(spark))}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Files(spark).temporary_folder(shared_folder(spark))
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of :func:`materialize` that nothing will read again. Others are ignored."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            Files(table.sparkSession).remove_own(folder)

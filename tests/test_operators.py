@@ -28,6 +28,7 @@ from calltally.operators import (
 from calltally.operators.near_matches import one_edit_links
 from calltally.operators.sessions import merge_sessions
 from calltally.operators.slices import SLICE, sorted_slices
+from calltally.operators.hot_keys import PIECES, SALT
 from calltally.session import HOT_KEY_ROWS
 from tests.support import assert_rows, at, frame, groups_by_flooding, one_edit_apart, rows_of, settings
 
@@ -170,8 +171,15 @@ def test_hot_keys_are_found_from_a_sample(spark):
     rows = spark.range(300_000).select(key)
     with settings(spark, {HOT_KEY_ROWS.key: 5000}):
         hot = HotKeys.find(rows, "key")
-    assert hot.values == [-1, None]
-    assert_rows(rows.groupBy(hot.is_hot()).count(), [(True, 120_000), (False, 180_000)])
+    assert {key for key, _ in hot.table.collect()} == {-1, None}
+    assert_rows(hot.with_pieces(rows).groupBy(F.col(PIECES) > 1).count(), [(True, 120_000), (False, 180_000)])
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark, spread_out):
+    rows = spark.range(60_000).withColumn("key", F.col("id") % 1_500)
+    dealt = HotKeys.find(rows, "key").deal(rows)
+    pieces = dealt.groupBy("key").agg((F.count_distinct(SALT) > 1).alias("is_split"))
+    assert_rows(pieces.groupBy("is_split").count(), [(True, 1_500)])
 
 
 def test_latest_row_per_key(staff):
@@ -187,7 +195,7 @@ def test_null_safe_join_matches_null_groups(spark, staff):
 def test_salted_join_equals_the_plain_join(spread_out, how):
     rows = frame(spread_out, skewed_rows(), "name string, value bigint")
     lookup = frame(spread_out, [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("single 1", 5)], "name string, extra int")
-    assert set(HotKeys.find(rows, "name").values) == {"hot", "a", "b", None}
+    assert {key for key, _ in HotKeys.find(rows, "name").table.collect()} == {"hot", "a", "b", None}
     assert_rows(salted_join(rows, lookup, "name", how), rows_of(rows.join(lookup, "name", how)))
 
 
