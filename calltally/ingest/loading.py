@@ -17,7 +17,7 @@ def parse_feed(csv_lines: DataFrame, feed: Feed) -> DataFrame:
 
     Missing and empty fields are null, and surplus fields are dropped.
     """
-    return _judged_lines(csv_lines, feed).where(F.isnull("reason")).select("file_id", "line_no", *feed.columns)
+    return judge_lines(csv_lines, feed).where(F.isnull("reason")).select("file_id", "line_no", *feed.columns)
 
 
 def load_feed(csv_lines: DataFrame, feed: Feed, folder: str) -> Screened:
@@ -32,7 +32,7 @@ def load_feed(csv_lines: DataFrame, feed: Feed, folder: str) -> Screened:
     numbers = {name: read(name) for name, read in feed.numbers.items()}
     lost = [(F.isnotnull(name) & number.isNull()).cast("int") for name, number in numbers.items()]
     is_refused = F.isnotnull("reason")
-    typed = _judged_lines(csv_lines, feed).withColumns(
+    typed = judge_lines(csv_lines, feed).withColumns(
         {**numbers, "unreadable_fields": sum(lost, F.lit(0)), "line_text": F.when(is_refused, F.col("line_text"))}
     )
     accepted, quarantine = write_screened(typed, is_refused, folder)
@@ -40,7 +40,7 @@ def load_feed(csv_lines: DataFrame, feed: Feed, folder: str) -> Screened:
     return Screened(accepted.drop(*evidence), quarantine.select("file_id", "line_no", *evidence))
 
 
-def _judged_lines(csv_lines: DataFrame, feed: Feed) -> DataFrame:
+def judge_lines(csv_lines: DataFrame, feed: Feed) -> DataFrame:
     """The data lines with their values, and the lines to set aside with their ``reason``."""
     lines = csv_lines.where(F.col("feed") == feed.name)
     verdict = F.when(F.isnull("names"), "broken_header").when(names_all(feed.needed), "usable")

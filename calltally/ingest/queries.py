@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from calltally.ingest import feeds
 from calltally.ingest.checking import check_files
 from calltally.ingest.loading import load_feed, parse_feed
-from calltally.reports.standard import TOP_PRODUCTS_NETHERLANDS
+from calltally.ingest.reporting import report_from_lines
+from calltally.reports.standard import MARKETING_ADDRESSES, TOP_PRODUCTS_NETHERLANDS, Report
 from calltally.sources import Tables
 from calltally.workspace import output_folder
 
@@ -42,3 +43,10 @@ def top_products_from_csv(spark: SparkSession, data_dir: str, output_dir: str |
     report = TOP_PRODUCTS_NETHERLANDS
     tables = {name: parse_feed(lines, feeds.Feed(name, columns)) for name, columns in report.needs.items()}
     return report.write(tables, output_folder(spark, output_dir))
+
+
+def single_report_with_text_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, report: Report = MARKETING_ADDRESSES
+) -> DataFrame:
+    """One report, by default the Marketing addresses, from the delivered lines; what had to be skipped is logged."""
+    return report_from_lines(Tables(spark, data_dir).csv_lines, report, output_folder(spark, output_dir)).rows

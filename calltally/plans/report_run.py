@@ -14,7 +14,7 @@ from calltally.reports.standard import STANDARD_REPORTS, Report
 from calltally.sources import CsvFormat, read_input
 from calltally.sources.csv_files import SPLITTABLE
 from calltally.sources.inputs import is_parquet
-from calltally.sources.schemas import SCHEMAS, all_text, only
+from calltally.sources.schemas import SCHEMAS, only
 from calltally.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -51,10 +51,10 @@ def run_reports(
     :raises ReportRunError: if a report fails.
     """
     paths = {"employee_calls": employee_calls, "employee_sales": employee_sales, "call_sales": call_sales}
-    tables = {}
-    for name, columns in _needed_columns(reports).items():
-        schema = only(SCHEMAS[name], columns)
-        tables[name] = read_input(spark, paths[name], all_text(schema.names) if text_ids else schema, csv_format)
+    tables = {
+        name: read_input(spark, paths[name], only(SCHEMAS[name], columns), csv_format, text_ids)
+        for name, columns in _needed_columns(reports).items()
+    }
 
     states = fingerprints(spark, {name: paths[name] for name in tables})
     reading = f"{csv_format}, text_ids={text_ids}"
@@ -70,7 +70,7 @@ def run_reports(
 
     def write(report: Report) -> Outcome:
         try:
-            row_count = report.write(tables, output_dir).count()
+            row_count = report.write_counted(tables, output_dir)
         except Exception as error:
             log.error("Report %s failed: %s", report.folder, error)
             journal.record_failure(report.folder, error)

@@ -12,7 +12,8 @@ from calltally.workspace import materialize, output_folder
 
 def _run(report: standard.Report, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return report.run(spark, output_folder(spark, output_dir), **{name: tables.path(name) for name in report.needs})
+    inputs = {name: tables.read(name, columns) for name, columns in report.needs.items()}
+    return report.write(inputs, output_folder(spark, output_dir))
 
 
 def report_it_top_sellers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

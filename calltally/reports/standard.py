@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from calltally.operators.sorting import sort_keys
 from calltally.reports import employees, sales
-from calltally.sinks import publish_growing_report, publish_report
+from calltally.sinks import publish_report, write_csv
 from calltally.sources import CsvFormat, Source, read_input
 from calltally.sources.csv_files import SPLITTABLE
 from calltally.sources.schemas import SCHEMAS, only
@@ -21,39 +21,51 @@ class Report:
 
     :param build: takes the tables in ``needs`` as keyword arguments and returns the rows.
     :param needs: the columns that each input must have.
-    :param order: the columns that order the rows of the file.
+    :param order: the columns that order the rows of the file. One task would have to sort them, so a report that
+        grows with its input has none.
     :param descending: whether the first of those columns runs from large to small.
-    :param grows: whether the number of rows grows with the input.
     """
 
     folder: str
     build: Callable[..., DataFrame]
     needs: Mapping[str, Sequence[str]]
-    order: Sequence[str]
+    order: Sequence[str] = ()
     descending: bool = False
-    grows: bool = False
 
     def run(
-        self, spark: SparkSession, output_dir: str, csv_format: CsvFormat = SPLITTABLE, **sources: Source
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        csv_format: CsvFormat = SPLITTABLE,
+        text_ids: bool = False,
+        **sources: Source,
     ) -> DataFrame:
-        """Read the named inputs, replace ``<output_dir>/<folder>`` and return the report's rows.
+        """Read the named inputs, replace ``<output_dir>/<folder>`` by one file and return the report's rows.
 
+        :param text_ids: compare ids as text, so that ``E-4`` is an employee and ``04`` is not ``4``.
         :raises ValueError: if an input or one of its needed columns is missing.
         """
         if absent := sorted(self.needs.keys() - sources.keys()):
             raise ValueError(f"Report {self.folder} needs the input(s) {absent}.")
         tables = {
-            name: read_input(spark, sources[name], only(SCHEMAS[name], columns), csv_format)
+            name: read_input(spark, sources[name], only(SCHEMAS[name], columns), csv_format, text_ids)
             for name, columns in self.needs.items()
         }
         return self.write(tables, output_dir)
 
     def write(self, tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
         """Like :meth:`run`, on inputs that are read and checked already."""
+        rows, order = self._rows(tables)
+        return publish_report(rows, f"{output_dir}/{self.folder}", order)
+
+    def write_counted(self, tables: Mapping[str, DataFrame], output_dir: str) -> int:
+        """Like :meth:`write`, but return only the number of rows, which is taken while they are written."""
+        rows, order = self._rows(tables)
+        return write_csv(rows, f"{output_dir}/{self.folder}", single_file=True, order=order)
+
+    def _rows(self, tables: Mapping[str, DataFrame]) -> tuple[DataFrame, list[Column]]:
         rows = self.build(**{name: tables[name] for name in self.needs})
-        order = sort_keys(rows, self.order[0], not self.descending, self.order[1:])
-        publish = publish_growing_report if self.grows else publish_report
-        return publish(rows, f"{output_dir}/{self.folder}", order)
+        return rows, sort_keys(rows, self.order[0], not self.descending, self.order[1:]) if self.order else []
 
 
 _DEPARTMENT = ("id", "area")
@@ -70,8 +82,6 @@ MARKETING_ADDRESSES = Report(
     "marketing_address_info",
     employees.department_addresses,
     {"employee_calls": _DEPARTMENT, "employee_sales": ("id", "name", "address")},
-    order=("id", "name", "address"),
-    grows=True,
 )
 DEPARTMENT_BREAKDOWN = Report(
     "department_breakdown",
@@ -120,3 +130,4 @@ STANDARD_REPORTS = (
     TOP_PRODUCT_PER_COUNTRY,
     AVERAGE_AGE,
 )
+REPORTS_BY_FOLDER = {report.folder: report for report in STANDARD_REPORTS}

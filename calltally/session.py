@@ -29,8 +29,14 @@ HOT_KEY_ROWS = Setting("spark.calltally.hotKeyRows", 100_000)
 BROADCAST_ROWS = Setting("spark.calltally.broadcastRows", 3_000_000)
 #: The most graph edges that one task holds in memory at a time.
 BLOCK_EDGES = Setting("spark.calltally.blockEdges", 2_000_000)
-#: A report that grows with its input is one CSV file up to this many rows, and several beyond.
-SINGLE_FILE_ROWS = Setting("spark.calltally.singleFileRows", 50_000_000)
+
+#: Set to true, these make the ready-made queries compare ids as text, and allow line breaks in quoted CSV fields.
+TEXT_IDS = "spark.calltally.textIds"
+MULTILINE_CSV = "spark.calltally.multilineCsv"
+
+
+def is_on(spark: SparkSession, key: str) -> bool:
+    return spark.conf.get(key, "false").lower() == "true"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

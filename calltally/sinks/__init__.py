@@ -1,6 +1,6 @@
 """Writing results: CSV folders for people, tables with a quarantine, and tables that change batch by batch."""
 
-from calltally.sinks.csv_files import publish_growing_report, publish_report, write_csv, write_csv_per_value
+from calltally.sinks.csv_files import publish_report, write_csv, write_csv_per_value
 from calltally.sinks.partitioned import publish_partitioned
 from calltally.sinks.screened import Screened, write_screened
 from calltally.sinks.versioned_table import VersionedTable
@@ -8,7 +8,6 @@ from calltally.sinks.versioned_table import VersionedTable
 __all__ = [
     "Screened",
     "VersionedTable",
-    "publish_growing_report",
     "publish_partitioned",
     "publish_report",
     "write_csv",

@@ -5,11 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
+from pyspark.sql import functions as F
 
-from calltally.session import SINGLE_FILE_ROWS
 from calltally.sources.csv_files import LOSSLESS, read_csv
-from calltally.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +19,7 @@ def _writer(rows: DataFrame, escape: str = LOSSLESS.escape) -> DataFrameWriter:
         escape=escape,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=0,
         partitionOverwriteMode="static",
     )
 
@@ -30,17 +30,21 @@ def write_csv(
     single_file: bool = False,
     order: Sequence[Column | str] = (),
     escape: str = LOSSLESS.escape,
-) -> None:
-    """Write ``rows`` without changing a value; no rows give a file with just the header.
+) -> int:
+    """Write ``rows`` without changing a value and return their number; no rows give a file with just the header.
 
-    :param single_file: write one file. The rows are still computed in parallel, but one task writes
-        them, so this suits results of a known, modest size.
+    :param single_file: write one file, at any size. The rows are still computed in parallel, and one task
+        streams them to the file.
     :param order: the order of the rows within each file.
     """
     if single_file:
         rows = rows.repartition(1)
-    _writer(rows.sortWithinPartitions(*order) if order else rows, escape).csv(folder)
+    if order:
+        rows = rows.sortWithinPartitions(*order)
+    written = Observation()
+    _writer(rows.observe(written, F.count("*").alias("rows")), escape).csv(folder)
     log.info("Wrote %s", folder)
+    return written.get["rows"]
 
 
 def write_csv_per_value(rows: DataFrame, folder: str, column: str, order: Sequence[Column | str] = ()) -> None:
@@ -50,19 +54,6 @@ def write_csv_per_value(rows: DataFrame, folder: str, column: str, order: Sequen
 
 
 def publish_report(rows: DataFrame, folder: str, order: Sequence[Column | str] = ()) -> DataFrame:
-    """Write a report of a few rows per group as one file, and return what that file holds."""
+    """Write a report as one file, and return what that file holds."""
     write_csv(rows, folder, single_file=True, order=order)
     return read_csv(rows.sparkSession, folder, rows.schema, LOSSLESS)
-
-
-def publish_growing_report(rows: DataFrame, folder: str, order: Sequence[Column | str] = ()) -> DataFrame:
-    """Write a report that grows with its input, and return its rows.
-
-    It is one file as long as one task can reasonably write it, and is written in parallel beyond that.
-    """
-    rows = materialize(rows)
-    fits = rows.count() <= SINGLE_FILE_ROWS.of(rows.sparkSession)
-    if not fits:
-        log.warning("%s exceeds %s and is written as several files", folder, SINGLE_FILE_ROWS.key)
-    write_csv(rows, folder, single_file=fits, order=order)
-    return rows

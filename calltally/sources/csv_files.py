@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from calltally.files import Files
@@ -48,6 +50,26 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise ValueError(f"Input {path} does not exist.")
 
 
+def require_whole_records(spark: SparkSession, path: str, csv_format: CsvFormat) -> None:
+    """Refuse files that are to be read line by line if a line ends inside a quoted field.
+
+    Spark would cut the field short, lose the fields after it and take the next line for a record of its own.
+    """
+    if csv_format.multiline:
+        return
+    require_path(spark, path)
+    escape = re.escape(csv_format.escape)
+    opened = '"(?:[^"]++|"")*+' if csv_format.escape == '"' else f'"(?:[^"{escape}]++|{escape}.?)*+'
+    ends_open = rf'(?s)\A(?:(?:{opened}"|(?!"))[^,]*+,)*+{opened}\z'
+    line = F.col("value")
+    torn = spark.read.text(path).where(line.contains('"') & line.rlike(ends_open))
+    if found := torn.select("_metadata.file_name", F.left(line, F.lit(80))).first():
+        raise ValueError(
+            f"A line of {found[0]} ends inside a quoted field: {found[1]!r}. Read it as multiline CSV if fields may "
+            "hold line breaks, or load it as a delivery to set broken lines aside."
+        )
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, csv_format: CsvFormat = SPLITTABLE
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,8 +14,9 @@ from pyspark.sql.types import DataType, LongType, StringType, StructField, Struc
 from calltally.files import Files
 from calltally.functions.numbers import as_id
 from calltally.operators.arguments import require_columns
-from calltally.sources.csv_files import SPLITTABLE, CsvFormat, read_csv, require_path
-from calltally.sources.schemas import SCHEMAS
+from calltally.session import MULTILINE_CSV, TEXT_IDS, is_on
+from calltally.sources.csv_files import SPLITTABLE, CsvFormat, read_csv, require_path, require_whole_records
+from calltally.sources.schemas import SCHEMAS, only, with_text_ids
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +25,19 @@ Source = DataFrame | str
 
 
 def read_input(
-    spark: SparkSession, source: Source, schema: StructType, csv_format: CsvFormat = SPLITTABLE
+    spark: SparkSession, source: Source, schema: StructType, csv_format: CsvFormat = SPLITTABLE, text_ids: bool = False
 ) -> DataFrame:
     """The columns of ``schema``, found by name in ``source``; other columns are ignored.
 
-    :raises ValueError: if the source does not exist or lacks one of the columns.
+    An id that is neither blank nor a number fails the job that reads it, since its row would otherwise vanish
+    from every join.
+
+    :param text_ids: keep the ids of employees as text, so that ``E-4`` is one and ``04`` is not ``4``.
+    :raises ValueError: if the source does not exist, lacks one of the columns, or is read line by line although
+        a record goes on in the next line.
     """
+    if text_ids:
+        schema = with_text_ids(schema)
     if isinstance(source, DataFrame):
         rows, label = source, "The input table"
     else:
@@ -50,6 +59,7 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 def _read_path(spark: SparkSession, path: str, csv_format: CsvFormat) -> DataFrame:
     if not is_parquet(spark, path):
+        require_whole_records(spark, path, csv_format)
         return read_csv(spark, path, csv_format=csv_format)
     require_path(spark, path)
     return spark.read.parquet(path)
@@ -59,24 +69,36 @@ def _declared(field: StructField, found: DataType) -> Column | str:
     if found == field.dataType:
         return field.name
     if (found, field.dataType) == (StringType(), LongType()):
-        return as_id(field.name, max_digits=19).alias(field.name)
+        complaint = F.format_string(f"The {field.name} '%s' is no number; read such input with text ids.", field.name)
+        refusal = F.when(F.trim(field.name) != "", F.raise_error(complaint))
+        return F.coalesce(as_id(field.name, max_digits=19), refusal).alias(field.name)
     return F.col(field.name).try_cast(field.dataType).alias(field.name)
 
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables of a folder, in which each is ``<name>.parquet`` or ``<name>.csv``."""
+    """The input tables of a folder, in which each is ``<name>.parquet`` or ``<name>.csv``.
+
+    ``csv_format`` and ``text_ids`` are as for :func:`read_input`. Where they are not given, the session's settings
+    decide, which is how they reach the ready-made queries.
+    """
 
     spark: SparkSession
     folder: str
+    csv_format: CsvFormat | None = None
+    text_ids: bool | None = None
 
     def path(self, name: str) -> str:
         parquet, csv = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"
         files = Files(self.spark)
         return csv if not files.exists(parquet) and files.exists(csv) else parquet
 
-    def read(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.path(name), SCHEMAS[name])
+    def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """A table, which need only have the given ``columns``."""
+        csv_format = self.csv_format or CsvFormat(multiline=is_on(self.spark, MULTILINE_CSV))
+        text_ids = is_on(self.spark, TEXT_IDS) if self.text_ids is None else self.text_ids
+        schema = only(SCHEMAS[name], columns or SCHEMAS[name].names)
+        return read_input(self.spark, self.path(name), schema, csv_format, text_ids)
 
     @cached_property
     def employee_calls(self) -> DataFrame:

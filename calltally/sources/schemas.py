@@ -67,6 +67,12 @@ def all_text(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, _TEXT) for name in names])
 
 
+def with_text_ids(schema: StructType) -> StructType:
+    """The schema with text for the ids of employees."""
+    ids = ("id", "caller_id")
+    return StructType([StructField(field.name, _TEXT) if field.name in ids else field for field in schema])
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that Spark knows to be empty, and so leaves out of joins and unions."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
