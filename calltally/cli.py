@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import argparse
+import functools
 import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from calltally.catalog import all_queries
+from calltally.incremental import EmployeeTable, ProductTotals, SalesTable
 from calltally.ingest.feeds import FEEDS
 from calltally.ingest.lines import read_lines
 from calltally.ingest.loading import load_feed
+from calltally.ingest.reporting import report_from_lines
 from calltally.plans import ReportRunError, run_reports
-from calltally.session import build_session
+from calltally.reports.standard import REPORTS_BY_FOLDER
+from calltally.session import MULTILINE_CSV, TEXT_IDS, build_session
 from calltally.sources import CsvFormat, read_input
+from calltally.sources.csv_files import require_path
 from calltally.sources.schemas import EMPLOYEE_CALLS
 from calltally.streaming import (
     DailyCountryTotals,
@@ -28,6 +33,7 @@ from calltally.streaming import (
 log = logging.getLogger(__name__)
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
+_STORED_TABLES = {"sales": SalesTable, "employees": EmployeeTable, "product-totals": ProductTotals}
 _SALES_STREAMS = {"landing": SalesLanding, "daily-totals": DailyCountryTotals, "sessions": SellingSessions}
 _DEPARTMENT_STREAMS = {"top-products": LiveTopProducts, "success-rate": DepartmentSuccessRate}
 
@@ -58,6 +64,20 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    report = REPORTS_BY_FOLDER[options.folder]
+    if absent := [name for name in report.needs if not getattr(options, name)]:
+        raise ValueError(f"Report {report.folder} needs the input(s) {absent}.")
+    feeds = [read_lines(spark, getattr(options, name), name) for name in report.needs]
+    report_from_lines(functools.reduce(DataFrame.union, feeds), report, options.output_dir)
+
+
+def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
+    require_path(spark, options.table_dir)
+    for folder in _STORED_TABLES[options.kind](spark, options.table_dir).tidy(options.keep_versions):
+        print(folder)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     lines = read_lines(spark, options.files, options.feed)
     loaded = load_feed(lines, _FEEDS[options.feed], f"{options.output_dir}/{options.feed}")
@@ -66,6 +86,9 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query, folder = all_queries()[options.name], f"{options.output_dir}/{options.name}"
+    for key, wanted in {TEXT_IDS: options.text_ids, MULTILINE_CSV: options.multiline}.items():
+        if wanted:
+            spark.conf.set(key, "true")
     if "output_dir" in inspect.signature(query).parameters:
         query(spark, options.data_dir, output_dir=folder)
     else:
@@ -95,8 +118,13 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("call_sales", help="CSV or Parquet with one row per sale")
     reports.add_argument("output_dir", help="gets one folder per report")
     reports.add_argument("--resume", action="store_true", help="keep the reports that an earlier run completed")
-    reports.add_argument("--text-ids", action="store_true", help="compare ids as text, so that 04 differs from 4")
-    reports.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted CSV fields")
+
+    report = commands.add_parser("report", help="write one report from delivered CSV files, with ids as text")
+    report.set_defaults(command=_report)
+    report.add_argument("folder", choices=REPORTS_BY_FOLDER)
+    report.add_argument("output_dir", help="gets that report's folder")
+    for feed in _FEEDS:
+        report.add_argument(f"--{feed.replace('_', '-')}", help="a file, folder or glob, if the report needs it")
 
     load = commands.add_parser("load", help="load delivered CSV files of mixed layouts into a table and a quarantine")
     load.set_defaults(command=_load)
@@ -116,6 +144,16 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="holds each input table as <table>.parquet or <table>.csv")
     query.add_argument("output_dir", help="gets a folder named after the query, with its own files or else Parquet")
 
+    for reader in (reports, query):
+        reader.add_argument("--text-ids", action="store_true", help="compare ids as text, so that 04 differs from 4")
+        reader.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted CSV fields")
+
+    tidy = commands.add_parser("tidy", help="compact a stored table and print the folders that it no longer needs")
+    tidy.set_defaults(command=_tidy)
+    tidy.add_argument("kind", choices=_STORED_TABLES)
+    tidy.add_argument("table_dir", help="the table's folder; nothing else may be writing to it")
+    tidy.add_argument("--keep-versions", type=int, default=2, help="how many of the latest versions stay readable")
+
     stream = commands.add_parser("stream", help="keep a result live from a folder in which Parquet files arrive")
     stream.set_defaults(command=_stream)
     stream.add_argument("job", choices=_SALES_STREAMS | _DEPARTMENT_STREAMS)

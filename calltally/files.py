@@ -87,8 +87,9 @@ class Files:
         return path
 
     def remove_own(self, path: str) -> bool:
-        """Remove a folder if :meth:`new_folder` created it in this process, and tell whether it did."""
-        if path not in _OWN_FOLDERS:
+        """Remove a folder if it is, or lies in, one that :meth:`new_folder` created in this process; tell if so."""
+        parts = path.split("/")
+        if ".." in parts or _OWN_FOLDERS.isdisjoint("/".join(parts[: n + 1]) for n in range(len(parts))):
             return False
         system, location = self._locate(path)
         system.delete(location, True)

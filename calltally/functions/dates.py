@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,25 @@ def utc_week(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "week")
 
 
+def utc_text(instant: Column | str) -> Column:
+    """The instant as in ``2025-01-31T23:00:00.000000Z``."""
+    micros = F.pmod(F.unix_micros(instant), F.lit(MICROS_PER_DAY))
+    seconds = floor_divide(micros, 1_000_000)
+    clock = [floor_divide(seconds, 3600), floor_divide(seconds, 60) % 60, seconds % 60, micros % 1_000_000]
+    return F.concat(utc_date(instant).cast("string"), F.format_string("T%02d:%02d:%02d.%06dZ", *clock))
+
+
 def month_number(day: Column | str) -> Column:
     """A date's month as a number such as 202503."""
     return F.year(day) * 100 + F.month(day)
+
+
+def months_from(first: Column, last: Column) -> Column:
+    """The first days of all months from one such day to another."""
+    steps = F.sequence(F.lit(0), F.months_between(last, first).cast("int"))
+    return F.transform(steps, lambda step: F.add_months(first, step))
+
+
+def start_of_next_month(day: date) -> Column:
+    """The instant at which the day's month has ended."""
+    return F.lit(datetime(day.year + day.month // 12, day.month % 12 + 1, 1, tzinfo=timezone.utc))

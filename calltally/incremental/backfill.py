@@ -13,15 +13,17 @@ from calltally.operators.arguments import require_columns, require_positive
 def time_batches(rows: DataFrame, time: str, count: int = 3) -> Iterator[tuple[DataFrame, str]]:
     """Cut ``rows`` into ``count`` equally long periods of the never-null column ``time``, oldest first.
 
-    Each batch comes with a name made of its period and the number of all rows. A restart on the same
-    rows gets the same names, and one on a table that has grown since gets new ones.
+    Each batch comes with a name made of its period and a digest of every value in ``rows``, whatever their
+    order. A restart on the same rows gets the same names, and any other delivery gets new ones.
     """
     require_columns(rows, [time])
     require_positive("count", count)
-    first, last, total = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time)), F.count("*")).first()
+    # The hash skips nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
+    first, last, digest = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time)), F.sum(row_hash)).first()
     if first is None:
         return
     bounds = sorted({first + (last + 1 - first) * step // count for step in range(count + 1)})
     for start, stop in zip(bounds, bounds[1:]):
         period = F.col(time).between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(stop - 1)))
-        yield rows.where(period), f"{time} {start} to {stop} of {total} rows"
+        yield rows.where(period), f"{time} {start} to {stop} of delivery {digest}"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltally.incremental.keyed_table import KeyedTable
-from calltally.operators import salted_join
 from calltally.sinks import VersionedTable
 from calltally.sources.schemas import EMPLOYEE_CALLS, EMPLOYEE_UPDATES
 
@@ -31,12 +30,7 @@ class EmployeeTable(KeyedTable):
         """Store the starting rows, unless the table exists already."""
         if self.table.version().number == 0:
             rows = employee_calls.select(*EMPLOYEE_CALLS.names, F.lit(False).alias("has_left")).to(EMPLOYEE_UPDATES)
-            self._store(rows, [], self._first_width(rows), "start")
+            self._start(rows, self._first_width(rows), "start")
 
     def read(self) -> DataFrame:
         return still_employed(self.table.read())
-
-    def _combine(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        is_initial = F.isnull("update_id")
-        untouched = salted_join(stored.where(is_initial), arrived.select("id").distinct(), "id", "left_anti")
-        return super()._combine(stored.where(~is_initial), arrived).unionByName(untouched)

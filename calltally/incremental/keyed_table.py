@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.functions.numbers import floor_divide
 from calltally.operators import latest_per_key
-from calltally.sinks.versioned_table import VersionedTable, partitions_of
+from calltally.operators.arguments import require_positive
+from calltally.sinks.versioned_table import Batch, VersionedTable, partitions_of
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +30,8 @@ _LARGEST_KEY = 2**63 - 1
 class KeyedTable:
     """Rows partitioned by ranges of a whole-number key.
 
-    A batch reads and rewrites only the ranges that its keys fall in. Where keys are handed out in order,
-    as sale ids are, that is the recent end of the table, and the cost follows the batch and not the history.
+    A batch looks only into the ranges that its keys fall in, and writes only the rows that it adds and those that
+    they supersede. Readers leave the superseded rows out until :meth:`tidy` drops them for good.
 
     :param version: the columns that order the versions of one key.
     :param keys_per_partition: the width of a range. It is fixed by the first batch.
@@ -44,27 +46,53 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def merge(self, rows: DataFrame, batch: str) -> None:
-        """Insert new keys and replace older versions. Batches may come in any order, and more than once.
+    def merge(self, rows: DataFrame, batch: Batch) -> None:
+        """Insert new keys and replace older versions. Named batches may come in any order, and more than once.
 
-        :param batch: the batch's name. A restarted job skips the batches that it had completed.
+        :param batch: the batch's name or number. A restarted job skips the batches that it had completed.
         """
-        current = self.table.version()
-        if batch in current.batches:
+        if self.table.has_batch(batch):
             log.info("%s already holds batch %s", self.table.path, batch)
             return
-        rows = rows.select(self.table.schema.names)
-        width = current.notes.get("keys_per_partition") or self._first_width(rows)
-        touched = partitions_of(rows, self._partition(width)) if current.folders else []
-        self._store(self._combine(self.table.read(touched), rows), touched, width, batch)
-
-    def _combine(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(arrived), self._key, self._version)
-
-    def _store(self, rows: DataFrame, replaced: Sequence[int], width: int, batch: str) -> None:
-        self.table.replace_partitions(rows, self._partition(width), replaced, batch, {"keys_per_partition": width})
+        arrived = latest_per_key(rows.select(self.table.schema.names).to(self.table.schema), self._key, self._version)
+        if not self.table.partitions():
+            self._start(arrived, self._first_width(rows), batch)
+            return
+        # Once the batch is cached Spark knows its size, and sends a small one to the stored rows.
+        arrived.persist()
+        try:
+            partition = self._partition(self._width())
+            stored = self.table.read_for_change(partitions_of(arrived, partition))
+            added = self._compared(arrived, stored, operator.le, "left_anti")
+            self.table.change(added, self._compared(stored, arrived, operator.lt, "left_semi"), partition, batch)
+        finally:
+            arrived.unpersist()
         log.info("Stored batch %s in %s", batch, self.table.path)
 
+    def compact(self) -> None:
+        """Merge the small files of the batches and drop superseded rows. A stop leaves the table as it was."""
+        if self.table.partitions():
+            self.table.compact(self._partition(self._width()))
+
+    def tidy(self, keep_versions: int = 2) -> list[str]:
+        """:meth:`compact`, and then :meth:`VersionedTable.remove_unused`. Old batches are still recognised."""
+        require_positive("keep_versions", keep_versions)
+        self.compact()
+        return self.table.remove_unused(keep_versions)
+
+    def _compared(self, rows: DataFrame, others: DataFrame, compare: Callable, how: str) -> DataFrame:
+        """Join each row to the others of its key with whose version its own compares in the given way."""
+        version = F.struct(*self._version)
+        rivals = others.select(F.col(self._key).alias("_rival_key"), version.alias("_rival"))
+        return rows.join(rivals, (F.col(self._key) == F.col("_rival_key")) & compare(version, F.col("_rival")), how)
+
+    def _start(self, rows: DataFrame, width: int, batch: Batch) -> None:
+        self.table.change(rows, None, self._partition(width), batch, {"keys_per_partition": width})
+        log.info("Started %s with batch %s", self.table.path, batch)
+
+    def _width(self) -> int:
+        return self.table.version().notes["keys_per_partition"]
+
     def _partition(self, width: int) -> Column:
         key_range = F.pmod(floor_divide(F.col(self._key), width), F.lit(MAX_PARTITIONS))
         return F.coalesce(key_range, F.lit(_NULL_KEY_PARTITION))

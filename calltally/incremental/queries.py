@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calltally.incremental import EmployeeTable, ProductTotals, SalesTable
+from calltally.incremental import EmployeeTable, ProductTotals, SalesLedger, SalesTable
 from calltally.incremental.backfill import time_batches
 from calltally.sources import Tables
 from calltally.workspace import output_folder
@@ -34,3 +34,10 @@ def refresh_product_totals(spark: SparkSession, data_dir: str, output_dir: str |
     for deliveries, batch in time_batches(Tables(spark, data_dir).call_sales, "received_at"):
         totals.merge(deliveries, batch)
     return totals.read()
+
+
+def close_sales_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The ledger of monthly closes, with late and corrected sales booked in the month in which they arrived."""
+    ledger = SalesLedger(spark, output_folder(spark, output_dir))
+    ledger.close(Tables(spark, data_dir).call_sales)
+    return ledger.read()

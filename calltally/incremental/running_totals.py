@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltally.pairing import sums
-from calltally.sinks import VersionedTable
+from calltally.sinks.versioned_table import Batch, VersionedTable
 
 
 class RunningTotals:
@@ -28,13 +28,13 @@ class RunningTotals:
         totals = [F.when(F.col(f"{name}_count") > 0, F.col(name)).alias(name) for name in self._values]
         return self.table.read().select(*self._keys, "row_count", *totals)
 
-    def add(self, rows: DataFrame, batch: str) -> None:
-        """Add a batch of rows, unless it is the repeat of a recent one."""
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        """Add a batch of rows, unless it has been added before."""
         if not self.table.has_batch(batch):
             self._apply(self._signed(rows, 1), batch)
 
     def follow(self, source: VersionedTable, prepare: Callable[[DataFrame], DataFrame]) -> None:
-        """Catch up with ``source`` by reading only the partitions that changed since the last call.
+        """Catch up with ``source`` by reading only the rows that changed since the last call.
 
         The totals note which version of the source they reflect. A stop between the two tables' commits is
         therefore made good by the next call, and a repeated call does nothing.
@@ -46,7 +46,7 @@ class RunningTotals:
             return
         old, new = source.changes(source.version(reflected), latest)
         difference = self._signed(prepare(new), 1).unionByName(self._signed(prepare(old), -1))
-        self._apply(difference, f"source version {latest.number}", {"source_version": latest.number})
+        self._apply(difference, None, {"source_version": latest.number})
 
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(
@@ -56,6 +56,6 @@ class RunningTotals:
             *((F.isnotnull(name).cast("int") * sign).alias(f"{name}_count") for name in self._values),
         )
 
-    def _apply(self, difference: DataFrame, batch: str, notes: Mapping[str, int] | None = None) -> None:
+    def _apply(self, difference: DataFrame, batch: Batch | None, notes: Mapping[str, int] | None = None) -> None:
         totals = self.table.read().unionByName(difference).groupBy(self._keys).agg(*sums(*self._measures))
         self.table.replace(totals.where(F.col("row_count") > 0), batch, notes)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from calltally.functions.numbers import as_count
+from calltally.functions.dates import utc_month
+from calltally.functions.numbers import as_count, count_or_zero
 from calltally.incremental.keyed_table import KeyedTable
 from calltally.incremental.running_totals import RunningTotals
 from calltally.operators.sorting import sort_keys
-from calltally.sinks import VersionedTable
+from calltally.sinks.versioned_table import Batch, VersionedTable
 from calltally.sources.schemas import CALL_SALES, only
 
 
@@ -22,6 +23,16 @@ class SalesTable(KeyedTable):
         schema = only(CALL_SALES, ["sale_id", "received_at", *(columns or CALL_SALES.names)])
         super().__init__(VersionedTable(spark, path, schema), "sale_id", ["received_at"], keys_per_partition)
 
+    def inventory(self) -> DataFrame:
+        """Per UTC month of sale: the table's sales and units, and the ``stored_rows`` that its files hold for them."""
+        current = self.read().select("sold_at", count_or_zero("quantity").alias("units"))
+        both = current.unionByName(self.table.read_storage().select("sold_at"), allowMissingColumns=True)
+        return both.groupBy(utc_month("sold_at").alias("sale_month")).agg(
+            F.count("units").alias("sale_count"),
+            F.coalesce(F.sum("units"), F.lit(0)).alias("total_quantity"),
+            F.count_if(F.isnull("units")).alias("stored_rows"),
+        )
+
 
 class ProductTotals:
     """Sales and units per country and product, with each sale counted once, in its latest version.
@@ -34,10 +45,16 @@ class ProductTotals:
         self.ledger = SalesTable(spark, f"{path}/ledger", keys_per_partition, ["country", "product_sold", "quantity"])
         self.totals = RunningTotals(spark, f"{path}/totals", ["country", "product_sold"], ["total_quantity"])
 
-    def merge(self, call_sales: DataFrame, batch: str) -> None:
+    def merge(self, call_sales: DataFrame, batch: Batch) -> None:
         """Apply a batch of deliveries. Applying it again, after a stop or not, changes nothing."""
         self.ledger.merge(call_sales, batch)
-        self.totals.follow(self.ledger.table, lambda sales: sales.withColumn("total_quantity", as_count("quantity")))
+        self._refresh()
+
+    def tidy(self, keep_versions: int = 2) -> list[str]:
+        """Like :meth:`KeyedTable.tidy`. The totals catch up before any folder that they may need is removed."""
+        self.ledger.compact()
+        self._refresh()
+        return self.ledger.table.remove_unused(keep_versions) + self.totals.table.remove_unused(keep_versions)
 
     def read(self) -> DataFrame:
         """The totals, with each country's products ranked by units."""
@@ -45,3 +62,6 @@ class ProductTotals:
         most_units_first = sort_keys(totals, "total_quantity", ascending=False, ties="product_sold")
         product_range = Window.partitionBy("country").orderBy(most_units_first)
         return totals.withColumn("rank", F.row_number().over(product_range).cast("bigint"))
+
+    def _refresh(self) -> None:
+        self.totals.follow(self.ledger.table, lambda sales: sales.withColumn("total_quantity", as_count("quantity")))

@@ -87,5 +87,10 @@ def department_sales(
     :param measures: sums or counts; other aggregates don't scale with the number of employee rows.
     """
     per_caller = call_sales.groupBy("caller_id", *keys).agg(*(value.alias(name) for name, value in measures.items()))
+    return with_departments(per_caller, caller_departments(employee_calls), *measures)
+
+
+def with_departments(per_caller: DataFrame, departments: DataFrame, *measures: str) -> DataFrame:
+    """Pair totals per caller with :func:`caller_departments`, counting ``measures`` once for each employee row."""
     weighted = {name: F.col(name) * F.col("employee_rows") for name in measures}
-    return per_caller.join(caller_departments(employee_calls), "caller_id").withColumns(weighted).drop("employee_rows")
+    return per_caller.join(departments, "caller_id").withColumns(weighted).drop("employee_rows")

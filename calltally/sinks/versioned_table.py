@@ -1,31 +1,33 @@
-"""A Parquet table whose partitions are replaced together or not at all.
+"""A Parquet table that a batch changes completely or not at all.
 
-Overwriting Parquet in place leaves a broken table when a job stops halfway. Here a batch writes the
-partitions it changes to a new folder, and then adds one small record that names the folder of every
-current partition. Readers follow the latest record, so they never see an unfinished batch::
+Overwriting Parquet in place leaves a broken table when a job stops halfway. Here a batch writes the rows that it
+adds and those that it takes back to a new folder, and then adds one small record that names all current folders.
+Readers follow the latest record, so they never see an unfinished batch::
 
     <path>/versions/0000000007.json
-    <path>/data/<version>-<suffix>/part=<number>/*.parquet
+    <path>/data/<version>-<suffix>/change=<added or removed>/part=<number>/*.parquet
 
-A table has one writer at a time. Nothing is ever deleted; see :meth:`VersionedTable.unused_folders`.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from calltally.files import Files
 from calltally.sources.schemas import no_rows
 
-#: How many batch names a table remembers. A restarted stream repeats only its last batch.
-REMEMBERED_BATCHES = 1000
+#: A batch's name, or its number in a stream. Numbers only rise, so the highest stands for all before it.
+Batch = str | int
 
-_WHOLE_TABLE = "all"
+#: Hidden columns that tell every stored row from all others.
+_ROW_ID = ["_stored_in", "_stored_as"]
 
 
 @dataclass(frozen=True)
@@ -33,8 +35,9 @@ class Version:
     """One state of a table. Number 0 is the empty table before the first commit."""
 
     number: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
-    batches: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
+    batch_names: list[str] = field(default_factory=list)
+    batch_number: int = -1
     notes: dict[str, int] = field(default_factory=dict)
 
 
@@ -62,78 +65,126 @@ class VersionedTable:
             self._latest = self.version(self._latest.number + 1)
         return self._latest
 
-    def has_batch(self, batch: str) -> bool:
-        return batch in self.version().batches
+    def has_batch(self, batch: Batch) -> bool:
+        version = self.version()
+        return batch <= version.batch_number if isinstance(batch, int) else batch in version.batch_names
 
-    def partitions(self) -> list[int]:
-        """The numbers of the partitions that hold rows."""
-        return sorted(int(name.removeprefix("part=")) for name in self.version().folders.keys() - {_WHOLE_TABLE})
+    def partitions(self, min_folders: int = 1) -> list[int]:
+        """The numbers of the partitions that are spread over at least so many folders."""
+        folders = Counter(map(_partition, self.version().folders))
+        return sorted(number for number, count in folders.items() if count >= min_folders)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The latest complete table, or only the given partitions of it."""
-        folders = self.version().folders
-        if partitions is None:
-            return self._read_folders(folders.values())
-        return self._read_folders(folders[name] for name in _names(partitions) & folders.keys())
+        return self.read_for_change(partitions).drop(*_ROW_ID)
 
-    def changes(self, earlier: Version, later: Version) -> tuple[DataFrame, DataFrame]:
-        """The old rows and the new rows of the partitions that differ between two versions."""
-        old, new = set(earlier.folders.values()), set(later.folders.values())
-        return self._read_folders(old - new), self._read_folders(new - old)
+    def read_for_change(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the hidden columns by which :meth:`change` takes rows back."""
+        wanted = set(self.partitions() if partitions is None else partitions)
+        added, removed = _by_change(folder for folder in self.version().folders if _partition(folder) in wanted)
+        rows = self._read_folders(added)
+        return rows.join(self._read_folders(removed), _ROW_ID, "left_anti") if removed else rows
 
-    def replace(self, rows: DataFrame, batch: str, notes: Mapping[str, int] | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        current = self.version()
-        folder = _folder_after(current)
-        rows.select(self.schema.names).write.parquet(f"{self.path}/{folder}")
-        self._commit(current, {_WHOLE_TABLE: folder}, batch, notes)
+    def changes(self, earlier: Version, later: Version) -> tuple[DataFrame, DataFrame]:
+        """Rows to take away and rows to add, which together turn one version into the other."""
+        before, after = set(earlier.folders), set(later.folders)
+        (dropped, restored), (added, removed) = _by_change(before - after), _by_change(after - before)
+        return tuple(self._read_folders(side).drop(*_ROW_ID) for side in (dropped + removed, restored + added))
 
-    def replace_partitions(
+    def change(
         self,
-        rows: DataFrame,
+        added: DataFrame,
+        removed: DataFrame | None,
         partition: Column,
-        replaced: Collection[int],
-        batch: str,
+        batch: Batch | None,
         notes: Mapping[str, int] | None = None,
     ) -> None:
-        """Put ``rows`` in the place of the ``replaced`` partitions and leave the other partitions alone.
+        """Add rows and take back rows of :meth:`read_for_change`. Nothing else is written.
 
         :param partition: gives each row the number of its partition.
         """
-        current = self.version()
-        folder = _folder_after(current)
-        numbered = rows.select(*self.schema.names, partition.alias("part"))
-        numbered.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        kept = {name: current.folders[name] for name in current.folders.keys() - _names(replaced)}
-        listing = self._files.sizes(f"{self.path}/{folder}")
-        written = {name: f"{folder}/{name}" for name in listing if name.startswith("part=")}
-        self._commit(current, kept | written, batch, notes)
-
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """Folders that only versions before the latest ``keep_versions`` use, for a retention job."""
+        self._commit(self.version().folders + self._write(added, removed, partition), batch, notes)
+
+    def replace(self, rows: DataFrame, batch: Batch | None, notes: Mapping[str, int] | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(self._write(rows, None, F.lit(0)), batch, notes)
+
+    def replace_partitions(
+        self, rows: DataFrame, partition: Column, replaced: Collection[int], batch: Batch | None
+    ) -> None:
+        """Put ``rows`` in the place of the ``replaced`` partitions and leave the other partitions alone."""
+        replaced = set(replaced)
+        kept = [folder for folder in self.version().folders if _partition(folder) not in replaced]
+        self._commit(kept + self._write(rows, None, partition), batch, None)
+
+    def compact(self, partition: Column) -> None:
+        """Write each partition that several batches have touched anew, in few files and without superseded rows."""
+        if scattered := self.partitions(min_folders=2):
+            self.replace_partitions(self.read(scattered), partition, scattered, None)
+
+    def remove_unused(self, keep_versions: int = 2) -> list[str]:
+        """Clear away the folders that the latest ``keep_versions`` don't use, those of stopped attempts too.
+
+        The library removes only what it wrote in this same run. Unused folders of earlier runs are returned, for
+        the operator to remove.
+        """
         latest = self.version().number
-        older, recent = set(), set()
-        for number in range(1, latest + 1):
-            (recent if number > latest - max(keep_versions, 1) else older).update(self.version(number).folders.values())
-        return sorted(f"{self.path}/{folder}" for folder in older - recent)
-
-    def _commit(self, current: Version, folders: dict[str, str], batch: str, notes: Mapping[str, int] | None) -> None:
-        batches = [*current.batches, batch][-REMEMBERED_BATCHES:]
-        version = Version(current.number + 1, folders, batches, {**current.notes, **(notes or {})})
+        kept = range(max(latest - max(keep_versions, 1), 0) + 1, latest + 1)
+        used = {folder for number in kept for folder in self.version(number).folders}
+        in_use = {folder.split("/")[1] for folder in used}
+        unused = [f"data/{attempt}" for attempt in self._files.sizes(f"{self.path}/data").keys() - in_use]
+        unused += [folder for attempt in in_use for folder in self._list_folders(attempt) if folder not in used]
+        paths = sorted(f"{self.path}/{folder}" for folder in unused)
+        return [path for path in paths if not self._files.remove_own(path)]
+
+    def read_storage(self) -> DataFrame:
+        """The rows of all data files, whether any version uses them or not."""
+        return self._read_folders(self._list_folders()).drop(*_ROW_ID)
+
+    def _write(self, added: DataFrame, removed: DataFrame | None, partition: Column) -> list[str]:
+        number = self.version().number + 1
+        rows = added.select(*self.schema.names, *(F.lit(None).alias(name) for name in _ROW_ID))
+        if removed is not None:
+            rows = rows.unionByName(removed.select(rows.columns))
+        change = F.when(F.isnull(_ROW_ID[0]), "added").otherwise("removed")
+        fresh_id = dict(zip(_ROW_ID, [F.lit(number).cast("bigint"), F.monotonically_increasing_id()]))
+        folder = self._files.new_folder(f"{self.path}/data", str(number))
+        (
+            rows.withColumns({"change": change, "part": partition})
+            .hint("rebalance", "change", "part")
+            .withColumns({name: F.coalesce(name, value) for name, value in fresh_id.items()})
+            .write.parquet(folder, "append", ["change", "part"])
+        )
+        return self._list_folders(folder.rpartition("/")[2])
+
+    def _list_folders(self, attempt: str = "*") -> list[str]:
+        paths = self._files.glob(f"{self.path}/data/{attempt}/change=*/part=*")
+        return ["/".join(path.split("/")[-4:]) for path in paths]
+
+    def _commit(self, folders: list[str], batch: Batch | None, notes: Mapping[str, int] | None) -> None:
+        # Not the table's latest version but the one that this batch built on, so that a second writer is noticed.
+        current = self._latest
+        names = [*current.batch_names, batch] if isinstance(batch, str) else current.batch_names
+        highest = max(current.batch_number, batch) if isinstance(batch, int) else current.batch_number
+        version = Version(current.number + 1, folders, names, highest, {**current.notes, **(notes or {})})
         self._files.create_record(self._record_path(version.number), asdict(version))
 
     def _record_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType([*self.schema, *(StructField(name, LongType()) for name in _ROW_ID)])
         paths = sorted(f"{self.path}/{folder}" for folder in folders)
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
 
-def _names(partitions: Collection[int]) -> set[str]:
-    return {f"part={number}" for number in partitions}
+def _partition(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
-def _folder_after(current: Version) -> str:
-    # The suffix keeps a repeated attempt out of the folder that a stopped one left behind.
-    return f"data/{current.number + 1}-{uuid.uuid4().hex[:12]}"
+def _by_change(folders: Iterable[str]) -> tuple[list[str], list[str]]:
+    """The folders of added rows, and those of removed rows."""
+    sides = [], []
+    for folder in folders:
+        sides["/change=removed/" in folder].append(folder)
+    return sides

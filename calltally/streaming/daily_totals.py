@@ -46,9 +46,12 @@ class DailyCountryTotals(StreamJob):
         try:
             touched = partitions_of(rows, month)
             unchanged = null_safe_join(self.table.read(touched), rows, ["sale_day", "country"], "left_anti")
-            self.table.replace_partitions(unchanged.unionByName(rows), month, touched, str(batch_id))
+            self.table.replace_partitions(unchanged.unionByName(rows), month, touched, batch_id)
         finally:
             rows.unpersist()
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def tidy(self, keep_versions: int = 2) -> list[str]:
+        return self.table.remove_unused(keep_versions)

@@ -23,6 +23,8 @@ class StreamJob(ABC):
 
     input_schema = CALL_SALES
     output_mode = "append"
+    #: A running job tidies its tables after every so many batches, so that they don't pile up small files.
+    batches_per_tidy = 100
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -40,6 +42,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result so far."""
 
+    def tidy(self, keep_versions: int = 2) -> list[str]:
+        """Compact the job's tables and clear away old versions; return the unused folders of earlier runs."""
+        return []
+
     def start(self, source_dir: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Follow ``source_dir`` from the saved progress on.
 
@@ -55,7 +61,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._process)
             .start()
         )
 
@@ -63,3 +69,8 @@ class StreamJob(ABC):
         """Process the files that have arrived since the last run, and return the result."""
         self.start(source_dir, files_per_batch=files_per_batch).awaitTermination()
         return self.read()
+
+    def _process(self, rows: DataFrame, batch_id: int) -> None:
+        self.apply(rows, batch_id)
+        if (batch_id + 1) % self.batches_per_tidy == 0:
+            self.tidy()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltally.files import Files
-from calltally.functions.dates import month_number, utc_date
+from calltally.functions.dates import utc_date
 from calltally.functions.numbers import as_age, as_count
 from calltally.operators import latest_per_key
 from calltally.sinks.screened import Screened, append_screened
@@ -20,7 +20,7 @@ _RAW_TEXT = {"raw_quantity": "quantity", "raw_age": "age"}
 _STORED = """
     sale_id bigint, received_at timestamp, caller_id bigint, company string, country string, product_sold string,
     quantity bigint, age int, sold_at timestamp, raw_quantity string, raw_age string,
-    destination string, received_month int, batch_id bigint
+    destination string, received_day date, batch_id bigint
 """
 
 
@@ -29,17 +29,14 @@ class SalesLanding(StreamJob):
 
     Copies are dropped however late they come, while a later delivery of the same sale stays. The landed
     tables are the memory for that, in place of a state store that would hold every key forever. A copy has
-    the arrival time and the id of its original, so a batch reads only the keys of its own months and ids.
+    the arrival time of its original, so a batch reads only the keys that arrived on its own days and at its own times.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("received_month", month_number(utc_date("received_at")))
+        return stream.withColumn("received_day", utc_date("received_at"))
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        months, *id_range = rows.agg(F.collect_set("received_month"), F.min("sale_id"), F.max("sale_id")).first()
-        if not months:
-            return
-        landed = self._stored(months).where((F.col("batch_id") < batch_id) & F.col("sale_id").between(*id_range))
+        landed = self.possible_originals(rows).where(F.col("batch_id") < batch_id)
         is_refused = F.isnull("caller_id") | F.isnull("quantity")
         new = (
             latest_per_key(rows, _DELIVERY, "received_at")
@@ -48,21 +45,29 @@ class SalesLanding(StreamJob):
             .withColumns({"quantity": as_count("raw_quantity"), "age": as_age("raw_age")})
             .withColumns({raw: F.when(is_refused, F.col(raw)) for raw in _RAW_TEXT})
         )
-        append_screened(new, is_refused, f"{self.folder}/sales", batch_id, by=["received_month"])
+        append_screened(new, is_refused, f"{self.folder}/sales", batch_id, by=["received_day"])
 
     def read(self) -> DataFrame:
         """Both tables together, told apart by ``destination``."""
-        return self._stored().drop(*_RAW_TEXT, "received_month", "batch_id")
+        return self._stored().drop(*_RAW_TEXT, "received_day", "batch_id")
 
     def tables(self) -> Screened:
         """The accepted sales, and the quarantine with the text of its numbers as delivered."""
         accepted, quarantine = Screened.split(self._stored())
         return Screened(accepted.drop(*_RAW_TEXT), quarantine)
 
-    def _stored(self, months: Sequence[int | str] = ("*",)) -> DataFrame:
-        """The landed rows of the given months. The folders of other months are not even listed."""
+    def possible_originals(self, rows: DataFrame) -> DataFrame:
+        """The landed rows that arrived on a day of ``rows``, within the times that ``rows`` span on that day."""
+        micros = F.unix_micros("received_at")
+        spans = rows.groupBy(F.col("received_day").cast("string")).agg(F.min(micros), F.max(micros)).collect()
+        within = [f"received_at BETWEEN timestamp_micros({low}) AND timestamp_micros({high})" for _, low, high in spans]
+        return self._stored([day for day, *_ in spans]).where(" OR ".join(within) or "false")
+
+    def _stored(self, days: Sequence[str] | None = None) -> DataFrame:
+        """The landed rows, or those of the given days. The folders of other days are not even listed."""
         root = f"{self.folder}/sales"
-        folders = Files(self.spark).glob(f"{root}/destination=*/received_month={{{','.join(map(str, months))}}}")
+        chosen = "" if days is None else f"/received_day={{{','.join(days)}}}"
+        folders = Files(self.spark).glob(f"{root}/destination=*{chosen}")
         if not folders:
             return no_rows(self.spark, _STORED)
         return self.spark.read.schema(_STORED).option("basePath", root).parquet(*folders)

@@ -12,9 +12,12 @@ from calltally.functions.numbers import as_count
 from calltally.operators.sessions import merge_sessions
 from calltally.sinks import VersionedTable
 from calltally.streaming.job import StreamJob
+from calltally.workspace import materialize, release
 
 _SESSIONS = "caller_id bigint, first_sold_at timestamp, last_sold_at timestamp, sale_rows bigint, total_quantity bigint"
 _MONTH_SHIFT = 10**8
+#: A session that a sale joins gets more rows, so these columns tell whether it has changed.
+_UNCHANGED = ["caller_id", "first_sold_at", "sale_rows"]
 
 
 class SellingSessions(StreamJob):
@@ -24,7 +27,7 @@ class SellingSessions(StreamJob):
     windows would need a watermark for that, and would give all sales of a busy caller to one task.
 
     Sessions are partitioned by their first and last month. So the names of the partitions alone tell
-    which of them a batch can reach, and only those are read and written again.
+    which of them a batch can reach, and only those are read. A batch writes just the sessions that it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
@@ -42,19 +45,33 @@ class SellingSessions(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        if self.table.has_batch(str(batch_id)):
+        if self.table.has_batch(batch_id):
             return
         touched = self._partitions_in_reach(rows)
-        pieces = self.table.read(touched).unionByName(rows)
-        sessions = merge_sessions(
-            pieces, "caller_id", "first_sold_at", "last_sold_at", self._gap, ["sale_rows", "total_quantity"]
-        )
-        months = _month(F.col("first_sold_at")) * _MONTH_SHIFT + _month(F.col("last_sold_at"))
-        self.table.replace_partitions(sessions, months, touched, str(batch_id))
+        if not touched:
+            self.table.change(self._merged(rows), None, _months(), batch_id)
+            return
+        sold_at = F.col("first_sold_at")
+        reach = [(F.min(sold_at) - self._gap).alias("earliest"), (F.max(sold_at) + self._gap).alias("latest")]
+        callers = materialize(rows.groupBy(F.col("caller_id").alias("seller")).agg(*reach))
+        in_reach = F.expr("caller_id = seller AND first_sold_at <= latest AND last_sold_at >= earliest")
+        near = materialize(self.table.read_for_change(touched).join(callers, in_reach, "left_semi"))
+        sessions = self._merged(near.select(rows.columns).unionByName(rows))
+        added, removed = sessions.join(near, _UNCHANGED, "left_anti"), near.join(sessions, _UNCHANGED, "left_anti")
+        self.table.change(added, removed, _months(), batch_id)
+        release(callers, near)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def tidy(self, keep_versions: int = 2) -> list[str]:
+        self.table.compact(_months())
+        return self.table.remove_unused(keep_versions)
+
+    def _merged(self, pieces: DataFrame) -> DataFrame:
+        totals = ["sale_rows", "total_quantity"]
+        return merge_sessions(pieces, "caller_id", "first_sold_at", "last_sold_at", self._gap, totals)
+
     def _partitions_in_reach(self, sales: DataFrame) -> list[int]:
         stored = {number: divmod(number, _MONTH_SHIFT) for number in self.table.partitions()}
         if not stored:
@@ -70,3 +87,8 @@ class SellingSessions(StreamJob):
 
 def _month(instant: Column) -> Column:
     return month_number(utc_date(instant)).cast("bigint")
+
+
+def _months() -> Column:
+    """A session's partition."""
+    return _month(F.col("first_sold_at")) * _MONTH_SHIFT + _month(F.col("last_sold_at"))

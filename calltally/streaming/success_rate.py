@@ -17,7 +17,7 @@ from calltally.streaming.job import StreamJob
 class DepartmentSuccessRate(StreamJob):
     """Call totals and success percentage per department, starting from ``employee_calls``.
 
-    Updates are merged into a stored employee table. The totals follow the parts of it that changed, so
+    Updates are merged into a stored employee table. The totals follow the rows of it that changed, so
     whoever moves or leaves takes their calls out of their old department.
     """
 
@@ -35,7 +35,7 @@ class DepartmentSuccessRate(StreamJob):
         return super().start(source_dir, interval, files_per_batch)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        self._employees.merge(rows, str(batch_id))
+        self._employees.merge(rows, batch_id)
         self._refresh_totals()
 
     def read(self) -> DataFrame:
@@ -47,5 +47,10 @@ class DepartmentSuccessRate(StreamJob):
             whole_percentage("calls_successful", "calls_made").alias("success_calls_perc"),
         )
 
+    def tidy(self, keep_versions: int = 2) -> list[str]:
+        self._employees.compact()
+        self._refresh_totals()
+        return self._employees.table.remove_unused(keep_versions) + self._totals.table.remove_unused(keep_versions)
+
     def _refresh_totals(self) -> None:
         self._totals.follow(self._employees.table, lambda stored: with_call_counts(still_employed(stored)))

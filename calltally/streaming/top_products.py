@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from calltally.functions.numbers import as_count
 from calltally.incremental import RunningTotals
 from calltally.operators import filter_in_list
 from calltally.operators.arguments import Names, name_list
-from calltally.reports.sales import department_product_totals, most_sold
+from calltally.pairing import caller_departments, with_departments
+from calltally.reports.sales import most_sold
 from calltally.sinks import VersionedTable
 from calltally.streaming.job import StreamJob
+from calltally.workspace import materialize, release
 
 _REPORT = "area string, product_sold string, total_quantity bigint, rank bigint"
 
@@ -17,8 +23,9 @@ _REPORT = "area string, product_sold string, total_quantity bigint, rank bigint"
 class LiveTopProducts(StreamJob):
     """Each department's ``n`` most sold products in ``countries``, with departments from a fixed table.
 
-    A batch is totalled per caller before it meets the employees. A join on the stream itself would send
-    all sales of a busy caller to one task.
+    The employees are totalled once for each run, and a batch is totalled per caller before it meets them. Both
+    are stored, so Spark knows their sizes and sends a small batch to the employees, who then need no shuffle.
+    A join on the stream itself would send all sales of a busy caller to one task.
     """
 
     def __init__(
@@ -33,8 +40,18 @@ class LiveTopProducts(StreamJob):
         return filter_in_list(stream, "country", self._countries).select("caller_id", "product_sold", "quantity")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        self._totals.add(department_product_totals(self._employee_calls, rows), str(batch_id))
-        self._report.replace(most_sold(self._totals.read(), "area", self._n), str(batch_id))
+        quantity = F.sum(as_count("quantity")).alias("total_quantity")
+        per_caller = materialize(rows.groupBy("caller_id", "product_sold").agg(quantity))
+        self._totals.add(with_departments(per_caller, self._departments, "total_quantity"), batch_id)
+        self._report.replace(most_sold(self._totals.read(), "area", self._n), batch_id)
+        release(per_caller)
 
     def read(self) -> DataFrame:
         return self._report.read()
+
+    def tidy(self, keep_versions: int = 2) -> list[str]:
+        return self._totals.table.remove_unused(keep_versions) + self._report.remove_unused(keep_versions)
+
+    @cached_property
+    def _departments(self) -> DataFrame:
+        return materialize(caller_departments(self._employee_calls))

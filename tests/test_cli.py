@@ -4,15 +4,17 @@ import pytest
 
 from calltally.catalog import all_queries
 from calltally.cli import main
+from calltally.session import MULTILINE_CSV, TEXT_IDS
 from calltally.sources.schemas import CALL_SALES
 from calltally.streaming import LiveTopProducts
-from tests.support import assert_rows, csv_files, write_parquet
+from tests.support import assert_rows, csv_files, csv_records, settings, write_parquet
 
 INPUTS = {
     "employee_calls": "id,area,calls_made,calls_successful\n1,IT,100,80\n",
     "employee_sales": 'id,name,address,sales_amount\n1,Ann,"1234 AB, Oss",9100.50\n',
-    "call_sales": 'caller_id,country,product_sold,quantity,age\n1,Netherlands,Headset,5,41\n9,"open,Router,1,30\n',
+    "call_sales": "caller_id,country,product_sold,quantity,age\n1,Netherlands,Headset,5,41\n",
 }
+BROKEN_SALES = INPUTS["call_sales"] + '9,"open,Router,1,30\n'
 
 
 @pytest.fixture
@@ -28,9 +30,40 @@ def test_reports_are_written_and_a_missing_input_gives_status_one(inputs, tmp_pa
     assert not out.exists()
     assert main(["reports", *inputs.values(), str(out)]) == 0
     assert len(list(out.glob("*/*.csv"))) == 8
+    (tmp_path / "call_sales.csv").write_text(BROKEN_SALES)
+    assert main(["reports", *inputs.values(), str(out)]) == 1
+
+
+def test_one_report_runs_alone_on_delivered_files(inputs, tmp_path, caplog):
+    (tmp_path / "call_sales.csv").write_text(BROKEN_SALES)
+    command = ["report", "extra_insight_one", str(tmp_path / "out")]
+    assert main(command) == 1
+    assert main([*command, "--call-sales", inputs["call_sales"]]) == 0
+    assert [path.parent.name for path in tmp_path.glob("out/*/*.csv")] == ["extra_insight_one"]
+    assert "skips 1 broken lines and 0 refused files" in caplog.text
+
+
+def test_a_query_keeps_a_text_id_and_a_line_break_when_asked_to(spark, tmp_path):
+    (tmp_path / "employee_calls.csv").write_text("id,area\nE-4,Marketing\n")
+    (tmp_path / "employee_sales.csv").write_text('id,name,address\nE-4,Ann,"Weg 1,\n1234 AB"\n')
+    command = ["query", "report_marketing_addresses", str(tmp_path), str(tmp_path / "out")]
+    with settings(spark, {TEXT_IDS: "false", MULTILINE_CSV: "false"}):
+        assert main(command) == 1
+        assert main([*command, "--text-ids", "--multiline"]) == 0
+    (written,) = tmp_path.glob("out/*/*/*.csv")
+    assert csv_records(written)[1:] == [["E-4", "Marketing", "Ann", "Weg 1,\n1234 AB", "1234 AB"]]
+
+
+def test_tidying_names_the_leftovers_of_earlier_runs(spark, odd_dir, tmp_path, capsys):
+    assert main(["query", "upsert_latest_sales", odd_dir, str(tmp_path)]) == 0
+    leftover = tmp_path / "upsert_latest_sales" / "data" / "9-stopped"
+    leftover.mkdir()
+    assert main(["tidy", "sales", str(tmp_path / "upsert_latest_sales"), "--keep-versions", "1"]) == 0
+    assert capsys.readouterr().out.split() == [str(leftover)] and leftover.exists()
 
 
 def test_delivered_files_are_loaded(spark, inputs, tmp_path):
+    (tmp_path / "call_sales.csv").write_text(BROKEN_SALES)
     assert main(["load", "call_sales", inputs["call_sales"], str(tmp_path / "out")]) == 0
     stored = spark.read.parquet(str(tmp_path / "out" / "call_sales"))
     assert_rows(stored.select("line_no", "quantity", "destination"), [(2, 5, "accepted"), (3, None, "quarantine")])

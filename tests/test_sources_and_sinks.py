@@ -1,16 +1,18 @@
 import random
-from types import SimpleNamespace
+from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from calltally.files import Files
-from calltally.session import SINGLE_FILE_ROWS
-from calltally.sinks import VersionedTable, publish_growing_report, write_csv, write_csv_per_value
+from calltally.reports.standard import MARKETING_ADDRESSES
+from calltally.sinks import VersionedTable, write_csv, write_csv_per_value
 from calltally.sources import CsvFormat, Tables, read_csv, read_input
 from calltally.sources.csv_files import LOSSLESS
 from calltally.sources.schemas import EMPLOYEE_CALLS, only
-from calltally.workspace import materialize, shared_folder
+from calltally.workspace import materialize, release, shared_folder
 from tests.support import assert_rows, csv_files, csv_records, frame, rows_of, settings, stop_at_record
 
 DEPARTMENTS = only(EMPLOYEE_CALLS, ["id", "area"])
@@ -18,7 +20,7 @@ DEPARTMENTS = only(EMPLOYEE_CALLS, ["id", "area"])
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "calls.csv"
-    path.write_text('branch,area,id\r\nnorth,"I\\"T, x",04\r\nsouth,,E-4\r\nwest\r\n', encoding="utf-8-sig")
+    path.write_text('branch,area,id\r\nnorth,"I\\"T, x",04\r\nsouth,, \r\nwest\r\n', encoding="utf-8-sig")
     assert rows_of(read_input(spark, str(path), DEPARTMENTS)) == [(4, 'I"T, x'), (None, None), (None, None)]
     assert read_csv(spark, str(path)).dtypes == [("branch", "string"), ("area", "string"), ("id", "string")]
 
@@ -85,13 +87,33 @@ def test_one_file_per_value_replaces_all_earlier_values(spread_out, tmp_path):
     assert csv_records(csv_files(tmp_path / "country=A")[0]) == [["id"], *([str(n)] for n in range(9, -1, -1))]
 
 
-def test_a_growing_report_is_split_only_beyond_its_limit(spark, tmp_path):
-    rows = spark.range(0, 100, numPartitions=4)
-    for limit, is_single in [(100, True), (99, False)]:
-        with settings(spark, {SINGLE_FILE_ROWS.key: limit}):
-            publish_growing_report(rows, str(tmp_path))
-        assert (len(csv_files(tmp_path)) == 1) == is_single
-        assert_rows(read_csv(spark, str(tmp_path), rows.schema), rows_of(rows))
+def test_the_address_report_is_one_file_that_no_single_task_sorts(spark, tmp_path):
+    staff = spark.range(50_000, 0, -1, 4).selectExpr("id", "'Marketing' AS area", "'n' AS name", "'a' AS address")
+    tables = {"employee_calls": staff.select("id", "area"), "employee_sales": staff.drop("area")}
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 100}):
+        count = MARKETING_ADDRESSES.write_counted(tables, str(tmp_path))
+    (path,) = csv_files(tmp_path / MARKETING_ADDRESSES.folder)
+    assert count == len(csv_records(path)) - 1 == 50_000
+    assert not MARKETING_ADDRESSES.order
+
+
+def test_an_id_that_is_no_number_is_refused_unless_ids_are_text(spark, tmp_path):
+    (tmp_path / "employee_calls.csv").write_text("id,area,calls_made,calls_successful\nE-4,IT,2,1\n04,HR,2,1\n")
+    with pytest.raises(Exception, match="The id 'E-4' is no number"):
+        Tables(spark, str(tmp_path)).employee_calls.collect()
+    assert_rows(Tables(spark, str(tmp_path), text_ids=True).employee_calls.select("id"), [("E-4",), ("04",)])
+
+
+@pytest.mark.parametrize("escape", ["\\", '"'])
+def test_a_record_that_goes_on_in_the_next_line_is_refused_unless_it_may(spark, tmp_path, escape):
+    path, whole = tmp_path / "calls.csv", f'id,area\n1,"a{escape}",b"\n2,19" rack\n3,""\n'
+    path.write_text(whole)
+    assert read_input(spark, str(path), DEPARTMENTS, CsvFormat(escape)).count() == 3
+    path.write_text(f'{whole}4,"Weg 1{escape}",\nOss"\n')
+    with pytest.raises(ValueError, match="ends inside a quoted field"):
+        read_input(spark, str(path), DEPARTMENTS, CsvFormat(escape))
+    rows = rows_of(read_input(spark, str(path), DEPARTMENTS, CsvFormat(escape, multiline=True)))
+    assert rows[-1] == (4, 'Weg 1",\nOss')
 
 
 def test_versioned_table_replaces_partitions_together_or_not_at_all(spark, tmp_path):
@@ -114,8 +136,17 @@ def test_versioned_table_replaces_partitions_together_or_not_at_all(spark, tmp_p
     old, new = table.changes(table.version(1), table.version())
     assert_rows(old, [(2, "b"), (3, "c")])
     assert_rows(new, [(2, "B")])
-    assert table.unused_folders() == []
-    assert [path.rsplit("/", 1)[1] for path in table.unused_folders(keep_versions=1)] == ["part=2", "part=3"]
+    assert table.remove_unused() == []
+    assert_rows(table.read_storage(), [(1, "a"), (2, "b"), (3, "c"), (2, "B")])
+    assert table.remove_unused(keep_versions=1) == []
+    assert_rows(table.read_storage(), [(1, "a"), (2, "B")])
+
+
+def test_a_table_never_forgets_a_batch(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for batch in ("by name", 0, 5_000):
+        table.replace(spark.range(1), batch)
+    assert [table.has_batch(batch) for batch in ("by name", 0, 5_000, 5_001, "0")] == [True, True, True, False, False]
 
 
 def test_a_reader_sees_the_commits_made_since_it_last_looked(spark, tmp_path):
@@ -139,10 +170,23 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(options):
-        return SimpleNamespace(conf=options, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_only_the_librarys_own_folders_are_removed(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    theirs, own = spark.read.parquet(str(tmp_path / "theirs")), materialize(spark.range(3))
+    own_file = Path(urlparse(own.inputFiles()[0]).path)
+    release(theirs, own)
+    assert not own_file.exists()
+    beside = f"{Files(spark).new_folder(str(tmp_path), 'own')}/../theirs"
+    assert not Files(spark).remove_own(str(tmp_path / "theirs")) and not Files(spark).remove_own(beside)
+    assert theirs.count() == 3
+
+
+def test_a_cluster_must_name_its_shared_folder(spark):
+    def session(master, options):
+        context = mock.Mock(master=master, getCheckpointDir=lambda: None, _jvm=spark._jvm, _jsc=spark._jsc)
+        return mock.Mock(conf=options, sparkContext=context)
 
-    assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared/calltally"
+    assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared/calltally"
+    assert shared_folder(session("local[2]", {})) == f"{Files(spark).default_scratch_folder()}/calltally"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
+        shared_folder(session("yarn", {}))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from calltally.functions.numbers import as_count, whole_percentage
 from calltally.incremental.queries import merge_employee_updates
+from calltally.pairing import caller_departments
 from calltally.reports.sales import top_products_per_department
 from calltally.sources import Tables
 from calltally.sources.schemas import CALL_SALES
@@ -21,7 +22,7 @@ from calltally.streaming import (
     SellingSessions,
 )
 from tests.made_up import odd_tables
-from tests.support import assert_rows, at, count_of, rows_of, stop_at_record, total_of, write_parquet
+from tests.support import assert_rows, at, count_of, frame, rows_of, stop_at_record, total_of, write_parquet
 
 SALES = [dict(zip(CALL_SALES.names, row)) for row in odd_tables()["call_sales"]]
 
@@ -43,6 +44,7 @@ def run_with_stops(make_job, rows, tmp_path):
     write_parquet(arrivals / "2.parquet", rows[2::3], job.input_schema)
     write_parquet(arrivals / "3.parquet", [], job.input_schema)
     restarted = make_job(str(tmp_path / "job"))
+    restarted.batches_per_tidy = 2
     restarted.catch_up(str(arrivals), files_per_batch=1)
     return restarted
 
@@ -111,13 +113,13 @@ def test_sessions_equal_those_of_one_walk_through_the_sales(spread_out, tmp_path
     )
 
 
-def test_a_late_sale_joins_two_sessions_across_months_and_leaves_other_months_alone(spark, tmp_path):
+def test_a_late_sale_joins_two_sessions_across_months_and_leaves_other_sessions_alone(spark, tmp_path):
     job, arrivals = SellingSessions(spark, str(tmp_path / "job")), tmp_path / "arrivals"
 
     def deliver(name, *times):
         write_parquet(arrivals / name, [{"caller_id": 1, "sold_at": at(time)} for time in times], CALL_SALES)
 
-    deliver("first.parquet", "2025-01-31T23:20", "2025-02-01T00:20", "2025-06-10T12:00")
+    deliver("first.parquet", "2025-01-31T23:20", "2025-02-01T00:20", "2025-01-31T12:00")
     assert job.catch_up(str(arrivals)).count() == 3
     deliver("late.parquet", "2025-01-31T23:50")
     with stop_at_record("sessions/versions"):
@@ -137,3 +139,25 @@ def test_a_file_counts_however_old_its_timestamp_is(spark, tmp_path):
     write_parquet(arrivals / "restored.parquet", [sale], CALL_SALES)
     os.utime(arrivals / "restored.parquet", (0, 0))
     assert_rows(job.catch_up(str(arrivals)).select("sale_rows", "total_quantity"), [(2, 4)])
+
+
+def test_a_resent_old_sale_is_looked_for_only_on_its_own_day(spark, tmp_path):
+    job = SalesLanding(spark, str(tmp_path))
+
+    def batch(day):
+        sale = {"sale_id": day, "caller_id": 1, "quantity": "1", "received_at": at(f"2025-03-{day:02d}T12:00")}
+        return job.prepare(frame(spark, [sale], CALL_SALES))
+
+    for day in range(1, 9):
+        job.apply(batch(day), day)
+    (read,) = job.possible_originals(batch(9).union(batch(2))).inputFiles()
+    assert "received_day=2025-03-02" in read
+    job.apply(batch(9).union(batch(2)), 9)
+    assert_rows(job.read().select("sale_id"), [(day,) for day in range(1, 10)])
+
+
+def test_employees_are_totalled_once_for_all_batches(spark, odd_dir, tmp_path):
+    job = LiveTopProducts(spark, str(tmp_path), Tables(spark, odd_dir).employee_calls)
+    with mock.patch("calltally.streaming.top_products.caller_departments", wraps=caller_departments) as totalled:
+        job.catch_up(f"{odd_dir}/call_sales.parquet", files_per_batch=1)
+    assert totalled.call_count == 1
