@@ -1,12 +1,12 @@
 """Bonus decisions per department.
 
 An employee takes part with their summed call counts and the largest amount on record for their id. They
-need a positive amount, at least one call, and no more successes than calls.
+have a success rate only with at least one call, and no more successes than calls.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.functions.numbers import MONEY, in_cents, quotient
@@ -14,17 +14,17 @@ from calltally.operators import running_in_groups, with_group_totals
 from calltally.pairing import call_totals, largest_amounts
 
 
-def shortlist(employee_calls: DataFrame, employee_sales: DataFrame, min_calls: int = 20) -> DataFrame:
+def shortlist(employee_calls: DataFrame, employee_sales: DataFrame, min_calls: int = 1) -> DataFrame:
     """The employees whom no colleague beats on success rate or on amount without falling short on the other.
 
-    However management weighs the two, the winner is on this list. A rate over fewer than ``min_calls``
-    calls is mostly luck, so those employees don't compete.
+    However management weighs the two, the winner is on this list. Whoever takes a rate over few calls
+    for luck can raise ``min_calls``.
 
     Colleagues are never compared in pairs. Going down by rate, an employee stays if nobody before sold more.
     """
     entrants = (
         _entrants(employee_calls, employee_sales)
-        .where(F.col("made") >= min_calls)
+        .where(_has_rate() & (F.col("made") >= min_calls))
         .select("area", "id", (F.col("successful") / F.col("made")).alias("success_rate"), "sales_amount")
     )
     with_merit = entrants.withColumn("merit", F.struct("sales_amount", "success_rate"))
@@ -41,18 +41,17 @@ def payouts(
 ) -> DataFrame:
     """Share ``pool_percent`` of each department's amounts among those with over ``percent`` percent success.
 
-    The ``bonus`` is in proportion to the amount. Rounding each share by itself would lose or invent money,
-    so the running total of the shares is rounded: every bonus is within a cent of its exact value, and
-    together they are exactly the ``pool``.
+    The pool counts every employee's amount, whatever their call counts, but is never negative. The ``bonus`` is in
+    proportion to the amount. Rounding each share by itself would lose or invent money, so the running total of
+    the shares is rounded: every bonus is within a cent of its exact value, and together they are exactly the ``pool``.
     """
-    qualifies = 100 * F.col("successful") > percent * F.col("made")
-    entrants = _entrants(employee_calls, employee_sales).select(
-        "area", "id", "sales_amount", F.when(qualifies, in_cents("sales_amount")).alias("claim")
-    )
+    qualifies = _has_rate() & (100 * F.col("successful") > percent * F.col("made"))
+    claim = F.when(qualifies & (F.col("sales_amount") > 0), in_cents("sales_amount")).alias("claim")
+    entrants = _entrants(employee_calls, employee_sales).select("area", "id", "sales_amount", claim)
     in_line = with_group_totals(
         running_in_groups(entrants, "area", ["id"], F.sum, "claim", "claims_before"),
         "area",
-        pool=quotient(F.sum(in_cents("sales_amount")) * pool_percent, 100),
+        pool=F.greatest(quotient(F.sum(in_cents("sales_amount")) * pool_percent, 100), F.lit(0)),
         claims=F.sum("claim"),
     )
     before = F.coalesce("claims_before", F.lit(0))
@@ -64,9 +63,8 @@ def payouts(
 
 
 def _entrants(employee_calls: DataFrame, employee_sales: DataFrame) -> DataFrame:
-    made = F.col("made")
-    return (
-        call_totals(employee_calls)
-        .join(largest_amounts(employee_sales), "id")
-        .where((made > 0) & F.col("successful").between(0, made) & (F.col("sales_amount") > 0))
-    )
+    return call_totals(employee_calls).join(largest_amounts(employee_sales), "id").where(F.isnotnull("sales_amount"))
+
+
+def _has_rate() -> Column:
+    return (F.col("made") > 0) & F.col("successful").between(0, F.col("made"))

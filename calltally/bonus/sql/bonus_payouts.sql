@@ -10,13 +10,13 @@ WITH calls AS (
     FROM employee_sales
     GROUP BY id
 ), entrants AS (
-    SELECT *, (sales_amount * 100)::HUGEINT AS cents, sum(cents) OVER (PARTITION BY area) // 100 AS pool_cents
+    SELECT *, (sales_amount * 100)::HUGEINT AS cents,
+           greatest(sum(cents) OVER (PARTITION BY area) // 100, 0) AS pool_cents
     FROM calls JOIN amounts USING (id)
-    WHERE made > 0 AND successful BETWEEN 0 AND made AND sales_amount > 0
 ), qualified AS (
     SELECT *, sum(cents) OVER (PARTITION BY area) AS claims, sum(cents) OVER (PARTITION BY area ORDER BY id) AS so_far
     FROM entrants
-    WHERE 100 * successful > 75 * made
+    WHERE sales_amount > 0 AND made > 0 AND successful <= made AND 100 * successful > 75 * made
 )
 SELECT area, id, sales_amount, (pool_cents::BIGINT * 0.01)::DECIMAL(18, 2) AS pool,
        ((pool_cents * so_far // claims - pool_cents * (so_far - cents) // claims)::BIGINT * 0.01)::DECIMAL(18, 2) AS bonus

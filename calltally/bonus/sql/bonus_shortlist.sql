@@ -12,7 +12,7 @@ WITH calls AS (
 ), entrants AS (
     SELECT area, id, successful / made AS success_rate, sales_amount
     FROM calls JOIN amounts USING (id)
-    WHERE made >= 20 AND successful BETWEEN 0 AND made AND sales_amount > 0
+    WHERE made > 0 AND successful BETWEEN 0 AND made AND sales_amount IS NOT NULL
 )
 SELECT *
 FROM entrants own

@@ -5,30 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from calltally.functions.dates import utc_date, utc_month
+from calltally.functions.dates import months_from, utc_date, utc_month
 from calltally.operators.arguments import require_positive
+from calltally.operators.periods import date_range, fill_periods
+from calltally.workspace import materialize
 
 
 def cohort_retention(call_sales: DataFrame) -> DataFrame:
     """Of the ``cohort_companies`` that first bought in a month, the ``companies`` that bought ``months_later``.
 
-    Each company shrinks to its set of months before the shuffle, which the calendar bounds.
+    Every cohort is followed up to the last month with a sale, through months in which none of it buys. Each
+    company shrinks to its set of months before the shuffle, which the calendar bounds.
     """
-    months_later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
-    return (
+    buying = materialize(
         call_sales.where(F.isnotnull("company") & F.isnotnull("sold_at"))
         .groupBy("company")
         .agg(F.collect_set(utc_month("sold_at")).alias("months"))
         .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
-        .groupBy("cohort_month", months_later)
+        .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("companies"))
+    )
+    _, last = date_range(call_sales, utc_month("sold_at"))
+    months_later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    return (
+        fill_periods(buying, "cohort_month", "month", months_from(F.col("cohort_month"), last))
+        .select("cohort_month", months_later, "companies")
         .withColumn("cohort_companies", F.max("companies").over(Window.partitionBy("cohort_month")))
         .withColumn("retention", F.col("companies") / F.col("cohort_companies"))
     )
 
 
 def active_companies(call_sales: DataFrame, days: int = 30) -> DataFrame:
-    """Per country and day with a sale: the ``companies`` that bought then, and those active in the last ``days``.
+    """Per country and day: the ``companies`` that bought then, and those active in the last ``days``.
+
+    Every country has a row for each day from the first sale of all to the last, also for days without a sale.
 
     The count is exact, and no purchase is copied into every period that holds it. A purchase adds its company
     on its own day, and takes it off when the period has passed or the next purchase takes over. Both windows
@@ -39,7 +49,7 @@ def active_companies(call_sales: DataFrame, days: int = 30) -> DataFrame:
     starts = F.struct(F.col("day").alias("sale_day"), F.lit(1).alias("step"))
     ends = F.struct(F.least(next_purchase, F.date_add("day", days)).alias("sale_day"), F.lit(-1).alias("step"))
     active = F.sum("change").over(Window.partitionBy("country").orderBy("sale_day"))
-    return (
+    changes = materialize(
         call_sales.where(F.isnotnull("company") & F.isnotnull("sold_at"))
         .select("country", "company", utc_date("sold_at").alias("day"))
         .distinct()
@@ -47,6 +57,10 @@ def active_companies(call_sales: DataFrame, days: int = 30) -> DataFrame:
         .select("country", F.inline("steps"))
         .groupBy("country", "sale_day")
         .agg(F.count_if(F.col("step") == 1).alias("companies"), F.sum("step").alias("change"))
+    )
+    first, last = date_range(call_sales, utc_date("sold_at"))
+    return (
+        fill_periods(changes, "country", "sale_day", F.sequence(first, last))
         .select("country", "sale_day", "companies", active.alias("active_companies"))
-        .where(F.col("companies") > 0)
+        .where(F.col("sale_day") <= last)
     )

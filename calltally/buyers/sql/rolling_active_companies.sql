@@ -3,11 +3,15 @@ WITH purchases AS (
     FROM call_sales
     WHERE company IS NOT NULL AND sold_at IS NOT NULL
 ), days AS (
-    SELECT country, sale_day, count(DISTINCT company) AS companies FROM purchases GROUP BY country, sale_day
+    SELECT unnest(generate_series(min(sold), max(sold), INTERVAL 1 DAY))::DATE AS sale_day
+    FROM (SELECT make_timestamp(epoch_us(sold_at))::DATE AS sold FROM call_sales)
+), grid AS (
+    SELECT * FROM (SELECT DISTINCT country FROM purchases), days
 )
-SELECT days.*, count(DISTINCT company) AS active_companies
-FROM days
-JOIN purchases
-    ON purchases.country IS NOT DISTINCT FROM days.country
-    AND purchases.sale_day BETWEEN days.sale_day - 29 AND days.sale_day
+SELECT grid.country, grid.sale_day, count(DISTINCT company) FILTER (purchases.sale_day = grid.sale_day) AS companies,
+       count(DISTINCT company) AS active_companies
+FROM grid
+LEFT JOIN purchases
+    ON purchases.country IS NOT DISTINCT FROM grid.country
+    AND purchases.sale_day BETWEEN grid.sale_day - 29 AND grid.sale_day
 GROUP BY ALL

@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from calltally.functions.dates import month_number, utc_date
 from calltally.functions.numbers import as_age, as_count
 from calltally.operators import latest_per_key
-from calltally.quality.labels import spelling_variants
+from calltally.quality.labels import short_forms, spelling_variants
 from calltally.workspace import materialize
 
-_LABELS = ("country", "product_sold")
-
 
 def clean_sales(call_sales: DataFrame) -> DataFrame:
     """Each sale once, in its latest version, with numbers for text and the usual spelling of each label.
 
-    ``sale_month`` is the UTC month of the sale, as a number such as 202503. No sale is dropped.
+    Shortened countries are written out. ``sale_month`` is the UTC month of the sale, as a number such as 202503.
+    No sale is dropped.
     """
-    variants = materialize(spelling_variants(call_sales, *_LABELS))
+    variants = materialize(spelling_variants(call_sales, "country", "product_sold"))
+    mendings = [(label, variants.where(F.col("column_name") == label)) for label in ("country", "product_sold")]
     sales = latest_per_key(call_sales, "sale_id", "received_at")
-    for label in _LABELS:
-        usual = variants.where(F.col("column_name") == label).select(F.col("spelling").alias(label), "usual_spelling")
+    for label, mending in [*mendings, ("country", materialize(short_forms(call_sales, "country")))]:
+        usual = mending.select(F.col("spelling").alias(label), "usual_spelling")
         sales = sales.join(usual, label, "left").withColumn(label, F.coalesce("usual_spelling", label))
         sales = sales.select(call_sales.columns)
     return sales.withColumns(

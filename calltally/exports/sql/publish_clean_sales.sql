@@ -1,7 +1,16 @@
-WITH countries AS (
+WITH spellings AS (
     SELECT country, first(country) OVER (PARTITION BY lower(trim(country, ' ')) ORDER BY count(*) DESC, country) AS usual
     FROM call_sales
     GROUP BY country
+), countries AS (
+    SELECT country, coalesce((
+        SELECT min(other.usual)
+        FROM spellings other
+        WHERE length(trim(own.country, ' ')) IN (2, 3) AND length(trim(other.usual, ' ')) > 3
+          AND starts_with(lower(trim(other.usual, ' ')), lower(trim(own.country, ' ')))
+        HAVING count(DISTINCT other.usual) = 1
+    ), usual) AS usual
+    FROM spellings own
 ), products AS (
     SELECT product_sold,
            first(product_sold) OVER (PARTITION BY lower(trim(product_sold, ' ')) ORDER BY count(*) DESC, product_sold)

@@ -5,6 +5,7 @@ from calltally.operators.components import connected_components
 from calltally.operators.hot_keys import HotKeys
 from calltally.operators.joins import null_safe_join, salted_join, with_group_totals
 from calltally.operators.percentiles import exact_percentiles
+from calltally.operators.periods import fill_periods
 from calltally.operators.ranking import latest_per_key, rank_in_groups, top_n_per_group
 from calltally.operators.rows import extract_pattern, filter_in_list
 from calltally.operators.running import running_in_groups, running_per_key, with_previous
@@ -16,6 +17,7 @@ __all__ = [
     "connected_components",
     "exact_percentiles",
     "extract_pattern",
+    "fill_periods",
     "filter_in_list",
     "latest_per_key",
     "null_safe_join",

@@ -7,17 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from calltally.functions.dates import utc_date
+from calltally.functions.dates import utc_date, utc_text
 from calltally.operators import salted_join, with_previous
 from calltally.workspace import materialize
 
-#: The columns of a sale that the reports rest on.
-REPORTED_COLUMNS = ("caller_id", "company", "country", "product_sold", "quantity", "age")
+#: Everything that a delivery says about a sale.
+REPORTED_COLUMNS = ("caller_id", "company", "country", "product_sold", "quantity", "age", "sold_at")
 
 
 def corrections(call_sales: DataFrame, columns: Sequence[str] = REPORTED_COLUMNS) -> DataFrame:
     """One row per delivery and column whose text differs from the previous delivery of the same sale.
 
+    Times are written in UTC, such as ``2025-01-31T23:00:00.000000Z``.
+
     Few sales are ever delivered anew. They are found from ids and times alone, and only their rows are sorted.
     """
     redelivered = (
@@ -25,7 +27,9 @@ def corrections(call_sales: DataFrame, columns: Sequence[str] = REPORTED_COLUMNS
         .agg((F.min("received_at") < F.max("received_at")).alias("came_again"))
         .where("came_again")
     )
-    texts = call_sales.select("sale_id", "received_at", *(F.col(name).cast("string") for name in columns))
+    kinds = dict(call_sales.dtypes)
+    as_text = {name: utc_text(name) if kinds[name] == "timestamp" else F.col(name).cast("string") for name in columns}
+    texts = call_sales.withColumns(as_text).select("sale_id", "received_at", *columns)
     deliveries = materialize(salted_join(texts, materialize(redelivered), "sale_id", "left_semi"))
     comparisons = [
         F.struct(

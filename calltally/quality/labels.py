@@ -24,3 +24,23 @@ def spelling_variants(rows: DataFrame, *columns: str) -> DataFrame:
     usual = F.first("spelling").over(same_label.orderBy(F.desc("row_count"), "spelling"))
     labelled = counted.select("column_name", "spelling", usual.alias("usual_spelling"), "row_count")
     return labelled.where(F.col("spelling") != F.col("usual_spelling"))
+
+
+def short_forms(rows: DataFrame, column: str) -> DataFrame:
+    """Each ``spelling`` of two or three characters that begins exactly one longer label, with its ``usual_spelling``.
+
+    Case and outer spaces don't matter. ``NET`` stands for ``Netherlands``, but ``AUS`` stays open if there are both
+    ``Austria`` and ``Australia``.
+    """
+    require_columns(rows, [column])
+    counted = rows.groupBy(F.col(column).alias("spelling")).count().withColumn("label", F.lower(F.trim("spelling")))
+    beginnings = F.explode(F.array(F.left("label", F.lit(2)), F.left("label", F.lit(3))))
+    readings = (
+        counted.where(F.length("label") > 3)
+        .groupBy("label")
+        .agg(F.min_by("spelling", F.struct(-F.col("count"), "spelling")).alias("usual_spelling"))
+        .select(beginnings.alias("label"), "usual_spelling")
+        .groupBy("label")
+        .agg(F.min("usual_spelling").alias("usual_spelling"), F.count("*").alias("readings"))
+    )
+    return counted.join(readings.where(F.col("readings") == 1), "label").select("spelling", "usual_spelling")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltally.functions.numbers import as_count
-from calltally.operators import exact_percentiles
+from calltally.operators import exact_percentiles, null_safe_join
 from calltally.workspace import materialize
 
 
@@ -15,7 +15,7 @@ def oversized_sales(call_sales: DataFrame, spreads: int = 6) -> DataFrame:
 
     The limit lies ``spreads`` times the distance between the quartiles, or at least that many units, above the
     upper quartile. Unlike a mean and a deviation, quartiles don't move with the outliers that are looked for.
-    Only positive quantities count.
+    Only positive quantities count, and the sales without a product are judged as a product of their own.
     """
     sales = call_sales.select(
         "sale_id", "received_at", "caller_id", "product_sold", as_count("quantity").alias("quantity")
@@ -23,5 +23,5 @@ def oversized_sales(call_sales: DataFrame, spreads: int = 6) -> DataFrame:
     quartiles = exact_percentiles(sales, "product_sold", "quantity", low=25, usual_quantity=50, high=75)
     upper_limit = F.col("high") + spreads * F.greatest(F.col("high") - F.col("low"), F.lit(1))
     limits = materialize(quartiles.select("product_sold", "usual_quantity", upper_limit.alias("upper_limit")))
-    oversized = sales.join(limits, "product_sold").where(F.col("quantity") > F.col("upper_limit"))
+    oversized = null_safe_join(sales, limits, "product_sold").where(F.col("quantity") > F.col("upper_limit"))
     return oversized.select(*sales.columns, "usual_quantity", "upper_limit")

@@ -10,5 +10,5 @@ WITH sales AS (
     GROUP BY product_sold
 )
 SELECT sales.*, usual_quantity, high + 6 * greatest(high - low, 1) AS upper_limit
-FROM sales JOIN quartiles USING (product_sold)
+FROM sales JOIN quartiles ON sales.product_sold IS NOT DISTINCT FROM quartiles.product_sold
 WHERE quantity > upper_limit

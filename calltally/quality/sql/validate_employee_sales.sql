@@ -7,7 +7,7 @@ WITH records AS (
     UNION ALL SELECT *, 'repeated_id' FROM records WHERE id_rows > 1
     UNION ALL SELECT *, 'missing_name' FROM records WHERE name IS NULL OR trim(name, ' ') = ''
     UNION ALL SELECT *, 'no_postcode' FROM records
-              WHERE address IS NULL OR NOT regexp_matches(address, '[0-9]{4}[[:space:]]?[A-Z]{2}')
+              WHERE address IS NULL OR NOT regexp_matches(address, '(^|,) *[0-9]{4} *[A-Za-z]{2} *(,|$)')
     UNION ALL SELECT *, 'bad_amount' FROM records WHERE amount IS NULL OR amount < 0
 )
 SELECT id, name, address, sales_amount, broken_rule FROM broken

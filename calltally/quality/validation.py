@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltally.functions.addresses import POSTCODE
+from calltally.functions.addresses import address_parts
 from calltally.functions.numbers import as_age, as_count, as_money
 from calltally.operators import salted_join
 from calltally.sinks import Screened, write_screened
@@ -47,11 +47,12 @@ def judge_employee_calls(employee_calls: DataFrame) -> DataFrame:
 
 def judge_employee_sales(employee_sales: DataFrame) -> DataFrame:
     """Mark the personal records that would get no present, no name on the bonus list or no sound amount."""
+    _, label_postcode, _ = address_parts("address")
     rules = {
         "missing_id": F.isnull("id"),
         "repeated_id": F.isnotnull("id_rows"),
         "missing_name": _is_blank("name"),
-        "no_postcode": _unless(F.col("address").rlike(POSTCODE)),
+        "no_postcode": F.isnull(label_postcode),
         "bad_amount": _unless(as_money("sales_amount") >= 0),
     }
     return with_broken_rules(_with_repeats(employee_sales), rules).select(*employee_sales.columns, "broken_rule")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from calltally.functions.dates import utc_month
+from calltally.functions.dates import months_from, utc_month
 from calltally.operators import latest_per_key, running_per_key, with_previous
+from calltally.operators.periods import date_range, fill_periods
 from calltally.workspace import materialize
 
 
@@ -38,8 +39,9 @@ def spells(employee_calls: DataFrame, employee_updates: DataFrame) -> DataFrame:
 
 
 def monthly_flows(employee_calls: DataFrame, employee_updates: DataFrame) -> DataFrame:
-    """Per department and UTC month with any change: who came, who went, and the ``headcount`` at its end.
+    """Per department and UTC month: who came, who went, and the ``headcount`` at its end.
 
+    Every department has a row for each month from the first update to the last, also for quiet ones.
     ``joiners`` come from outside the business, returning leavers too, and ``leavers`` go there.
     """
     arrival = F.struct(
@@ -50,12 +52,15 @@ def monthly_flows(employee_calls: DataFrame, employee_updates: DataFrame) -> Dat
     )
     flows = [F.count_if(F.col("flow") == flow).alias(flow) for flow in ("joiners", "moved_in", "moved_out", "leavers")]
     growth = F.col("joiners") + F.col("moved_in") - F.col("moved_out") - F.col("leavers")
-    return (
+    changes = materialize(
         _moves(employee_calls, employee_updates)
         .select(utc_month("updated_at").alias("month"), F.inline(F.array(arrival, departure)))
         .where(F.isnotnull("post"))
         .groupBy("post.area", "month")
         .agg(*flows)
+    )
+    return (
+        fill_periods(changes, "area", "month", months_from(*date_range(employee_updates, utc_month("updated_at"))))
         # The starting staff are the joiners of the null month.
         .withColumn("headcount", F.sum(growth).over(Window.partitionBy("area").orderBy(F.asc_nulls_first("month"))))
         .where(F.isnotnull("month"))

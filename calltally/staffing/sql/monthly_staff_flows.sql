@@ -9,10 +9,14 @@ WITH states AS (
     FROM states
     WINDOW in_time AS (PARTITION BY id ORDER BY since NULLS FIRST)
     QUALIFY employed <> was_employed OR area IS DISTINCT FROM old_area
+), months AS (
+    SELECT unnest(generate_series(date_trunc('month', min(since)), max(since), INTERVAL 1 MONTH)) AS since FROM states
 ), flows AS (
     SELECT area, since, 1 AS step, was_employed AS is_move FROM moves WHERE employed
     UNION ALL
     SELECT old_area, since, -1, employed FROM moves WHERE was_employed
+    UNION ALL
+    SELECT area, since, 0, false FROM (SELECT DISTINCT area FROM moves WHERE employed), months
 )
 SELECT area, date_trunc('month', since)::DATE AS month,
        count(*) FILTER (step = 1 AND NOT is_move) AS joiners, count(*) FILTER (step = 1 AND is_move) AS moved_in,

@@ -6,10 +6,17 @@ from calltally.bonus import awards, queries
 from tests.support import assert_rows, employees, rows_of
 
 
-def test_the_shortlist_keeps_equals_and_drops_whoever_is_beaten_or_made_few_calls(spark):
+def test_the_shortlist_keeps_equals_and_drops_only_whoever_is_beaten(spark):
     records = [("IT", 100, 90, 10), ("IT", 50, 45, 10), ("IT", 100, 90, 9), ("IT", 100, 80, 10), ("IT", 100, 10, 11)]
-    records += [("IT", 19, 19, 99), (None, 20, 0, 1)]
-    assert_rows(awards.shortlist(*employees(spark, records)).select("id"), [(0,), (1,), (4,), (6,)])
+    records += [("HR", 19, 19, 99), ("HR", 100, 90, 10), (None, 20, 0, 1), (None, 2, 1, 0)]
+    tables = employees(spark, records)
+    assert_rows(awards.shortlist(*tables).select("id"), [(0,), (1,), (4,), (5,), (7,), (8,)])
+    assert_rows(awards.shortlist(*tables, min_calls=20).select("id"), [(0,), (1,), (4,), (6,), (7,)])
+
+
+def test_the_pool_counts_the_sales_of_employees_with_unusable_call_counts(spark):
+    records = [("IT", 10, 8, 100), ("IT", "n/a", 8, 200), ("IT", 0, 0, 300), ("IT", 5, 9, 500), ("IT", 9, 9, -100)]
+    assert_rows(awards.payouts(*employees(spark, records)).select("id", "pool", "bonus"), [(0, 10, 10)])
 
 
 def test_a_pool_that_does_not_divide_loses_no_cent(spark):

@@ -22,12 +22,15 @@ def test_only_real_moves_end_a_spell(career):
     assert_rows(spells(*career), expected)
 
 
-def test_headcount_starts_from_the_initial_table(career):
-    march, april, may = (date(2025, month, 1) for month in (3, 4, 5))
+def test_headcount_starts_from_the_initial_table_and_is_carried_through_quiet_months(career):
+    january, february, march, april, may = (date(2025, month, 1) for month in range(1, 6))
     assert_rows(
         monthly_flows(*career),
         [
+            *(("IT", month, 0, 0, 0, 0, 2) for month in (january, february)),
             ("IT", march, 0, 0, 1, 0, 1),
+            *(("IT", month, 0, 0, 0, 0, 1) for month in (april, may)),
+            *(("HR", month, 0, 0, 0, 0, 0) for month in (january, february)),
             ("HR", march, 0, 1, 0, 0, 1),
             ("HR", april, 0, 0, 0, 1, 0),
             ("HR", may, 1, 0, 0, 0, 1),
