@@ -24,15 +24,11 @@ LOTS = 128
 def companies_reached(employee_calls: DataFrame, call_sales: DataFrame) -> DataFrame:
     """About how many different companies each department sold to, per country and in ``all_countries``."""
     # Names are hashed first because the sketch would skip the empty text.
-    sketches = (
-        call_sales.where(F.isnotnull("company"))
-        .groupBy("caller_id", "country")
-        .agg(F.hll_sketch_agg(F.xxhash64("company"), SKETCH_BITS).alias("sketch"))
-    )
+    sales = call_sales.dropna(subset="company").select("caller_id", "country", F.xxhash64("company").alias("buyer"))
     per_country = (
-        sketches.join(caller_departments(employee_calls), "caller_id")
+        salted_join(sales, caller_departments(employee_calls), "caller_id")
         .groupBy("area", "country")
-        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .agg(F.hll_sketch_agg("buyer", SKETCH_BITS).alias("sketch"))
     )
     return (
         per_country.groupingSets([["area", "country"], ["area"]], "area", "country")

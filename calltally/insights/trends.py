@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltally.functions.dates import utc_month
 from calltally.functions.numbers import count_or_zero
-from calltally.operators import null_safe_join, rank_in_groups
+from calltally.operators import null_safe_join, top_n_per_group
 from calltally.operators.arguments import require_positive
+from calltally.operators.hot_keys import broadcast_if_small
 from calltally.pairing import department_sales, sums
+from calltally.workspace import materialize
 
 
 def department_trend(employee_calls: DataFrame, call_sales: DataFrame) -> DataFrame:
@@ -33,20 +37,30 @@ def department_trend(employee_calls: DataFrame, call_sales: DataFrame) -> DataFr
 def seller_leaderboard(call_sales: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` callers with the most units per country and month, and their rank there the month before.
 
-    ``previous_rank`` counts among all callers, and is null for a caller without a sale in that month.
+    ``previous_rank`` counts among all callers, and is null for a caller without a sale in that month. Nobody is
+    sorted for it: it is the number of callers who did at least as well as the leader then.
     """
     require_positive("n", n)
-    totals = (
+    group, key = ["country", "sale_month"], ["country", "sale_month", "caller_id"]
+    totals = materialize(
         _with_month(call_sales.where(F.isnotnull("caller_id")))
-        .groupBy("country", "sale_month", "caller_id")
+        .groupBy(key)
         .agg(F.sum(count_or_zero("quantity")).alias("total_quantity"))
     )
-    ranked = rank_in_groups(totals, ["country", "sale_month"], "total_quantity", ties="caller_id")
-    month_before = ranked.select(
-        "country", F.add_months("sale_month", 1).alias("sale_month"), "caller_id", F.col("rank").alias("previous_rank")
+    leaders = materialize(top_n_per_group(totals, group, "total_quantity", n, ties="caller_id"))
+    per_leader = partial(broadcast_if_small, count=leaders.count())
+
+    standing = F.struct((-F.col("total_quantity")).alias("shortfall"), "caller_id").alias("standing")
+    before = totals.select("country", F.add_months("sale_month", 1).alias("sale_month"), "caller_id", standing)
+    leaders_before = null_safe_join(before, per_leader(leaders), key, "left_semi")
+    marks = leaders_before.select(*group, F.col("standing").alias("mark"))
+    previous = (
+        null_safe_join(before, per_leader(marks), group)
+        .where(F.col("standing") <= F.col("mark"))
+        .groupBy(*group, F.col("mark.caller_id").alias("caller_id"))
+        .agg(F.count("*").alias("previous_rank"))
     )
-    leaders = ranked.where(F.col("rank") <= n)
-    return null_safe_join(leaders, month_before, ["country", "sale_month", "caller_id"], "left")
+    return null_safe_join(leaders, per_leader(previous), key, "left")
 
 
 def _with_month(call_sales: DataFrame) -> DataFrame:

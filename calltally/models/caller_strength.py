@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltally.functions.numbers import as_count
-from calltally.operators import HotKeys, salted_join
+from calltally.operators import HotKeys
 from calltally.operators.arguments import require_positive
 from calltally.session import BROADCAST_ROWS
 from calltally.workspace import materialize
@@ -44,35 +45,27 @@ def caller_strengths(call_sales: DataFrame, sweeps: int = 10, shrinkage: float =
         callers = with_company_effects.groupBy("caller_id").agg(refitted)
         if sweep and sweep % SWEEPS_PER_STAGE == 0:
             callers = materialize(callers)
-        with_company_effects = spread_companies(spread_callers(callers).groupBy("company_no").agg(refitted))
+        with_company_effects = spread_companies(spread_callers(callers).groupBy("company").agg(refitted))
     callers = with_company_effects.groupBy("caller_id").agg(F.sum("sales").alias("sale_rows"), refitted)
     return callers.select("caller_id", "sale_rows", F.exp("effect").alias("strength"))
 
 
 def _links(call_sales: DataFrame) -> DataFrame:
-    """The ``sales`` and ``log_total`` per caller and company, with a number in place of the company's name."""
+    """The ``sales`` and ``log_total`` per caller and company."""
     sales = call_sales.select("caller_id", "company", as_count("quantity").alias("quantity"))
-    named = materialize(
+    return materialize(
         sales.where(F.isnotnull("caller_id") & F.isnotnull("company") & (F.col("quantity") > 0))
         .groupBy("caller_id", "company")
         .agg(F.count("*").alias("sales"), F.sum(F.ln("quantity")).alias("log_total"))
-        .withColumn("link_no", F.monotonically_increasing_id())
     )
-    numbers = named.groupBy("company").agg(F.min("link_no").alias("company_no"))
-    return materialize(salted_join(named.drop("link_no"), numbers, "company").drop("company"))
 
 
 def _joins(links: DataFrame, caller_count: int) -> tuple[_Spread, _Spread]:
-    """How the callers' and the companies' effects reach the links."""
-    if caller_count <= BROADCAST_ROWS.of(links.sparkSession):
-        # A company has at most one link per caller, so even a key account fits one task, and a sweep is one shuffle.
-        by_company = links.repartition("company_no")
-        return (
-            lambda callers: by_company.join(F.broadcast(callers), "caller_id"),
-            lambda companies: by_company.join(companies.hint("shuffle_hash"), "company_no"),
-        )
-    busy_callers, key_accounts = HotKeys.find(links, "caller_id"), HotKeys.find(links, "company_no")
-    return (
-        lambda callers: busy_callers.join(links, callers.hint("shuffle_hash")),
-        lambda companies: key_accounts.join(links, companies.hint("shuffle_hash")),
-    )
+    """How the callers' and the companies' effects reach the links. Key accounts and busy callers are split."""
+    key_accounts = HotKeys.find(links, "company")
+    if caller_count > BROADCAST_ROWS.of(links.sparkSession):
+        return partial(HotKeys.find(links, "caller_id").join, links), partial(key_accounts.join, links)
+    if key_accounts.table is None:
+        # Each company fits one task, so its effect is computed where it is needed and a sweep is one shuffle.
+        links = links.repartition("company")
+    return lambda callers: links.join(F.broadcast(callers), "caller_id"), partial(key_accounts.join, links)

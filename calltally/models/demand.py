@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-import statistics
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,27 +17,31 @@ from calltally.workspace import materialize
 
 #: After how many weeks a week's weight has halved. The choice that best predicts the latest weeks is used.
 HALF_LIVES = (26, 13, 8, 4, 2, 1)
-#: The largest weekly growth or decline that is carried forward.
-MAX_GROWTH = 0.02
-#: A week counts as at most this many times its series' usual week, so that a mistyped quantity does no harm.
-OUTLIER_FACTOR = 10
+#: In the fit of the growth, a week's weight halves after this many weeks.
+GROWTH_HALF_LIFE = 52
 
 _SERIES = ["country", "product_sold"]
 
 
-def forecast(call_sales: DataFrame, cutoff: date, weeks: int = 4) -> DataFrame:
+def forecast(
+    call_sales: DataFrame, cutoff: date, weeks: int = 4, max_growth: float = 0.02, outlier_factor: float = 10
+) -> DataFrame:
     """The expected units per country and product in each of ``weeks`` weeks from the Monday ``cutoff`` on.
 
     A single series is too noisy to show a trend, so all share the growth of the whole business. A series'
     own level is the mean of its weeks, corrected for that growth, with recent weeks weighing more. Weeks
     without sales count as 0.
+
+    :param max_growth: the largest weekly growth or decline that is carried forward.
+    :param outlier_factor: a week counts as at most this many times its series' usual week, so that a mistyped
+        quantity does no harm.
     """
     require_positive("weeks", weeks)
     if cutoff.weekday() != 0:
         raise ValueError(f"cutoff must be a Monday, not {cutoff:%A %Y-%m-%d}.")
-    weekly = materialize(_weekly_totals(call_sales, cutoff))
+    weekly = materialize(_weekly_totals(call_sales, cutoff, outlier_factor))
     sales_per_week = dict(weekly.groupBy("weeks_ago").sum("sale_rows").collect())
-    span, growth = max(sales_per_week, default=1), _growth(sales_per_week)
+    span, growth = max(sales_per_week, default=1), max(-max_growth, min(max_growth, _growth(sales_per_week)))
 
     series = weekly.groupBy(_SERIES).agg(
         F.sum(F.when(F.col("weeks_ago") == 1, F.col("quantity")).otherwise(0)).alias("last_week_quantity"),
@@ -51,7 +55,7 @@ def forecast(call_sales: DataFrame, cutoff: date, weeks: int = 4) -> DataFrame:
     )
 
 
-def _weekly_totals(call_sales: DataFrame, cutoff: date) -> DataFrame:
+def _weekly_totals(call_sales: DataFrame, cutoff: date, outlier_factor: float) -> DataFrame:
     weeks_ago = (F.date_diff(F.lit(cutoff), utc_week("sold_at")) / 7).cast("int").alias("weeks_ago")
     quantity = F.col("quantity")
     usual = F.percentile(F.when(quantity > 0, quantity), 0.5).over(Window.partitionBy(_SERIES))
@@ -59,17 +63,18 @@ def _weekly_totals(call_sales: DataFrame, cutoff: date) -> DataFrame:
         sales_before(call_sales, cutoff, _SERIES)
         .groupBy(*_SERIES, weeks_ago)
         .agg(F.count("*").alias("sale_rows"), F.sum(count_or_zero("quantity")).alias("quantity"))
-        .withColumn("demand", F.greatest(F.least(quantity, OUTLIER_FACTOR * usual), F.lit(0)))
+        .withColumn("demand", F.greatest(F.least(quantity, outlier_factor * usual), F.lit(0)))
     )
 
 
 def _growth(sales_per_week: dict[int, int]) -> float:
-    """The weekly growth in the number of sales over the last year. The oldest week may be partial and is left out."""
-    weeks = [week for week in sorted(sales_per_week)[:-1] if week <= 52]
+    """The weekly growth in the number of sales over all history. The oldest week may be partial and is left out."""
+    weeks = np.array(sorted(sales_per_week)[:-1])
     if len(weeks) < 2:
         return 0.0
-    slope = statistics.linear_regression(weeks, [math.log(sales_per_week[week]) for week in weeks]).slope
-    return max(-MAX_GROWTH, min(MAX_GROWTH, -slope))
+    logs = np.log([sales_per_week[week] for week in weeks])
+    slope, _ = np.polyfit(weeks, logs, 1, w=np.sqrt(0.5 ** ((weeks - weeks[0]) / GROWTH_HALF_LIFE)))
+    return -float(slope)
 
 
 def _level(half_life: int, span: int, growth: float, hidden_weeks: int = 0) -> Column:

@@ -15,26 +15,26 @@ from calltally.workspace import materialize
 
 #: Added to a product's number of buyers, so that a rare product's few coincidences count for little.
 SHRINKAGE = 10
-#: A product pulls toward another only if it raises the chance of buying that one by at least this much.
-MIN_AFFINITY = 0.02
 #: The score that the most popular product gets for its popularity alone; the second gets half, and so on.
 POPULARITY_WEIGHT = 0.05
 
 
-def recommend(call_sales: DataFrame, cutoff: date, n: int = 3) -> DataFrame:
+def recommend(call_sales: DataFrame, cutoff: date, n: int = 3, min_affinity: float = 0.02) -> DataFrame:
     """For each company, the ``n`` best-scoring products that it had not bought before ``cutoff``.
 
     Every product that a company bought pulls toward the products that its other buyers take unusually
     often, and a little popularity is added. A product without any pull can only win on popularity, and a
     company with ``k`` products lacks at least ``n`` of the ``k + n`` most popular. Scoring those and the
     pulled ones therefore gives the same result as scoring the whole range.
+
+    :param min_affinity: a product pulls toward another only if it raises the chance of buying that one by this much.
     """
     require_positive("n", n)
     history = sales_before(call_sales, cutoff, ["company", "product_sold"])
     purchases = materialize(history.groupBy("company", "product_sold").agg(F.log1p(F.count("*")).alias("habit")))
     buyers = purchases.groupBy("product_sold").count()
     places = sort_numbered(buyers, "count", ascending=False, ties="product_sold", position="place").drop("count")
-    products = materialize(places.join(_pulls(purchases, places), "product_sold", "left"))
+    products = materialize(places.join(_pulls(purchases, places, min_affinity), "product_sold", "left"))
 
     # From here on a product is its place by popularity, and a company's rows stay in one partition.
     nth = F.row_number().over(Window.partitionBy("company").orderBy("product_sold"))
@@ -60,7 +60,7 @@ def _without_pull(*places: Column | int) -> Column:
     return F.array([F.struct(offer, F.lit(0.0).alias("affinity")) for offer in offers])
 
 
-def _pulls(purchases: DataFrame, places: DataFrame) -> DataFrame:
+def _pulls(purchases: DataFrame, places: DataFrame, min_affinity: float) -> DataFrame:
     """For each product, the others that its buyers take more often than chance and noise explain."""
     both = F.col("companies_both")
     surplus = both - both / F.col("lift")
@@ -76,7 +76,7 @@ def _pulls(purchases: DataFrame, places: DataFrame) -> DataFrame:
         bought_together(purchases)
         .where(surplus > F.sqrt(both))
         .select(F.inline(F.array(directions)))
-        .where(F.col("affinity") >= MIN_AFFINITY)
+        .where(F.col("affinity") >= min_affinity)
         .join(places.toDF("offer", "other"), "other")
         .groupBy("product_sold")
         .agg(F.collect_list(F.struct("offer", "affinity")).alias("pulls"))

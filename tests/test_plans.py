@@ -1,9 +1,11 @@
 """Properties of the query plans on which the speed at scale rests."""
 
 import re
+from unittest import mock
 
-from calltally.insights import estimates
+from calltally.insights import estimates, trends
 from calltally.listings.sales import largest_sales_per_caller
+from calltally.models.caller_strength import caller_strengths
 from calltally.reports import employees, sales
 from calltally.sources import Tables
 from tests.support import assert_rows, plan_of, rows_of, settings
@@ -42,3 +44,22 @@ def test_totals_and_percentiles_never_build_the_pairs_of_a_repeated_id(spark):
     assert_rows(employees.department_breakdown(calls, people), [("IT", f"{total:,}", 4 * pairs, 3 * pairs, 75)])
     ((_, _, count, median),) = rows_of(estimates.amount_percentiles(calls, people, [50]))
     assert count == pairs and abs(median - copies // 2) <= copies // 1000
+
+
+def test_caller_strength_splits_key_accounts_and_forces_no_hash_table(spread_out, odd_dir):
+    plan = plan_of(caller_strengths(Tables(spread_out, odd_dir).call_sales, sweeps=2))
+    assert "ShuffledHashJoin" not in plan and re.search(r"hashpartitioning\(company#\d+, _salt", plan)
+
+
+def test_the_leaderboard_needs_no_range_sort(spark, small_dir):
+    call_sales = Tables(spark, small_dir).call_sales
+    with mock.patch.object(type(call_sales), "repartitionByRange", side_effect=AssertionError):
+        plan = plan_of(trends.seller_leaderboard(call_sales))
+    assert "rangepartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def test_companies_are_sketched_per_department_and_not_per_caller(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    plan = plan_of(estimates.companies_reached(tables.employee_calls, tables.call_sales))
+    sketched_by = re.findall(r"keys=\[(.*?)\], functions=\[\w*hll_sketch_agg", plan)
+    assert sketched_by and not any("caller_id" in keys for keys in sketched_by)
