@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Each marked Latin letter with its base letter: those that Unicode decomposes, and those with a stroke.
+_BASE_LETTERS = {
+    letter: parts[0]
+    for letter in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])
+    if letter.islower() and len(parts := unicodedata.normalize("NFD", letter)) > 1
+} | {"đ": "d", "ħ": "h", "ı": "i", "ł": "l", "ø": "o"}
+
 
 def plain_company_name(company: Column | str) -> Column:
     """Lower case without spaces, dots and double quotes. Accents stay."""
     return F.translate(F.lower(company), ' ."', "")
 
 
+def without_accents(text: Column | str) -> Column:
+    """Lower case, with Latin letters stripped of their marks: ``Zoë Ørsted`` gives ``zoe orsted``."""
+    accented, plain = zip(*_BASE_LETTERS.items())
+    return F.translate(F.regexp_replace(F.lower(text), r"[\u0300-\u036F]", ""), "".join(accented), "".join(plain))
+
+
 def plain_person_name(name: Column | str) -> Column:
-    """Lower-case words, given name first, without dots or a quoted nickname: ``Vos, J.`` gives ``j vos``."""
-    without_nickname = F.regexp_replace(F.lower(name), r'(?<=\s)"[^"]*"', "")
+    """Lower-case words, given name first, without accents, dots or a quoted nickname: ``Vos, J.`` gives ``j vos``."""
+    without_nickname = F.regexp_replace(without_accents(name), r'(?<=\s)"[^"]*"', "")
     given_name_first = F.regexp_replace(without_nickname, r"\A([^,]+),([^,]+)\z", "$2 $1")
     return F.trim(F.regexp_replace(given_name_first, r'(?U)[\s.,"]+', " "))
 
 
+def in_any_order(plain_name: Column | str) -> Column:
+    """A plain name with its words sorted, so that ``smit bert`` and ``bert smit`` fall together."""
+    return F.array_join(F.sort_array(F.split(plain_name, " ")), " ")
+
+
 def with_initial(plain_name: Column | str) -> Column:
     """A plain name with its given name cut to one letter: ``jan de vos`` gives ``j de vos``."""
     return F.regexp_replace(plain_name, r"\A(\S)\S* ", "$1 ")

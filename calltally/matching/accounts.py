@@ -21,7 +21,7 @@ def account_groups(call_sales: DataFrame) -> DataFrame:
 
     # Each company has one lead, so counting companies by lead counts each once in its group.
     led = leads.groupBy(F.col("lead").alias("node")).agg(F.count("*").alias("companies"))
-    members = connected_components(links, "caller_id", "lead")
+    members = materialize(connected_components(links, "caller_id", "lead"))
     groups = (
         members.join(led, "node", "left")
         .groupBy("component")

@@ -19,13 +19,11 @@ def name_clusters(call_sales: DataFrame) -> DataFrame:
     """
     counted = call_sales.where(F.isnotnull("company")).groupBy("company").agg(F.count("*").alias("sale_rows"))
     spellings = materialize(counted.withColumn("plain", plain_company_name("company")))
-    links = one_edit_links(spellings.select("plain").distinct(), "plain", label="plain")
-    linked = connected_components(links, "plain", "match").withColumnRenamed("node", "plain")
-    members = materialize(
-        salted_join(spellings, linked, "plain", "left").select(
-            "company", "sale_rows", F.coalesce("component", "plain").alias("cluster")
-        )
-    )
+    # Names may be very long, so the graph is made of numbers.
+    forms = materialize(spellings.select("plain").distinct().withColumn("node", F.monotonically_increasing_id()))
+    linked = connected_components(one_edit_links(forms, "plain", label="node"), "node", "match")
+    homes = forms.join(linked, "node", "left").select("plain", F.coalesce("component", "node").alias("cluster"))
+    members = materialize(salted_join(spellings, homes, "plain").drop("plain"))
     clusters = members.groupBy("cluster").agg(
         F.min(F.struct(-F.col("sale_rows"), "company"))["company"].alias("usual_name"), F.count("*").alias("spellings")
     )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltally.functions.names import plain_person_name, with_initial
+from calltally.functions.names import in_any_order, plain_person_name, with_initial
 from calltally.functions.numbers import as_money
 from calltally.operators import connected_components, salted_join
-from calltally.operators.near_matches import one_edit_links
+from calltally.operators.near_matches import one_edit_links, swap_links
 from calltally.workspace import materialize
 
 
@@ -20,8 +20,8 @@ def duplicate_people(employee_sales: DataFrame) -> DataFrame:
     A name alone proves nothing, as there are namesakes, and nor does an address, as there are housemates.
     Two records are one person if they have the same :func:`_anchor` and their names
 
-    * are equal but for case, spacing, a nickname or the order ``Surname, Given name``,
-    * are both written out and one typing error apart, or
+    * are equal but for case, accents, spacing, a nickname or the order of the words,
+    * are both written out and one typing error apart, two swapped letters included, or
     * are an initial with a surname, and the only written-out name there that fits it.
     """
     records = materialize(
@@ -31,13 +31,20 @@ def duplicate_people(employee_sales: DataFrame) -> DataFrame:
     shared = records.groupBy("anchor").agg((F.min("id") < F.max("id")).alias("is_shared")).where("is_shared")
     suspects = materialize(salted_join(records, shared, "anchor", "left_semi"))
 
-    names = suspects.groupBy("anchor", "plain").agg(F.min("id").alias("first_id"))
-    names = names.withColumn("short", with_initial("plain")).withColumn("is_short", F.col("short") == F.col("plain"))
-    same_name = salted_join(suspects, names, ["anchor", "plain"]).select("id", "first_id")
-    mistyped = one_edit_links(names.where(~F.col("is_short")), "plain", "first_id", within="anchor")
-    links = same_name.union(mistyped).union(_initials_with_one_reading(names)).where(F.col("id") != F.col("first_id"))
+    # A typing error may change the sorted order of the words, so names are compared both as written and sorted.
+    forms = suspects.withColumn("form", F.explode(F.array_distinct(F.array("plain", in_any_order("plain")))))
+    names = materialize(forms.groupBy("anchor", "form").agg(F.min("id").alias("first_id")))
+    written_out = names.where(~_has_initial("form"))
+    links = (
+        salted_join(forms, names, ["anchor", "form"])
+        .select("id", "first_id")
+        .union(one_edit_links(written_out, "form", "first_id", within="anchor"))
+        .union(swap_links(written_out, "form", "first_id", within="anchor"))
+        .union(_initials_with_one_reading(suspects))
+        .where(F.col("id") != F.col("first_id"))
+    )
 
-    members = connected_components(links, "id", "first_id").withColumnRenamed("node", "id")
+    members = materialize(connected_components(links, "id", "first_id")).withColumnRenamed("node", "id")
     people = members.groupBy("component").agg(F.min("id").alias("person_id"), F.count("*").alias("person_ids"))
     on_record = employee_sales.groupBy("id").agg(F.max(F.struct("name", "address")).alias("record"))
     linked = salted_join(members, people, "component").join(on_record, "id")
@@ -55,15 +62,25 @@ def _anchor() -> Column:
     return F.when(address.rlike(r"\p{N}"), address).when(amount != 0, F.concat(F.lit("amount "), amount.cast("string")))
 
 
-def _initials_with_one_reading(names: DataFrame) -> DataFrame:
-    is_short = F.col("is_short")
+def _has_initial(plain_name: str) -> Column:
+    return F.col(plain_name).rlike(r"(^| )\S( |$)")
+
+
+def _initials_with_one_reading(records: DataFrame) -> DataFrame:
+    """Links from shortened names to the only written-out name that fits, with its given name first or last."""
+    is_short = F.col("plain").rlike(r"^\S | \S$")
+    surname_first = F.regexp_replace("plain", r"\A(.*) (\S+)\z", "$2 $1")
+    either_end = F.array(with_initial("plain"), with_initial(surname_first))
+    shortened = F.when(is_short, F.array("plain")).otherwise(either_end)
+    reading = F.when(~is_short, in_any_order("plain"))
     return (
-        names.groupBy("anchor", "short")
+        records.withColumn("short", F.explode(shortened))
+        .groupBy("anchor", in_any_order("short"))
         .agg(
-            F.min(F.when(is_short, F.col("first_id"))).alias("shortened"),
-            F.min(F.when(~is_short, F.col("first_id"))).alias("written_out"),
-            F.count_if(~is_short).alias("readings"),
+            F.min(F.when(is_short, F.col("id"))).alias("shortened"),
+            F.min(F.when(~is_short, F.col("id"))).alias("written_out"),
+            (F.min(reading) == F.max(reading)).alias("is_clear"),
         )
-        .where(F.col("readings") == 1)
+        .where("is_clear")
         .select("shortened", "written_out")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from calltally.operators.arguments import require_columns
 from calltally.operators.joins import salted_join
 from calltally.session import BLOCK_EDGES
-from calltally.workspace import materialize
+from calltally.workspace import materialize, release
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -28,15 +28,17 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     require_columns(edges, [left, right])
     edges = edges.select(F.col(left).alias("node"), F.col(right).alias("neighbour")).dropna()
-    levels = []
+    levels, spent = [], []
     for seed in itertools.count():
         merged = materialize(_merge_within_blocks(edges, seed))
         homes = merged.groupBy("node").agg(
             F.min(F.when(F.col("at_home"), F.col("root"))).alias("component"),
             (F.min("root") != F.max("root")).alias("is_bridge"),
         )
+        homes = materialize(homes)
         levels.append(homes.drop("is_bridge"))
-        bridges = homes.where("is_bridge")
+        release(*spent)
+        spent, bridges = [merged], homes.where("is_bridge")
         if bridges.isEmpty():
             break
         # A node has one row per block, so this join has no hot key.
@@ -45,10 +47,11 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
             F.least("root", "component").alias("node"), F.greatest("root", "component").alias("neighbour")
         ).distinct()
 
+    release(*spent)
     labels = levels.pop()
     for level in reversed(levels):
         onward = labels.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
-        joined = salted_join(materialize(level), onward, "component", "left")
+        joined = salted_join(level, onward, "component", "left")
         labels = joined.select("node", F.coalesce("merged_into", "component").alias("component"))
     return labels
 

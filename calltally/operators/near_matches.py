@@ -47,3 +47,20 @@ def one_edit_links(texts: DataFrame, text: str, label: str, within: Names = ())
         .select(label, F.coalesce("_shorter", replaced).alias("match"))
         .where(F.col(label) != F.col("match"))
     )
+
+
+def swap_links(texts: DataFrame, text: str, label: str, within: Names = ()) -> DataFrame:
+    """Like :func:`one_edit_links`, for texts that differ in the order of two neighbouring characters.
+
+    Each text looks up its own swapped forms, and only those that sort before it, so each pair is found once.
+    """
+    within = name_list(within)
+    require_columns(texts, [*within, text, label])
+    swapped = F.overlay(text, F.reverse(F.substring(text, F.col("_cut"), 2)), "_cut")
+    variants = (
+        texts.withColumn("_cut", F.explode(F.sequence(F.lit(1), F.greatest(F.length(text) - 1, F.lit(1)))))
+        .where(swapped < F.col(text))
+        .select(*within, label, swapped.alias("_form"))
+    )
+    known = texts.select(*within, F.col(text).alias("_form"), F.col(label).alias("match"))
+    return variants.join(known, [*within, "_form"]).select(label, "match")

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 from calltally.matching import queries
@@ -59,8 +60,37 @@ def test_one_person_is_linked_but_housemates_and_namesakes_are_not(spread_out):
     assert_rows(linked.select("id", "person_id", "person_ids"), expected)
 
 
-def test_linked_people_are_consistent_groups(spark, data_dir):
+def test_precision_and_recall_on_planted_duplicates_among_housemates_and_namesakes(spark):
+    # The people and addresses are made up for the test.
+    chance = random.Random(3)
+
+    def word():
+        return "".join(chance.sample(["ja", "nsé", "ber", "smi", "öt", "ko", "vla", "dre", "wu", "pi"], 3)).title()
+
+    variants = [
+        lambda given, family: f"{family} {given}",
+        lambda given, family: f"{family}, {given}".upper(),
+        lambda given, family: f"{given[0]}. {family}".replace("é", "e").replace("ö", "o").replace("Ö", "O"),
+        lambda given, family: f"{family} {given[0]}.",
+        lambda given, family: f"{given} {family[:2]}{family[3]}{family[2]}{family[4:]}",
+        lambda given, family: f"X{given[1:]} {family}",
+        lambda given, family: f"{family[:-1]} {given}",
+    ]
+    records, planted = [], set()
+    for n in range(0, 1_400, 4):
+        given, family, address = word(), word(), f"Weg {n}, 1234 AB, Oss"
+        records += [(n, f"{given} {family}", address), (n + 1, variants[n // 4 % 7](given, family), address.upper())]
+        records += [(n + 2, f"Hilde {family}", address), (n + 3, f"{given} {family}", f"Laan {n}, 4321 ZZ, Ede")]
+        planted.add((n + 1, n))
+    linked = duplicate_people(frame(spark, [(*record, "1") for record in records], EMPLOYEE_SALES))
+    found = set(rows_of(linked.where("id != person_id").select("id", "person_id")))
+    assert len(found & planted) / len(planted) >= 0.99
+    assert len(found & planted) / len(found) == 1
+
+
+def test_linked_people_are_consistent_groups(spark, medium_dir):
     people = {}
-    for employee, person, size, *_ in rows_of(queries.link_duplicate_employees(spark, data_dir)):
+    for employee, person, size, *_ in rows_of(queries.link_duplicate_employees(spark, medium_dir)):
         people.setdefault((person, size), []).append(employee)
+    assert people
     assert all(person == min(ids) and size == len(set(ids)) == len(ids) > 1 for (person, size), ids in people.items())
