@@ -40,5 +40,8 @@ def all_queries() -> dict[str, Query]:
 
 def plain_sql(query: Query) -> str | None:
     """DuckDB SQL that states a query's result with no regard for scale, if its package has ``sql/<name>.sql``."""
-    path = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    path = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None
