@@ -51,7 +51,7 @@ def payouts(
     in_line = with_group_totals(
         running_in_groups(entrants, "area", ["id"], F.sum, "claim", "claims_before"),
         "area",
-        pool=F.greatest(quotient(F.sum(in_cents("sales_amount")) * pool_percent, 100), F.lit(0)),
+        pool=F.greatest(quotient(F.sum(in_cents("sales_amount")) * pool_percent + 50, 100), F.lit(0)),
         claims=F.sum("claim"),
     )
     before = F.coalesce("claims_before", F.lit(0))

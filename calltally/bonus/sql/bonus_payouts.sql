@@ -11,7 +11,7 @@ WITH calls AS (
     GROUP BY id
 ), entrants AS (
     SELECT *, (sales_amount * 100)::HUGEINT AS cents,
-           greatest(sum(cents) OVER (PARTITION BY area) // 100, 0) AS pool_cents
+           greatest((sum(cents) OVER (PARTITION BY area) + 50) // 100, 0) AS pool_cents
     FROM calls JOIN amounts USING (id)
 ), qualified AS (
     SELECT *, sum(cents) OVER (PARTITION BY area) AS claims, sum(cents) OVER (PARTITION BY area ORDER BY id) AS so_far

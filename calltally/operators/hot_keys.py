@@ -58,8 +58,9 @@ class HotKeys:
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Add ``SALT``, the piece of its key to which a row belongs."""
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
         # The partition number tells exact copies apart and, unlike a random number, survives a retry.
-        piece = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col(PIECES))
+        piece = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.col(PIECES))
         return self.with_pieces(rows).withColumn(SALT, F.when(F.col(PIECES) > 1, piece).otherwise(0)).drop(PIECES)
 
     def repeat(self, lookup: DataFrame) -> DataFrame:
