@@ -16,6 +16,8 @@ from calltally.llm.features import buckets_of, character_ngrams, each_text, soft
 from calltally.operators.arguments import require_columns
 
 UNDETERMINED = "und"
+#: The prior odds that a text is in none of the learned languages. For such a text all buckets are equally likely.
+UNKNOWN_ODDS = 0.001
 
 #: Turns ASCII digits, punctuation and control characters into spaces. They say little about a language.
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
@@ -92,6 +94,7 @@ def train_language_model(
 def identify_language(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior probability.
 
+    A text that no learned language explains, such as one in another script, gets a score near 0.
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
     Ties go to the first language by code point. Every row stays, repeats too, and columns that already have
     these two names are replaced. Nothing is shuffled.
@@ -130,10 +133,11 @@ def _prediction(spark: SparkSession, model: LanguageModel, text_column: str) ->
 
     @F.arrow_udf("lang_pred string, score double")
     def predict_language(texts: pa.Array) -> pa.Array:
-        log_likelihoods, _ = sparse_product(texts, featurise, matrix.value)
-        posteriors = softmax(log_likelihoods + log_priors)
+        log_likelihoods, ngrams = sparse_product(texts, featurise, matrix.value)
+        known, unknown = log_likelihoods + log_priors, np.log(UNKNOWN_ODDS) - ngrams * np.log(len(matrix.value))
+        posteriors = softmax(np.c_[known, unknown])[:, :-1]
         readable = np.fromiter(map(_has_letter, each_text(texts)), bool)
-        best = pa.array(np.where(readable, names[posteriors.argmax(axis=1)], UNDETERMINED), pa.string())
+        best = pa.array(np.where(readable, names[known.argmax(axis=1)], UNDETERMINED), pa.string())
         return pa.StructArray.from_arrays([best, pa.array(posteriors.max(axis=1) * readable)], ["lang_pred", "score"])
 
     return predict_language(text_column)

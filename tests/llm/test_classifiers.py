@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from calltally.llm import queries
 from calltally.llm.corpus import LABEL_FOLD, LANGUAGE_FOLD, Corpus
-from calltally.llm.language import identify_language, keep_languages, train_language_model
+from calltally.llm.language import UNKNOWN_ODDS, identify_language, keep_languages, train_language_model
 from calltally.llm.quality import fit_embeddings, keep_good_quality, score_quality, train_quality_model
 from calltally.llm.toxicity import non_negative_risk, score_toxicity, train_toxicity_model
 from tests.llm.texts import assert_clashes_kept, column, documents, numbered, odd_documents, prose, with_clashes
@@ -43,7 +43,8 @@ def test_language_posteriors_equal_naive_bayes_worked_out_without_hashing(spark)
         odds[language] = len(texts) * math.prod(chances)
     found = identify_language(numbered(spark, ["C, 12 b!"]), model).first()
     assert found.lang_pred == max(odds, key=odds.get)
-    assert found.score == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-4)
+    unknown = 3 * UNKNOWN_ODDS * 2 ** (-16 * len(ngrams("c b")))
+    assert found.score == pytest.approx(max(odds.values()) / (sum(odds.values()) + unknown), rel=1e-4)
 
 
 def test_held_out_languages_are_recognised(spark, medium_dir):
@@ -54,6 +55,14 @@ def test_held_out_languages_are_recognised(spark, medium_dir):
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.98
 
 
+def test_texts_in_a_script_that_was_never_learned_are_rejected(spark, small_dir):
+    corpus = Corpus(spark, small_dir)
+    model, foreign = corpus.language_model(), numbered(spark, ["это не английский текст", "これは別の言語です"])
+    assert keep_languages(foreign, model).isEmpty()
+    assert set(column(identify_language(foreign, model), "lang_pred")) <= set(model.languages)
+    assert keep_languages(corpus.table("documents"), model).count() == corpus.table("documents").count()
+
+
 def test_languages_of_odd_rows(spark):
     training = [(0, prose(0, 500), "ka", None), (1, prose(1, 500, OTHER_SYLLABLES), "zh", None), (2, "1", "no", None)]
     training += [(3, None, "ka", None), (4, "x", None, None)]
