@@ -21,10 +21,10 @@ FURNITURE_TAGS = frozenset(
     "aside button dialog footer form header iframe menu nav noscript object select svg template".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disqus footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored "
-    "subscribe toolbar".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr header login masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply "
+    "share sidebar signup social sponsor sponsored subscribe toolbar topbar trending".split()
 )
 
 #: Where a token stands: in furniture; in or beside the element that the page marks as its article; on a page without.
@@ -38,10 +38,13 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+#: Labels such as ``has-sidebar`` and ``tag-social`` tell what lies near an element or what it is about.
+_REMARK = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+", re.IGNORECASE)
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: A decimal reference far beyond Unicode. Python refuses to convert numbers of thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_HIDDEN = re.compile(r"\shidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
+_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 @dataclass
@@ -71,6 +74,9 @@ def tokenize(page: str) -> list[Token]:
     for element in _furniture(tokens, elements):
         for token in tokens[max(element.start, furniture_end) : element.end]:
             token.zone = FURNITURE
+        # However much markup it holds, a piece of furniture interrupts the text only once.
+        for token in tokens[max(element.start + 1, furniture_end) : element.end]:
+            token.count *= bool(token.text)
         furniture_end = max(furniture_end, element.end)
     if article := _marked_article(tokens, elements):
         for place, token in enumerate(tokens):
@@ -119,10 +125,10 @@ def _read(page: str) -> tuple[list[Token], list[_Element]]:
 
 def _furniture_signs(name: str, attributes: str, in_article: int) -> frozenset[str]:
     signs = FURNITURE_TAGS & {name}
-    if attributes and name not in ("html", "body", "main"):
-        words = _LABEL_WORD.findall(" ".join(_LABELS.findall(attributes)))
+    if attributes and name not in ("html", "body", "main", "h1", "h2", "h3", "h4"):
+        words = _LABEL_WORD.findall(_REMARK.sub("", " ".join(_LABELS.findall(attributes))))
         signs |= FURNITURE_WORDS.intersection(map(str.lower, words))
-        if _HIDDEN.search(attributes):
+        if _NO_DISPLAY.search(attributes) or {"hidden", "hidden="} & set(_QUOTED.sub("", attributes).split()):
             signs |= {"hidden"}
     # An article's own header holds its headline.
     return signs - {"header"} if in_article else signs

@@ -34,7 +34,9 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}</td><td>{article()}</td></tr><tr><td>{MENU} All rights</td></tr></table>",
     "interrupted": f"<article>{article(f'<div class=ad>{prose(7, 30)}</div><form>Join <input></form>')}</article>",
     "text beside the article": f"<article>{article()}</article><div><p>{prose(8, 150)}</p></div>",
-    "page-wide form": f'<form><div class="with-sidebar">{MENU}<div>{article()}</div></div></form>',
+    "page-wide form": f'<form><div class="sidebar-layout">{MENU}<div>{article()}</div></div></form>',
+    "links amid nameless text": "<div>" + article(f'<div class="related">{MENU}</div><p hidden>{prose(9, 9)}</p>'),
+    "labels about the text": f'<div class="post tag-social" title="a hidden cost">{article()}'.replace("h1", "h2"),
     "teaser": f"<div>{article()}</div><div>{MENU}<article>Read this next</article></div>",
 }
 
