@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from calltally.llm.features import each_text
 from calltally.llm.html_tokens import ARTICLE, FURNITURE, INLINE, LINK_WORDS, UNMARKED, WORDS, Token, tokenize
+from calltally.llm.samples import sample_by_lot
 from calltally.operators.arguments import require_columns, require_positive
 
 #: The most labelled pages from which weights are learned.
@@ -79,9 +80,7 @@ def learn_token_weights(
     label = F.col(label_column) if label_column else F.lit(None).cast("string")
     is_labelled = F.isnotnull("label") if label_column else F.col("html").rlike(r"(?i)<(article|main)\b")
     labelled = pages.select(html_column, label).toDF("html", "label").where(is_labelled)
-    lots = labelled.withColumn("lot", F.xxhash64("html", "label"))
-    drawn = lots.select("lot").distinct().orderBy("lot").limit(max_pages).agg(F.max("lot")).first()[0]
-    sample = lots.where(F.col("lot") <= F.lit(drawn)).distinct()
+    sample = sample_by_lot(labelled.withColumn("lot", F.xxhash64("html", "label")), max_pages).distinct()
 
     def count_tokens(batches):
         counts = Counter()

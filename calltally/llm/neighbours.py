@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from calltally.llm.cosine import Vectors, nearest_among
 from calltally.llm.forest import Forest
+from calltally.llm.samples import sample_by_lot
 from calltally.llm.tiles import in_tiles, runs, whole_tiles
 from calltally.operators import top_n_per_group
 from calltally.operators.arguments import require_columns, require_positive
@@ -66,10 +67,8 @@ def build_index(
     dimensions, count = lengths.first() or (1, 0)
     vectors = usable.where(F.size("vector") == dimensions)
 
-    # The sample is drawn on hashes of the ids, so that only the chosen vectors are moved.
-    lot = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 52))
-    lots = vectors.select(lot.alias("lot")).distinct().orderBy("lot").limit(sample_rows)
-    drawn = vectors.where(lot <= F.lit(lots.agg(F.max("lot")).first()[0]))
+    lot = F.xxhash64(F.lit(seed), "id")
+    drawn = sample_by_lot(vectors.withColumn("lot", lot), sample_rows)
     sample = _one_per_id(drawn).withColumn("lot", lot).toArrow().sort_by("lot")
     depth = max(0, round(math.log2(max(count, 1) / leaf_rows)))
     forest = Forest.grow(Vectors.of(sample, dimensions).units(), trees, depth, seed)

@@ -1,14 +1,15 @@
-"""Bounded, repeatable samples of whole texts, on which small models are fitted."""
+"""Bounded, repeatable samples on which small models are fitted."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from calltally.operators.arguments import require_positive
+from calltally.workspace import materialize, release
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,26 @@ class SampleBound:
         require_positive("characters", self.characters)
 
 
+def lowest_lots(lots: DataFrame, count: int) -> list[Row]:
+    """The ``count`` distinct rows with the lowest ``lot``, a 64-bit hash, in order.
+
+    Hashes are uniform, so their number tells how low a lot must be to have any chance. Only those are shuffled,
+    and what is collected grows neither with the rows nor with the tasks.
+    """
+    stored = materialize(lots)
+    (distinct,) = stored.agg(F.approx_count_distinct("lot")).first()
+    highest = min(2**64 * (2 * count + 100) // max(distinct, 1), 2**64 - 1) - 2**63
+    drawn = stored.where(F.col("lot") <= highest).distinct().orderBy("lot", *lots.columns).take(count)
+    release(stored)
+    return drawn
+
+
+def sample_by_lot(rows: DataFrame, count: int) -> DataFrame:
+    """The rows that have one of the ``count`` :func:`lowest_lots`."""
+    drawn = lowest_lots(rows.select("lot"), count)
+    return rows.where(F.col("lot") <= drawn[-1].lot) if drawn else rows.limit(0)
+
+
 def sample_texts(
     documents: DataFrame, labels: DataFrame | None, bound: SampleBound, seed: int, id_column: str, text_column: str
 ) -> pa.Table:
@@ -39,10 +60,9 @@ def sample_texts(
         lots = lots.withColumn("label", F.lit(0))
     else:
         lots = lots.join(labels.select(F.col(id_column).alias("id"), "label").dropna().distinct(), "id")
-    drawn = lots.select("lot", "label", "length").distinct().orderBy("lot", "label").limit(bound.rows)
 
     chosen, room = [], bound.characters
-    for lot, label, length in drawn.collect():
+    for lot, label, length in lowest_lots(lots.select("lot", "label", "length"), bound.rows):
         if length <= room:
             chosen.append({"lot": lot, "label": label})
             room -= length

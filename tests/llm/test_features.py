@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from calltally.llm import features
-from calltally.llm.samples import SampleBound, sample_texts
+from calltally.llm.samples import SampleBound, lowest_lots, sample_texts
 from calltally.llm.tiles import in_tiles, whole_tiles
 from tests.llm.texts import numbered, prose, words_of
 from tests.support import frame, rows_of
@@ -51,6 +51,11 @@ def test_a_sample_holds_whole_distinct_texts_within_its_bounds_whatever_the_part
     assert 1_900 < sum(map(len, short)) <= 2_000 and set(short) <= set(texts)
 
 
+def test_thinning_the_lots_first_does_not_change_the_draw(spark):
+    lots = spark.range(200_000).selectExpr("xxhash64(least(id, 130000)) AS lot")
+    assert lowest_lots(lots, 300) == lots.distinct().orderBy("lot").take(300)
+
+
 def test_each_probe_meets_each_entry_of_its_cell_once_in_tiles_of_bounded_size(spark):
     rows = [(cell, is_probe, n) for cell, size in ((1, 200), (2, 3)) for is_probe in (False, True) for n in range(size)]
     table = frame(spark, [(*row, row[0]) for row in rows], "cell long, is_probe boolean, n long, origin long")
