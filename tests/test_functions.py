@@ -83,7 +83,7 @@ def test_district_comes_from_the_leftmost_postcode(spark):
 
 def test_plain_names(spark):
     # The names are made up for the test.
-    people = {'JAN "Jo" de  Vos ': "jan de vos", "de Vos, J.": "j de vos", "Zoë\xa0Ek": "zoë ek", " ": ""}
+    people = {'JAN "Jo" de  Vos ': "jan de vos", "de Vos, J.": "j de vos", "Zoë\xa0Ek": "zoe ek", " ": ""}
     assert evaluate(spark, plain_person_name("x"), people) == people
     assert evaluate(spark, with_initial("x"), ["jan de vos", "vos"]) == {"jan de vos": "j de vos", "vos": "vos"}
     assert evaluate(spark, plain_company_name("x"), ['"MÖBEL" B.V., X']) == {'"MÖBEL" B.V., X': "möbelbv,x"}
