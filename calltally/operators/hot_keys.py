@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from calltally.operators.arguments import Names, name_list
 from calltally.session import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_partitions
-from calltally.workspace import materialize, release
+from calltally.workspace import materialize
 
 #: About how often a key that is just hot turns up in the sample from which the sizes are estimated.
 SIGHTINGS = 100
@@ -43,11 +43,13 @@ class HotKeys:
         seen = rows.select(F.col(column).alias(_KEY)).sample(share, seed=0).groupBy(_KEY).count()
         tasks = F.col("count") / (limit * share)
         pieces = F.least(F.ceil(tasks), F.lit(shuffle_partitions(spark))) * PIECES_PER_TASK
-        hot = materialize(seen.where(tasks > 1).select(_KEY, pieces.cast("int").alias(PIECES)))
-        if count := hot.count():
-            return cls(column, broadcast_if_small(hot, count))
-        release(hot)
-        return cls(column, None)
+        hot = seen.where(tasks > 1).select(_KEY, pieces.cast("int").alias(PIECES)).persist()
+        try:
+            count = hot.count()
+            # Both sides of a join must see the same keys even if the cache is lost, so they are stored.
+            return cls(column, broadcast_if_small(materialize(hot), count) if count else None)
+        finally:
+            hot.unpersist()
 
     def with_pieces(self, rows: DataFrame) -> DataFrame:
         """Add ``PIECES``, which is above 1 for the rows of a hot key."""

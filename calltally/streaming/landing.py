@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.files import Files
-from calltally.functions.dates import utc_date
+from calltally.functions.dates import month_number, utc_date
 from calltally.functions.numbers import as_age, as_count
 from calltally.operators import latest_per_key
 from calltally.sinks.screened import Screened, append_screened
 from calltally.sources.schemas import no_rows
 from calltally.streaming.job import StreamJob
 
+#: For each month number and day of the month, the first and last arrival time in microseconds.
+ArrivalDays = dict[tuple[int, int], tuple[int, int]]
+
 _DELIVERY = ["sale_id", "received_at"]
 _RAW_TEXT = {"raw_quantity": "quantity", "raw_age": "age"}
 _STORED = """
     sale_id bigint, received_at timestamp, caller_id bigint, company string, country string, product_sold string,
     quantity bigint, age int, sold_at timestamp, raw_quantity string, raw_age string,
-    destination string, received_day date, batch_id bigint
+    destination string, received_month int, received_days string, batch_id bigint
 """
 
 
@@ -29,14 +34,21 @@ class SalesLanding(StreamJob):
 
     Copies are dropped however late they come, while a later delivery of the same sale stays. The landed
     tables are the memory for that, in place of a state store that would hold every key forever. A copy has
-    the arrival time of its original, so a batch reads only the keys that arrived on its own days and at its own times.
+    the arrival time of its original, so a batch reads only the keys that arrived on its own days and times.
+
+    A batch gets a folder for each unbroken run of days in a month: a single day while the stream is live, and a
+    whole month, not thirty small files, while it catches up.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("received_day", utc_date("received_at"))
+        day = utc_date("received_at")
+        return stream.withColumns({"received_month": month_number(day), "day": F.dayofmonth(day)})
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        landed = self.possible_originals(rows).where(F.col("batch_id") < batch_id)
+        days = arrival_days(rows)
+        if not days:
+            return
+        landed = self.possible_originals(days).where(F.col("batch_id") < batch_id)
         is_refused = F.isnull("caller_id") | F.isnull("quantity")
         new = (
             latest_per_key(rows, _DELIVERY, "received_at")
@@ -44,30 +56,56 @@ class SalesLanding(StreamJob):
             .withColumnsRenamed({name: raw for raw, name in _RAW_TEXT.items()})
             .withColumns({"quantity": as_count("raw_quantity"), "age": as_age("raw_age")})
             .withColumns({raw: F.when(is_refused, F.col(raw)) for raw in _RAW_TEXT})
+            .withColumn("received_days", _run_of_days(days))
+            .drop("day")
         )
-        append_screened(new, is_refused, f"{self.folder}/sales", batch_id, by=["received_day"])
+        append_screened(new, is_refused, f"{self.folder}/sales", batch_id, by=["received_month", "received_days"])
 
     def read(self) -> DataFrame:
         """Both tables together, told apart by ``destination``."""
-        return self._stored().drop(*_RAW_TEXT, "received_day", "batch_id")
+        return self._stored(self._folders()).drop(*_RAW_TEXT, "received_month", "received_days", "batch_id")
 
     def tables(self) -> Screened:
         """The accepted sales, and the quarantine with the text of its numbers as delivered."""
-        accepted, quarantine = Screened.split(self._stored())
+        accepted, quarantine = Screened.split(self._stored(self._folders()))
         return Screened(accepted.drop(*_RAW_TEXT), quarantine)
 
-    def possible_originals(self, rows: DataFrame) -> DataFrame:
-        """The landed rows that arrived on a day of ``rows``, within the times that ``rows`` span on that day."""
-        micros = F.unix_micros("received_at")
-        spans = rows.groupBy(F.col("received_day").cast("string")).agg(F.min(micros), F.max(micros)).collect()
-        within = [f"received_at BETWEEN timestamp_micros({low}) AND timestamp_micros({high})" for _, low, high in spans]
-        return self._stored([day for day, *_ in spans]).where(" OR ".join(within) or "false")
-
-    def _stored(self, days: Sequence[str] | None = None) -> DataFrame:
-        """The landed rows, or those of the given days. The folders of other days are not even listed."""
-        root = f"{self.folder}/sales"
-        chosen = "" if days is None else f"/received_day={{{','.join(days)}}}"
-        folders = Files(self.spark).glob(f"{root}/destination=*{chosen}")
+    def possible_originals(self, days: ArrivalDays) -> DataFrame:
+        """The landed rows that arrived within the given times. The batches of other days are not even listed."""
+
+        def overlaps(folder: str) -> bool:
+            month, first, last = map(int, re.search(r"=(\d+)/received_days=(\d+)-(\d+)$", folder).groups())
+            return any((month, day) in days for day in range(first, last + 1))
+
+        months = ",".join({str(month) for month, _ in days})
+        folders = filter(overlaps, self._folders(f"/received_month={{{months}}}/received_days=*"))
+        within = (f"received_at BETWEEN timestamp_micros({a}) AND timestamp_micros({b})" for a, b in days.values())
+        return self._stored(list(folders)).where(" OR ".join(within))
+
+    def _folders(self, pattern: str = "") -> list[str]:
+        return Files(self.spark).glob(f"{self.folder}/sales/destination=*{pattern}")
+
+    def _stored(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, _STORED)
-        return self.spark.read.schema(_STORED).option("basePath", root).parquet(*folders)
+        return self.spark.read.schema(_STORED).option("basePath", f"{self.folder}/sales").parquet(*folders)
+
+
+def arrival_days(rows: DataFrame) -> ArrivalDays:
+    micros = F.unix_micros("received_at")
+    spans = rows.groupBy("received_month", "day").agg(F.min(micros), F.max(micros))
+    return {(month, day): (first, last) for month, day, first, last in spans.collect()}
+
+
+def _run_of_days(days: ArrivalDays) -> Column:
+    """For each row, the first and last of the consecutive ``days`` around its own, as in ``2-9``."""
+    runs = {}
+    for month, day in days:
+        first = last = day
+        while (month, first - 1) in days:
+            first -= 1
+        while (month, last + 1) in days:
+            last += 1
+        runs.setdefault(month, [None] * 32)[day] = f"{first}-{last}"
+    by_month = F.from_json(F.lit(json.dumps(runs)), "map<string,array<string>>")
+    return by_month[F.col("received_month").cast("string")][F.col("day")]

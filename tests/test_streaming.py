@@ -21,6 +21,7 @@ from calltally.streaming import (
     SalesLanding,
     SellingSessions,
 )
+from calltally.streaming.landing import arrival_days
 from tests.made_up import odd_tables
 from tests.support import assert_rows, at, count_of, frame, rows_of, stop_at_record, total_of, write_parquet
 
@@ -150,8 +151,8 @@ def test_a_resent_old_sale_is_looked_for_only_on_its_own_day(spark, tmp_path):
 
     for day in range(1, 9):
         job.apply(batch(day), day)
-    (read,) = job.possible_originals(batch(9).union(batch(2))).inputFiles()
-    assert "received_day=2025-03-02" in read
+    (read,) = job.possible_originals(arrival_days(batch(9).union(batch(2)))).inputFiles()
+    assert "received_month=202503/received_days=2-2/" in read
     job.apply(batch(9).union(batch(2)), 9)
     assert_rows(job.read().select("sale_id"), [(day,) for day in range(1, 10)])
 
