@@ -99,9 +99,9 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, html_column: str
     """Add ``text``: the blocks of the whole page's best-scoring region, one on each line.
 
     Character references are decoded and white space within a block becomes one space. Furniture that interrupts
-    the region, such as an advert between paragraphs, is left out. A page that is null or has no article gives an
-    empty text, and of equally good regions the first is taken. Every row stays, and a column that is already
-    named ``text`` is replaced. Nothing is shuffled.
+    the region, such as an advert between paragraphs, is left out. A page that is null or has nothing but links and
+    furniture gives an empty text, and of equally good regions the first is taken. Every row stays, and a column
+    that is already named ``text`` is replaced. Nothing is shuffled.
     """
     require_columns(pages, [html_column])
 
@@ -117,7 +117,7 @@ def main_text(page: str, weights: TokenWeights) -> str:
     kinds = [_kind(token.zone, token.name) for token in tokens]
     weight = {kind: weights.of(kind) for kind in set(kinds)}
     region = best_subsequence(weight[kind] * token.count for kind, token in zip(kinds, tokens))
-    if not region:
+    if not any(tokens[place].name == WORDS and tokens[place].count for place in region):
         return ""
     whole_blocks = range(tokens[region[0]].block, tokens[region[-1]].block + 1)
     return "\n".join(_block_texts(token for token in tokens if token.block in whole_blocks).values())

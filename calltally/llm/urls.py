@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltally.llm.columns import ascii_lower, let, with_fields
+from calltally.llm.columns import ascii_lower, with_fields
 from calltally.operators import HotKeys, salted_join
 from calltally.operators.arguments import require_columns, require_positive
 from calltally.operators.hot_keys import SALT
@@ -65,7 +65,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url_column: str = "url"
     """Add ``host``, ``path``, the longest fitting ``rule`` and its ``verdict``; the last two are null if none fits.
 
     Of equally long rules a blocking one wins. The rules are looked up by the host's suffixes, so a long list costs
-    no more per row than a short one.
+    little more per row than a short one.
     """
     require_columns(pages, [url_column])
     host, path = url_host(url_column), url_path(url_column)
@@ -174,26 +174,19 @@ def filter_urls(
 
 
 def _best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """A struct of ``rule`` and ``verdict``, found by trying each host suffix with each length of path in use."""
-    lengths = F.lit(sorted({len(rule.path) for rule in rules})).cast("array<int>")
+    """A struct of ``rule`` and ``verdict``, found by cutting the URL to each shape of rule in use."""
     # No host contains "#", so it keeps host and path apart.
     known = [f"{rule.host.lower()}#{rule.path}" for rule in rules]
     blocking = [name for name, rule in zip(known, rules) if rule.verdict == BLOCK]
-
-    def suffixes(labels: Column) -> Column:
-        return F.transform(labels, lambda _, n: F.array_join(F.slice(labels, n + 1, F.size(labels)), "."))
-
-    def names(prefixes: Column) -> Column:
-        hosts = let(F.split(host, r"\."), suffixes)
-        by_host = F.transform(hosts, lambda end: F.transform(prefixes, lambda start: F.concat_ws("#", end, start)))
-        return F.flatten(by_host)
+    shapes = sorted({(rule.host.count(".") + 1, len(rule.path)) for rule in rules})
+    cuts = [F.concat_ws("#", F.substring_index(host, ".", -labels), F.substring(path, 1, n)) for labels, n in shapes]
 
     def ranked(name: Column) -> Column:
         verdict = F.when(name.isin(blocking), BLOCK).otherwise(ALLOW)
         return F.struct(F.length(name), verdict.alias("verdict"), F.replace(name, F.lit("#")).alias("rule"))
 
-    tried = let(F.transform(lengths, lambda length: F.left(path, length)), names)
-    return F.array_max(F.transform(F.filter(tried, lambda name: name.isin(known)), ranked))
+    fitting = F.filter(F.array(*cuts).cast("array<string>"), lambda name: name.isin(known))
+    return F.array_max(F.transform(fitting, ranked))
 
 
 def _node(trusting: Column, host: str) -> Column:

@@ -112,7 +112,8 @@ def test_the_sample_pages_give_exactly_their_articles_even_without_the_marks(spa
 
 def test_odd_pages(spark):
     long = prose(1, 100_000)
-    cases = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), ("bare", "bare"), ("bare", "bare"), (f"<p>{long}", long)]
+    cases = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), (MENU, "")]
+    cases += [("bare", "bare"), ("bare", "bare"), (f"<p>{long}", long)]
     pages = with_clashes(frame(spark, [(page, "own text") for page, _ in cases], "html string, text string"))
     result = extract_main_text(pages, learn_token_weights(pages))
     assert_rows(result.select("html", "text"), cases)

@@ -32,6 +32,7 @@ def test_the_longest_fitting_rule_wins(spark):
         ("file:///net/", "", "/net/", None, None),
         ("example.net/en/", "", "", None, None),
         (None, "", "", None, None),
+        (f"http://{'a.' * 200_000}net/", f"{'a.' * 200_000}net", "/", "net/", BLOCK),
     ]
     assert_rows(apply_rules(frame(spark, [case[:1] for case in cases], "url string"), URL_RULES), cases)
 
