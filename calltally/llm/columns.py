@@ -33,10 +33,13 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumn(spare, fields).withColumns({name: F.col(spare)[name] for name in names}).drop(spare)
 
 
-def row_key(id_column: str, *content: str) -> Column:
+def row_key(rows: DataFrame, id_column: str, *content: str) -> Column:
     """A short stand-in for a row by which it is found again, even if its id is null or used twice."""
     digest = F.xxhash64(*content, *map(F.isnull, content))
-    return F.struct(F.col(id_column).alias("id"), digest.alias("digest"))
+    # Parquet makes fields nullable. Were they not so from the start, a join with a stored key would cast this one
+    # and shuffle its rows a second time.
+    id_type = rows.schema[id_column].dataType.simpleString()
+    return F.struct(id_column, digest).cast(f"struct<id:{id_type},digest:bigint>")
 
 
 def one_row_per_key(rows: DataFrame, key: Column) -> DataFrame:

@@ -135,7 +135,7 @@ def mix_documents(
     in id, source and text are copies of one document, which stands for all of them.
     """
     require_columns(documents, [id_column, source_column, text_column])
-    key = row_key(id_column, source_column, text_column)
+    key = row_key(documents, id_column, source_column, text_column)
     schedule = schedule_mix(documents, mixture, key, F.col(source_column), word_count(text_column))
     taken = materialize(schedule.select("key", "position").dropna(subset="position"))
     mixed = salted_join(taken, one_row_per_key(documents, key), "key")

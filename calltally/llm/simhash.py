@@ -86,7 +86,7 @@ def drop_near_duplicates(
     """
     members = _members(documents, shingle_words, max_distance, id_column, text_column)
     followers = materialize(members.where(F.col("key") != F.col("leader")).select("key").distinct())
-    rows = one_row_per_key(documents, row_key(id_column, text_column))
+    rows = one_row_per_key(documents, row_key(documents, id_column, text_column))
     return rows.join(followers, "key", "left_anti").select("row.*")
 
 
@@ -191,7 +191,7 @@ def _members(
 ) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the key of its group's ``leader``."""
     require_columns(documents, [id_column, text_column])
-    key, fingerprint = row_key(id_column, text_column), simhash(text_column, shingle_words)
+    key, fingerprint = row_key(documents, id_column, text_column), simhash(text_column, shingle_words)
     rows = materialize(documents.select(key.alias("key"), fingerprint.alias("fingerprint")))
     first = F.min(F.struct(F.isnull("key.id").alias("lacks_id"), "key")).alias("first")
     distinct = materialize(rows.groupBy("fingerprint").agg(first))

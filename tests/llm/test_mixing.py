@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from calltally.llm import queries
 from calltally.llm.mixing import Mixture, mix_documents, schedule_mix, source_targets, weights_by_name, weights_in_turn
 from tests.llm.texts import assert_clashes_kept, documents, odd_documents, with_clashes, words_of
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, plan_of, rows_of
 
 
 def plain_targets(source_sizes):
@@ -84,5 +84,11 @@ def test_a_budget_beyond_the_supply_takes_every_odd_row_with_words_in_every_epoc
     assert_clashes_kept(mixed, replaced=["position"])
 
 
+def test_texts_are_shuffled_once(spark, spread_out):
+    rows = documents(spark, [(n, f"text {n}", "en", "a") for n in range(4)])
+    plan = plan_of(mix_documents(rows, Mixture(weights_by_name({"a": 1}))))
+    assert plan.count("Exchange hashpartitioning") == 2, "one shuffle of the texts and one of the schedule"
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_documents(documents(spark, []), Mixture(weights_by_name({}, others=1))).isEmpty()
