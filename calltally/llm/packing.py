@@ -31,6 +31,7 @@ from calltally.workspace import materialize
 LENGTHS = (256, 512, 1024, 2048, 4096)
 LOAD_TOKENS = 1_000_000
 LOADS_PER_SHARD = 3
+_BYTES_PER_WORD = 6
 
 
 def training_costs(
@@ -83,7 +84,7 @@ def plan_sequences(
     """
     costs = _checked(documents, [id_column], costs, load_tokens)
     sized = materialize(documents.select(id_column, size).toDF("id", "size").select("id", F.col("size").cast("long")))
-    return _pack(sized, _pieces(sized, max(costs)), costs, load_tokens, separator=None)
+    return _pack(sized, F.greatest("size", F.lit(0)), costs, load_tokens, separator=None)
 
 
 def pack_texts(
@@ -100,7 +101,7 @@ def pack_texts(
     """
     costs = _checked(documents, [id_column, text_column], costs, load_tokens)
     sized = documents.select(id_column, text_column, word_count(text_column)).toDF("id", "text", "size")
-    return _pack(sized, _pieces(sized, max(costs)), costs, load_tokens, separator)
+    return _pack(sized, F.octet_length("text") / _BYTES_PER_WORD, costs, load_tokens, separator)
 
 
 def _checked(
@@ -131,9 +132,11 @@ def _pieces(sized: DataFrame, longest: int) -> DataFrame:
 
 
 def _pack(
-    sized: DataFrame, pieces: DataFrame, costs: dict[int, float], load_tokens: int, separator: str | None
+    sized: DataFrame, rough_size: Column, costs: dict[int, float], load_tokens: int, separator: str | None
 ) -> DataFrame:
-    (tokens,) = sized.agg(F.sum(F.greatest("size", F.lit(0)))).first()
+    """``rough_size`` only sets the number of shards; loads are cut by the true sizes."""
+    (tokens,) = sized.agg(F.sum(rough_size)).first()
+    pieces = _pieces(sized, max(costs))
     shards = max(1, math.ceil((tokens or 0) / (LOADS_PER_SHARD * load_tokens)))
     dealt = HotKeys.find(sized, "id").deal(pieces).withColumn("lot", F.xxhash64(*pieces.columns, SALT)).drop(SALT)
 
