@@ -4,7 +4,8 @@ Each pass shuffles the edges so that a node meets its neighbours, merges what is
 each block of edges, and keeps only the edges between the merged nodes. With fresh random priorities
 a constant share of the nodes disappears in every pass, so even a long chain takes a logarithmic
 number of passes (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
-Contractions", 2018). No task holds more than one block, however large a component is.
+Contractions", 2018). No task holds more than one block, however large a component is. Once
+the edges that are left fit a single block, one more pass finishes them.
 """
 
 from __future__ import annotations
@@ -28,19 +29,22 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     require_columns(edges, [left, right])
     edges = edges.select(F.col(left).alias("node"), F.col(right).alias("neighbour")).dropna()
-    levels, spent = [], []
+    levels, spent, fits_one_block = [], [], False
     for seed in itertools.count():
-        merged = materialize(_merge_within_blocks(edges, seed))
-        homes = merged.groupBy("node").agg(
-            F.min(F.when(F.col("at_home"), F.col("root"))).alias("component"),
-            (F.min("root") != F.max("root")).alias("is_bridge"),
-        )
-        homes = materialize(homes)
-        levels.append(homes.drop("is_bridge"))
+        merged = materialize(_merge_within_blocks(edges, seed, fits_one_block))
         release(*spent)
-        spent, bridges = [merged], homes.where("is_bridge")
-        if bridges.isEmpty():
+        homes = materialize(
+            merged.groupBy("node").agg(
+                F.min(F.when(F.col("at_home"), F.col("root"))).alias("component"),
+                F.when(F.min("root") != F.max("root"), F.count("*")).alias("bridged_blocks"),
+            )
+        )
+        levels.append(homes.drop("bridged_blocks"))
+        spent, bridges = [merged], homes.where(F.isnotnull("bridged_blocks"))
+        (edges_left,) = bridges.agg(F.sum("bridged_blocks")).first()
+        if not edges_left:
             break
+        fits_one_block = 2 * edges_left <= BLOCK_EDGES.of(edges.sparkSession)
         # A node has one row per block, so this join has no hot key.
         crossing = merged.join(bridges, "node").where(F.col("root") != F.col("component"))
         edges = crossing.select(
@@ -56,7 +60,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     return labels
 
 
-def _merge_within_blocks(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_within_blocks(edges: DataFrame, seed: int, fits_one_block: bool) -> DataFrame:
     """One row per node and block: its ``root`` there, and whether the block holds the node's own edges."""
     block_edges = BLOCK_EDGES.of(edges.sparkSession)
 
@@ -96,11 +100,11 @@ def _merge_within_blocks(edges: DataFrame, seed: int) -> DataFrame:
 
     reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     node_type = edges.schema["node"].dataType.simpleString()
+    both_ways = edges.select(F.inline(F.array(F.struct("node", "neighbour"), reverse)))
+    # Unlike a plain repartition, rebalancing splits the edges of a node that has very many.
+    dealt = both_ways.repartition(1) if fits_one_block else both_ways.hint("rebalance", "node")
     return (
-        edges.select(F.inline(F.array(F.struct("node", "neighbour"), reverse)))
-        # Unlike a plain repartition, this splits the edges of a node that has very many.
-        .hint("rebalance", "node")
-        .sortWithinPartitions("node")
+        dealt.sortWithinPartitions("node")
         .withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")})
         .mapInArrow(merge_blocks, f"node {node_type}, root {node_type}, at_home boolean")
     )
