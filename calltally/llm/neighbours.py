@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +28,13 @@ from calltally.llm.samples import sample_by_lot
 from calltally.llm.tiles import in_tiles, runs, whole_tiles
 from calltally.operators import top_n_per_group
 from calltally.operators.arguments import require_columns, require_positive
+from calltally.session import shuffle_partitions
 from calltally.workspace import materialize, release
 
 #: A cell is a subtree of 2**CELL_LEVELS leaves. A query's vector is shuffled once for each cell, not for each leaf.
 CELL_LEVELS = 7
 
+_TRIALS_PER_TASK = 32
 _MATCHES = "query_id long, id long, score double"
 
 
@@ -97,20 +99,24 @@ def leaves_for_recall(index: ForestIndex, k: int, recall: float = 0.97, trial_qu
             yield nearest_among(trials, Vectors.of(batch, forest.dimensions), everyone, k)
 
     truth = _ranked(index.rows.select("id", "vector").mapInArrow(compare_with_all, _MATCHES), k)
-    homes = index.rows.join(F.broadcast(truth), "id").select("query_id", "id", "leaves").collect()
-    living_in, missing = defaultdict(list), set()
-    for query_id, neighbour, leaves in homes:
-        missing.add((query_id, neighbour))
-        for leaf in leaves:
-            living_in[query_id, leaf].append((query_id, neighbour))
-
-    searches = dict(zip(trials.ids.tolist(), map(forest.leaves_near, trials.units())))
-    visited, tolerated = 0, max(0, 1 - recall) * len(missing)
-    while len(missing) > tolerated:
-        visited += 1
-        for query_id, leaves in searches.items():
-            missing.difference_update(living_in.get((query_id, next(leaves)), ()))
-    return max(visited, forest.trees)
+    neighbours = index.rows.join(F.broadcast(truth), "id")
+    homes = materialize(neighbours.groupBy("query_id").agg(F.collect_list("leaves").alias("homes")))
+    needed = math.ceil(min(recall, 1) * (homes.agg(F.sum(F.size("homes"))).first()[0] or 0))
+    units = dict(zip(trials.ids.tolist(), trials.units()))
+
+    def visits_to_each_neighbour(batches, patience: int):
+        for batch in batches:
+            for trial in batch.to_pylist():
+                route = itertools.islice(forest.leaves_near(units[trial["query_id"]]), patience)
+                yield pa.record_batch([pa.array(_first_visits(route, trial["homes"]), pa.int64())], ["visits"])
+
+    # A few neighbours may lie at the far end of the queue, so the trials go only as far as is needed.
+    spread, visits, patience = homes.repartition(math.ceil(trial_queries / _TRIALS_PER_TASK)), [], 4_096
+    while len(visits) < needed:
+        found = spread.mapInArrow(partial(visits_to_each_neighbour, patience=patience), "visits long")
+        visits, patience = sorted(row.visits for row in found.collect()), 8 * patience
+    release(homes)
+    return max([forest.trees, *visits[:needed]])
 
 
 def search_index(
@@ -162,6 +168,17 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return renamed.where(F.isnotnull("id") & finite & ((least != 0) | (greatest != 0)))
 
 
+def _first_visits(route: Iterable[int], homes: list[list[int]]) -> list[int]:
+    """After how many leaves of the route each row is first met, given the leaves that it lives in."""
+    visits = []
+    for count, leaf in enumerate(route, 1):
+        missing = [leaves for leaves in homes if leaf not in leaves]
+        visits += [count] * (len(homes) - len(missing))
+        if not (homes := missing):
+            break
+    return visits
+
+
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
 
@@ -200,7 +217,9 @@ def _search_leaves(
                 sides = (Vectors.of(side, forest.dimensions) for side in (probes, residents))
                 yield nearest_among(*sides, _meetings(probes["leaves"], residents["leaves"]), k)
 
-    routes = materialize(queries.mapInArrow(choose_leaves, f"{_ddl(queries)}, by_cell array<array<long>>"))
+    # Choosing leaves takes far longer than the queries' few bytes suggest, so Spark must not merge their partitions.
+    spread = queries.repartition(shuffle_partitions(queries.sparkSession), "id")
+    routes = materialize(spread.mapInArrow(choose_leaves, f"{_ddl(queries)}, by_cell array<array<long>>"))
     asking = routes.select("id", "vector", F.explode("by_cell").alias("leaves"), F.lit(True).alias("is_probe"))
     living = entries.withColumn("leaf", F.explode("leaves")).select("id", "vector", F.array("leaf"), F.lit(False))
     rows = asking.union(living).withColumn("cell", F.shiftright(F.col("leaves")[0], cell_levels))
