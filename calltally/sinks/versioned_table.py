@@ -39,6 +39,7 @@ class Version:
     batch_names: list[str] = field(default_factory=list)
     batch_number: int = -1
     notes: dict[str, int] = field(default_factory=dict)
+    columns: list[str] = field(default_factory=list)
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
@@ -55,7 +56,10 @@ class VersionedTable:
         self._latest = Version()
 
     def version(self, number: int | None = None) -> Version:
-        """The given version, by default the latest."""
+        """The given version, by default the latest.
+
+        :raises ValueError: if the folder holds a table with other columns.
+        """
         if number is not None:
             return Version(**self._files.read_record(self._record_path(number))) if number else Version()
         # The records are listed once. After that it is enough to look for the next, however long the history is.
@@ -63,6 +67,8 @@ class VersionedTable:
             self._latest = self.version(self._files.count(f"{self.path}/versions/*.json"))
         while self._files.exists(self._record_path(self._latest.number + 1)):
             self._latest = self.version(self._latest.number + 1)
+        if self._latest.number and self._latest.columns != self.schema.names:
+            raise ValueError(f"{self.path} holds another kind of table, with the columns {self._latest.columns}.")
         return self._latest
 
     def has_batch(self, batch: Batch) -> bool:
@@ -166,7 +172,8 @@ class VersionedTable:
         current = self._latest
         names = [*current.batch_names, batch] if isinstance(batch, str) else current.batch_names
         highest = max(current.batch_number, batch) if isinstance(batch, int) else current.batch_number
-        version = Version(current.number + 1, folders, names, highest, {**current.notes, **(notes or {})})
+        notes = {**current.notes, **(notes or {})}
+        version = Version(current.number + 1, folders, names, highest, notes, self.schema.names)
         self._files.create_record(self._record_path(version.number), asdict(version))
 
     def _record_path(self, number: int) -> str:

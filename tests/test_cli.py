@@ -58,6 +58,7 @@ def test_tidying_names_the_leftovers_of_earlier_runs(spark, odd_dir, tmp_path, c
     assert main(["query", "upsert_latest_sales", odd_dir, str(tmp_path)]) == 0
     leftover = tmp_path / "upsert_latest_sales" / "data" / "9-stopped"
     leftover.mkdir()
+    assert main(["tidy", "employees", str(tmp_path / "upsert_latest_sales")]) == 1
     assert main(["tidy", "sales", str(tmp_path / "upsert_latest_sales"), "--keep-versions", "1"]) == 0
     assert capsys.readouterr().out.split() == [str(leftover)] and leftover.exists()
 
