@@ -10,7 +10,14 @@ from tests.support import settings, write_tables
 @pytest.fixture(scope="session")
 def spark():
     """A local session that refuses any join which turns out to be a cross join."""
-    options = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g", "spark.sql.crossJoin.enabled": "false"}
+    options = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.crossJoin.enabled": "false",
+        "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, whose time goes into describing plans and compiling code.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[4]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
