@@ -137,7 +137,9 @@ def _pack(
     """``rough_size`` only sets the number of shards; loads are cut by the true sizes."""
     (tokens,) = sized.agg(F.sum(rough_size)).first()
     pieces = _pieces(sized, max(costs))
-    shards = max(1, math.ceil((tokens or 0) / (LOADS_PER_SHARD * load_tokens)))
+    needed = max(1, math.ceil((tokens or 0) / (LOADS_PER_SHARD * load_tokens)))
+    tasks = min(needed, shuffle_partitions(sized.sparkSession))
+    shards = tasks * math.ceil(needed / tasks)
     dealt = HotKeys.find(sized, "id").deal(pieces).withColumn("lot", F.xxhash64(*pieces.columns, SALT)).drop(SALT)
 
     # Copies of a row share a shard. Second copies queue after all first ones, so they seldom share a load as well.
@@ -145,7 +147,7 @@ def _pack(
     so_far = Window.partitionBy("shard").orderBy("copy", "lot").rowsBetween(Window.unboundedPreceding, 0)
     loads = (
         dealt.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
-        .repartitionById(min(shards, shuffle_partitions(sized.sparkSession)), "shard")
+        .repartitionById(tasks, "shard")
         .withColumn("copy", copy)
         .withColumn("load", F.floor(F.sum("length").over(so_far) / load_tokens) * shards + F.col("shard"))
     )
