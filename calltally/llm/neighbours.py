@@ -3,7 +3,8 @@
 The trees' splits are fitted on a bounded sample, and every row is then indexed in one leaf of each tree. A query
 takes its most promising leaves from a priority queue that all trees share. Queries and rows are shuffled to cells
 of neighbouring leaves, where each query is compared exactly with the rows of the leaves that it chose. Neither
-side is broadcast or collected, and a crowded cell is cut into tiles.
+side is broadcast or collected, and a crowded cell is cut into tiles. A search that visits a small part of the index
+shuffles only that part.
 
 How many leaves a query needs depends on the data, so that number is measured against brute force on a small sample.
 """
@@ -26,9 +27,9 @@ from calltally.llm.cosine import Vectors, nearest_among
 from calltally.llm.forest import Forest
 from calltally.llm.samples import sample_by_lot
 from calltally.llm.tiles import in_tiles, runs, whole_tiles
-from calltally.operators import top_n_per_group
+from calltally.operators import running_per_key, top_n_per_group
 from calltally.operators.arguments import require_columns, require_positive
-from calltally.session import shuffle_partitions
+from calltally.session import BROADCAST_ROWS, shuffle_partitions
 from calltally.workspace import materialize, release
 
 #: A cell is a subtree of 2**CELL_LEVELS leaves. A query's vector is shuffled once for each cell, not for each leaf.
@@ -41,7 +42,8 @@ _MATCHES = "query_id long, id long, score double"
 @dataclass(frozen=True)
 class ForestIndex:
     forest: Forest
-    #: A stored table of every usable row: ``id``, ``vector``, and ``leaves`` with its leaf in each tree.
+    #: A stored table of every usable row: ``id``, ``vector``, ``earlier_copies`` with the number of smaller ids that
+    #: have an equal vector, and ``leaves`` with its leaf in each tree.
     rows: DataFrame
     #: The random rows, in random order, on which the splits were fitted.
     sample: pa.Table
@@ -80,7 +82,10 @@ def build_index(
             leaves = forest.leaves_of(Vectors.of(batch, dimensions).units())
             yield batch.append_column("leaves", _lists(np.arange(len(batch) + 1) * trees, leaves.ravel()))
 
-    rows = materialize(_one_per_id(vectors).mapInArrow(route, f"{_ddl(vectors)}, leaves array<long>"))
+    distinct = materialize(_one_per_id(vectors).withColumn("one", F.lit(1)))
+    counted = running_per_key(distinct, "vector", ["id"], F.sum, "one", "earlier_copies").drop("one").fillna(0)
+    rows = materialize(counted.mapInArrow(route, f"{_ddl(counted)}, leaves array<long>"))
+    release(distinct)
     return ForestIndex(forest, rows, sample.drop_columns("lot"))
 
 
@@ -140,8 +145,7 @@ def search_index(
     usable = _usable(queries, id_column, vector_column).where(F.size("vector") == index.forest.dimensions)
     pending = materialize(_one_per_id(usable))
     # Equal vectors tie, so only those with the k + 1 least ids can ever be returned, however many copies there are.
-    by_id = index.rows.withColumn("lowness", -F.col("id").cast("decimal(20)"))
-    entries = materialize(top_n_per_group(by_id, "vector", "lowness", k + 1).drop("lowness", "rank"))
+    entries = index.rows.where(F.col("earlier_copies") <= k)
 
     answers = []
     while True:
@@ -152,7 +156,7 @@ def search_index(
             break
         answers.append(found.join(served, "query_id", "left_semi"))
         leaves *= 4
-    release(entries, pending)
+    release(pending)
     for earlier in answers:
         found = found.unionByName(earlier)
     return found.select("query_id", F.col("rank").cast("int"), F.col("id").alias(id_column), "score")
@@ -221,13 +225,25 @@ def _search_leaves(
     spread = queries.repartition(shuffle_partitions(queries.sparkSession), "id")
     routes = materialize(spread.mapInArrow(choose_leaves, f"{_ddl(queries)}, by_cell array<array<long>>"))
     asking = routes.select("id", "vector", F.explode("by_cell").alias("leaves"), F.lit(True).alias("is_probe"))
-    living = entries.withColumn("leaf", F.explode("leaves")).select("id", "vector", F.array("leaf"), F.lit(False))
+    living = _along(routes, entries).select("id", "vector", F.array("leaf"), F.lit(False))
     rows = asking.union(living).withColumn("cell", F.shiftright(F.col("leaves")[0], cell_levels))
     is_probe = F.col("is_probe")
     sizes = rows.groupBy("cell").agg(F.count_if(~is_probe).alias("entries"), F.count_if(is_probe).alias("probes"))
     return in_tiles(rows, sizes, "id", tile_rows).mapInArrow(rerank, _MATCHES)
 
 
+def _along(routes: DataFrame, entries: DataFrame) -> DataFrame:
+    """A row for each entry and ``leaf``, without the unvisited leaves if the others are few enough to broadcast.
+
+    Beyond that, sorting them out would take the very shuffle that it is meant to save.
+    """
+    homes = entries.withColumn("leaf", F.explode("leaves"))
+    visited = materialize(routes.select(F.explode(F.flatten("by_cell")).alias("leaf")).distinct())
+    if visited.count() > BROADCAST_ROWS.of(routes.sparkSession):
+        return homes
+    return homes.join(F.broadcast(visited), "leaf", "left_semi")
+
+
 def _meetings(visited: pa.ChunkedArray, homes: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each leaf of a tile, the places of the queries that visit it and of the rows that live in it."""
     visited = visited.combine_chunks()

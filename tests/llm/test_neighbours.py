@@ -1,5 +1,6 @@
 import itertools
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -7,8 +8,10 @@ import pytest
 from calltally.llm import queries
 from calltally.llm.forest import Forest
 from calltally.llm.neighbours import build_index, leaves_for_recall, search_index
+from calltally.llm.tiles import in_tiles
+from calltally.session import BROADCAST_ROWS
 from tests.llm.texts import with_clashes
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, settings
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
@@ -73,6 +76,16 @@ def test_clustered_vectors_need_few_leaves_even_if_a_third_are_copies(spark, spr
     assert [row[2] for row in sorted(found) if row[0] == 2_000] == [0, 2_001, 2_002, 2_003, 2_004]
 
 
+def test_a_single_query_moves_only_the_rows_of_its_leaves(spark):
+    embeddings = frame(spark, list(enumerate(unit_vectors(1_024, 8).tolist())), EMBEDDINGS)
+    index, query = build_index(embeddings, trees=4, leaf_rows=16), embeddings.where("vec_id = 0")
+    with mock.patch("calltally.llm.neighbours.in_tiles", wraps=in_tiles) as shuffle:
+        found = rows_of(search_index(index, query, 5, leaves=10))
+        with settings(spark, {BROADCAST_ROWS.key: 9}):
+            assert_rows(search_index(index, query, 5, leaves=10), found)
+    assert [call.args[0].where("not is_probe").count() for call in shuffle.call_args_list] == [10 * 16, 4 * 1_024]
+
+
 def test_a_query_with_too_few_candidates_searches_on(spark):
     rows = list(enumerate(unit_vectors(32, 5).tolist()))
     embeddings = frame(spark, rows, EMBEDDINGS)
