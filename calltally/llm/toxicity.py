@@ -9,6 +9,7 @@ Estimator", 2017).
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltally.llm.features import buckets_of, chained, each_text, sparse_product, stretches, word_hashes
+from calltally.llm.features import bucket_counts, buckets_of, chained, each_text, sparse_product, stretches, word_hashes
 from calltally.llm.samples import SampleBound, sample_texts
 from calltally.operators.arguments import require_columns
 
 TOXIC_SAMPLE = SampleBound(rows=3_000, characters=12_000_000)
 UNLABELLED_SAMPLE = SampleBound(rows=8_000, characters=32_000_000)
 #: A word's first letters are features too, so that its inflected forms share their evidence.
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (4, 5, 6)
+#: A term that comes again is more evidence, but one that a text keeps repeating must not decide alone.
+MAX_REPEATS = 3
 
 #: Keeps the length penalty near 0 unless long clean texts would be misjudged without it.
 _LENGTH_SHRINKAGE = 0.5
@@ -33,13 +36,25 @@ _WORD = re.compile(r"\w+")
 
 
 def terms(text: str, bits: int) -> Iterator[np.ndarray]:
-    """One array with the bucket of each distinct lower-cased word and stem. Padding cannot dilute an insult."""
-    words = set()
+    """One array with the bucket of each lower-cased word and stem, once for each of its first ``MAX_REPEATS`` uses.
+
+    Uses are counted, not averaged, so padding cannot dilute an insult.
+    """
+    words = Counter()
     for stretch in stretches(text):
         words.update(_WORD.findall(stretch.lower()))
-    stems = {word[:length] for length in STEM_LENGTHS for word in words if len(word) >= length}
-    hashes = [word_hashes(map(str.encode, words)), chained(word_hashes(map(str.encode, stems)), np.uint32(1))]
-    yield np.unique(buckets_of(np.concatenate(hashes), bits))
+    uses = np.minimum(np.fromiter(words.values(), np.int64), MAX_REPEATS)
+    hashes = [np.repeat(word_hashes(map(str.encode, words)), uses)]
+    # Text of a fixed width holds each word's first letters, and zeros after a shorter word.
+    width = max(STEM_LENGTHS)
+    letters = np.array(list(words), f"U{width}").view(np.uint32).reshape(-1, width)
+    stems = np.ones(len(words), np.uint32)
+    for length, letter in enumerate(letters.T, 1):
+        stems = chained(stems, letter)
+        if length in STEM_LENGTHS:
+            hashes.append(np.repeat(stems, uses * (letter > 0)))
+    buckets, counts = bucket_counts(buckets_of(part, bits) for part in hashes)
+    yield np.repeat(buckets, np.minimum(counts, MAX_REPEATS))
 
 
 @dataclass(frozen=True)
@@ -88,10 +103,14 @@ def fit_positive_unlabelled(
     prior: float,
     bits: int = 22,
     min_z: float = 2.5,
+    min_texts: int = 3,
     shrinkage: float = 0.006,
     steps: int = 300,
 ) -> ToxicityModel:
-    """Minimise the non-negative risk over the terms that are at least ``min_z`` deviations too common in positives."""
+    """Minimise the non-negative risk over the telling terms.
+
+    Those occur in at least ``min_texts`` positives, and are at least ``min_z`` deviations too common there.
+    """
     weights, log_odds = np.zeros(1 << bits, np.float32), float(np.log(prior / (1 - prior)))
     if not len(positives) or not len(unlabelled):
         return ToxicityModel(weights, 0.0, 0.0, log_odds, bits)
@@ -100,7 +119,7 @@ def fit_positive_unlabelled(
     lengths = np.log1p([len(text) for text in texts])
     excess = np.maximum(lengths - lengths.mean(), 0)
 
-    vocabulary = _telling_terms(texts[: len(positives)], texts[len(positives) :], prior, min_z, bits)
+    vocabulary = _telling_terms(texts[: len(positives)], texts[len(positives) :], prior, min_z, min_texts, bits)
     places = np.full(1 << bits, -1, np.int32)
     places[vocabulary] = np.arange(len(vocabulary))
     known = [found[found >= 0] for found in map(places.take, texts)]
@@ -156,14 +175,14 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _telling_terms(
-    positives: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, min_z: float, bits: int
+    positives: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, min_z: float, min_texts: int, bits: int
 ) -> np.ndarray:
     """Terms that are clearly more common in positives. Rare ones would only let the model memorise its examples."""
-    in_positives, in_unlabelled = np.zeros((2, 1 << bits), np.int32)
-    for counts, texts in ((in_positives, positives), (in_unlabelled, unlabelled)):
+    in_positives, in_unlabelled, support = np.zeros((3, 1 << bits), np.int32)
+    for counts, texts in ((in_positives, positives), (in_unlabelled, unlabelled), (support, map(np.unique, positives))):
         for text in texts:
-            counts[text] += 1
-    found = np.flatnonzero(in_positives)
+            np.add.at(counts, text, np.int32(1))
+    found = np.flatnonzero(support >= min_texts)
     # A term of toxic texts alone is 1 / prior times as common there, and a neutral one just as common.
     lifted = min(2, prior**-0.5) * in_positives.sum()
     expected = (lifted + 1) / (lifted + in_unlabelled.sum() + 2)

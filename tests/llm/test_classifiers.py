@@ -13,7 +13,13 @@ from calltally.llm import queries
 from calltally.llm.corpus import LABEL_FOLD, LANGUAGE_FOLD, Corpus
 from calltally.llm.language import UNKNOWN_ODDS, identify_language, keep_languages, train_language_model
 from calltally.llm.quality import fit_embeddings, keep_good_quality, score_quality, train_quality_model
-from calltally.llm.toxicity import non_negative_risk, score_toxicity, train_toxicity_model
+from calltally.llm.toxicity import (
+    fit_positive_unlabelled,
+    non_negative_risk,
+    score_toxicity,
+    terms,
+    train_toxicity_model,
+)
 from tests.llm.texts import assert_clashes_kept, column, documents, numbered, odd_documents, prose, with_clashes
 from tests.support import assert_rows, frame, plan_of, rows_of
 
@@ -144,9 +150,27 @@ def test_toxic_texts_that_nobody_confirmed_are_found_among_the_unlabelled(spark)
     assert_clashes_kept(result, replaced=["score"])
 
 
+def test_words_and_their_stems_count_up_to_three_times():
+    def counts(text):
+        return sorted(np.unique(next(terms(text, 22)), return_counts=True)[1])
+
+    assert counts("") == [] and counts("ox Ox, cat") == [1, 2] and counts("ox " * 1_000) == [3]
+    # Two words, the stems "crêp" and "crêpe" that they share, and the stem "crêpes".
+    assert counts("crêpe crêpes") == [1, 1, 1, 2, 2]
+
+
+def test_what_only_two_toxic_texts_say_is_not_learned(spark):
+    toxic = [f"{prose(n, 60)} {INSULTS[0]} {'harbour ' * 3 * (n < 2)}" for n in range(30)]
+    unlabelled = [*toxic, *(prose(n, 60) for n in range(30, 600))]
+    model = fit_positive_unlabelled(pa.array(toxic), pa.array(unlabelled), prior=0.05)
+    scored = score_toxicity(numbered(spark, ["", "harbour " * 3, INSULTS[0], f"{INSULTS[0]} " * 2]), model)
+    empty, harmless, once, twice = column(scored, "score")
+    assert empty == harmless < 0.5 < once < twice
+
+
 def test_held_out_toxicity_is_recognised(spark, large_dir):
     pairs = held_out_errors(queries.toxicity_scores(spark, large_dir), spark, large_dir, "toxic")
-    assert pairs[1, 1] > 0.85 * (pairs[1, 1] + pairs[1, 0])
+    assert pairs[1, 1] > 0.9 * (pairs[1, 1] + pairs[1, 0])
     assert pairs[0, 1] < 0.01 * pairs[0, 0]
 
 
