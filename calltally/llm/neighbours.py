@@ -149,7 +149,7 @@ def search_index(
 
     answers = []
     while True:
-        found = materialize(_ranked(_search_leaves(index.forest, entries, pending, k, leaves, tile_rows), k))
+        found = _search_leaves(index.forest, entries, pending, k, leaves, tile_rows)
         served = found.where(F.col("rank") == k).select("query_id")
         pending = materialize(pending.join(served.toDF("id"), "id", "left_anti"))
         if leaves >= index.forest.leaf_count or pending.isEmpty():
@@ -203,6 +203,7 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
 def _search_leaves(
     forest: Forest, entries: DataFrame, queries: DataFrame, k: int, leaves: int, tile_rows: int
 ) -> DataFrame:
+    """A stored table of each query's ``k`` best matches, ranked."""
     cell_levels = min(CELL_LEVELS, forest.depth)
 
     def choose_leaves(batches):
@@ -225,23 +226,19 @@ def _search_leaves(
     spread = queries.repartition(shuffle_partitions(queries.sparkSession), "id")
     routes = materialize(spread.mapInArrow(choose_leaves, f"{_ddl(queries)}, by_cell array<array<long>>"))
     asking = routes.select("id", "vector", F.explode("by_cell").alias("leaves"), F.lit(True).alias("is_probe"))
-    living = _along(routes, entries).select("id", "vector", F.array("leaf"), F.lit(False))
+    living = entries.withColumn("leaf", F.explode("leaves")).select("id", "vector", F.array("leaf"), F.lit(False))
     rows = asking.union(living).withColumn("cell", F.shiftright(F.col("leaves")[0], cell_levels))
     is_probe = F.col("is_probe")
-    sizes = rows.groupBy("cell").agg(F.count_if(~is_probe).alias("entries"), F.count_if(is_probe).alias("probes"))
-    return in_tiles(rows, sizes, "id", tile_rows).mapInArrow(rerank, _MATCHES)
-
-
-def _along(routes: DataFrame, entries: DataFrame) -> DataFrame:
-    """A row for each entry and ``leaf``, without the unvisited leaves if the others are few enough to broadcast.
-
-    Beyond that, sorting them out would take the very shuffle that it is meant to save.
-    """
-    homes = entries.withColumn("leaf", F.explode("leaves"))
-    visited = materialize(routes.select(F.explode(F.flatten("by_cell")).alias("leaf")).distinct())
-    if visited.count() > BROADCAST_ROWS.of(routes.sparkSession):
-        return homes
-    return homes.join(F.broadcast(visited), "leaf", "left_semi")
+    sizes = materialize(
+        rows.groupBy("cell").agg(F.count_if(~is_probe).alias("entries"), F.count_if(is_probe).alias("probes"))
+    )
+    visited = sizes.where(F.col("probes") > 0).select("cell")
+    # With more cells than can be broadcast, sorting out the others would take the very shuffle that it should save.
+    if visited.count() <= BROADCAST_ROWS.of(queries.sparkSession):
+        rows = rows.join(F.broadcast(visited), "cell", "left_semi")
+    found = materialize(_ranked(in_tiles(rows, sizes, "id", tile_rows).mapInArrow(rerank, _MATCHES), k))
+    release(routes, sizes)
+    return found
 
 
 def _meetings(visited: pa.ChunkedArray, homes: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -76,14 +76,15 @@ def test_clustered_vectors_need_few_leaves_even_if_a_third_are_copies(spark, spr
     assert [row[2] for row in sorted(found) if row[0] == 2_000] == [0, 2_001, 2_002, 2_003, 2_004]
 
 
-def test_a_single_query_moves_only_the_rows_of_its_leaves(spark):
-    embeddings = frame(spark, list(enumerate(unit_vectors(1_024, 8).tolist())), EMBEDDINGS)
-    index, query = build_index(embeddings, trees=4, leaf_rows=16), embeddings.where("vec_id = 0")
+def test_a_single_query_moves_only_the_cells_that_it_visits(spark):
+    embeddings = frame(spark, list(enumerate(unit_vectors(4_096, 16).tolist())), EMBEDDINGS)
+    index, query = build_index(embeddings, trees=4, leaf_rows=4), embeddings.where("vec_id = 0")
     with mock.patch("calltally.llm.neighbours.in_tiles", wraps=in_tiles) as shuffle:
-        found = rows_of(search_index(index, query, 5, leaves=10))
-        with settings(spark, {BROADCAST_ROWS.key: 9}):
-            assert_rows(search_index(index, query, 5, leaves=10), found)
-    assert [call.args[0].where("not is_probe").count() for call in shuffle.call_args_list] == [10 * 16, 4 * 1_024]
+        with mock.patch("calltally.llm.neighbours.release"):
+            found = rows_of(search_index(index, query, 2, leaves=4))
+        with settings(spark, {BROADCAST_ROWS.key: 3}):
+            assert_rows(search_index(index, query, 2, leaves=4), found)
+    assert [call.args[0].where("not is_probe").count() for call in shuffle.call_args_list] == [4 * 512, 4 * 4_096]
 
 
 def test_a_query_with_too_few_candidates_searches_on(spark):
