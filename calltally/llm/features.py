@@ -26,8 +26,8 @@ _FACTOR = np.uint32(0x9E3779B1)
 
 
 def each_text(texts: pa.Array) -> Iterator[str]:
-    """The texts one at a time, with null as empty."""
-    return (text.as_py() or "" for text in texts)
+    """The texts one at a time, with null as empty. Spark lets invalid UTF-8 through; such bytes read as U+FFFD."""
+    return (str(text.as_buffer(), "utf-8", "replace") if text.is_valid else "" for text in texts)
 
 
 def stretches(text: str) -> Iterator[str]:

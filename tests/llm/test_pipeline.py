@@ -1,6 +1,9 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from calltally.llm import queries
 from calltally.llm.corpus import Corpus
 from calltally.workspace import materialize
 from tests.llm.texts import assert_clashes_kept, column, documents, odd_documents, with_clashes, words_of
@@ -36,6 +39,17 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, medium_dir, large_d
     assert Counter(packed) == Counter(wanted)
 
 
+def test_invalid_utf8_stops_no_job(spark, small_dir, tmp_path):
+    # Made-up damage: every text and page ends in a lone Latin-1 byte.
+    corpus, stray, folder = Corpus(spark, small_dir), F.unhex(F.lit("E9")).cast("string"), str(tmp_path)
+    for table, name in (("documents", "text"), ("pages", "html")):
+        corpus.table(table).withColumn(name, F.concat(name, stray)).write.parquet(f"{folder}/{table}.parquet")
+    corpus.table("labels").write.parquet(f"{folder}/labels.parquet")
+    assert not corpus_pipeline.run(spark, folder).isEmpty()
+    assert len(column(queries.toxicity_scores(spark, folder), "score")) == corpus.table("documents").count()
+    assert min(column(queries.main_texts(spark, folder), "n_chars")) > 0
+
+
 def test_a_corpus_without_rows_gives_no_sequences(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         Corpus(spark, small_dir).table(name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
