@@ -41,7 +41,9 @@ def subword_features(text: str, bits: int) -> Iterator[np.ndarray]:
     for stretch in stretches(text):
         words = word_hashes(stretch.encode().split())
         pairs = chained(words[:-1], words[1:]) * (words[:-1] != words[1:])
-        yield buckets_of(np.concatenate([words, pairs, *character_ngrams(f" {stretch} ", 3, 4)]), bits)
+        yield buckets_of(np.concatenate([words, pairs]), bits)
+        for hashes in character_ngrams(f" {stretch} ", 3, 4):
+            yield buckets_of(hashes, bits)
 
 
 @dataclass(frozen=True)

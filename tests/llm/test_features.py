@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from calltally.llm import features
+from calltally.llm.quality import subword_features
 from calltally.llm.samples import SampleBound, lowest_lots, sample_texts
 from calltally.llm.tiles import in_tiles, whole_tiles
 from tests.llm.texts import numbered, prose, words_of
@@ -23,6 +24,11 @@ def test_long_texts_are_read_in_parts_without_losing_a_word_or_an_ngram(text):
     assert sorted(Counter(whole).values()) == sorted(ngrams.values())
 
 
+def test_a_long_text_without_spaces_gives_all_its_subwords_in_small_parts():
+    sizes = [len(part) for part in subword_features("字" * 1_000_000, 18)]
+    assert max(sizes) <= features.STRETCH and sum(sizes) == 1 + 1_000_000 + 999_999
+
+
 def test_the_sparse_product_equals_the_dense_one():
     def featurise(text):
         return (features.buckets_of(part, 6) for part in features.character_ngrams(text, 2, 3))
