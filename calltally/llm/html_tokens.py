@@ -15,6 +15,19 @@ INLINE = frozenset(
     "samp select small span strike strong sub sup svg time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: HTML elements whose end tag may be left out, and the start tags that end them in its place.
+ENDED_BY = {
+    "p": frozenset(
+        "address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer form "
+        "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table td th tr ul".split()
+    ),
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 
 #: Elements, and words of a class, id or role, that announce page furniture rather than the article.
 FURNITURE_TAGS = frozenset(
@@ -62,6 +75,8 @@ class Token:
 @dataclass
 class _Element:
     name: str
+    #: The name of the element itself or, if it is inline, of the nearest block around it.
+    container: str
     start: int
     end: int | None = None
     signs: frozenset[str] = frozenset()
@@ -98,6 +113,16 @@ def _read(page: str) -> tuple[list[Token], list[_Element]]:
             text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw))
             tokens.append(Token(LINK_WORDS if depth["a"] else WORDS, text, len(text.split()), block=block))
 
+    def container() -> str:
+        return stack[-1].container if stack else ""
+
+    def close(name: str) -> None:
+        # This also ends whatever was left open inside the element.
+        still_open = depth[name] - 1
+        while depth[name] > still_open:
+            stack[-1].end = len(tokens)
+            depth[stack.pop().name] -= 1
+
     for markup in _MARKUP.finditer(page):
         add_text(page[position : markup.start()])
         position = markup.end()
@@ -105,18 +130,17 @@ def _read(page: str) -> tuple[list[Token], list[_Element]]:
         if not name:
             continue
         name = name.lower()
+        while not closes and name in ENDED_BY.get(container(), ()):
+            close(container())
         block += name not in INLINE
         tokens.append(Token(name, block=block))
         if not closes and name not in VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            elements.append(_Element(name, len(tokens) - 1, signs=_furniture_signs(name, attributes, depth["article"])))
+            signs = _furniture_signs(name, attributes, depth["article"])
+            elements.append(_Element(name, container() if name in INLINE else name, len(tokens) - 1, signs=signs))
             stack.append(elements[-1])
             depth[name] += 1
         elif closes and depth[name]:
-            # An end tag also ends whatever was left open inside its element.
-            still_open = depth[name] - 1
-            while depth[name] > still_open:
-                stack[-1].end = len(tokens)
-                depth[stack.pop().name] -= 1
+            close(name)
     add_text(page[position:])
     for element in stack:
         element.end = len(tokens)

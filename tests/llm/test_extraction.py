@@ -37,6 +37,8 @@ LAYOUTS = {
     "page-wide form": f'<form><div class="sidebar-layout">{MENU}<div>{article()}</div></div></form>',
     "links amid nameless text": "<div>" + article(f'<div class="related">{MENU}</div><p hidden>{prose(9, 9)}</p>'),
     "labels about the text": f'<div class="post tag-social" title="a hidden cost">{article()}'.replace("h1", "h2"),
+    "advert without end tag": f"<article>{article(f'<p class=ad><b>{prose(7, 30)}')}</article>",
+    "cells without end tags": f"<table><tr class=nav><td>Home<tr><td class=sidebar>{prose(6, 90)}<td>{article()}",
     "teaser": f"<div>{article()}</div><div>{MENU}<article>Read this next</article></div>",
 }
 
@@ -62,6 +64,11 @@ def test_the_article_is_found_in_layouts_that_training_never_showed(learned, lay
     assert main_text(page, learned) == main_text(page, TokenWeights()) == "\n".join(BLOCKS)
 
 
+def test_a_list_item_ends_at_the_next_one_of_its_own_list():
+    items = "<li>first<li class=sponsored>Buy<ul><li>this<li>that</ul> now<li>last"
+    assert main_text(f"<article><ul>{items}</ul></article>", TokenWeights()) == "first\nlast"
+
+
 def test_references_white_space_and_inline_markup():
     page = (
         '<script>var end = "</p>";</script><style>p > a {}</style><article><!-- <p>hidden</p> -->'
@@ -71,7 +78,9 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page, TokenWeights()) == "Fish & chips <b> unbreakable, 1 < 2 café\none\ntwo &amp;"
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<nav>", "<b>x</i>", "<p a=b ", "&#9"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<nav>", "<b>x</i>", "<p a=b ", "&#9", "<b><hr>", "<li><p><i>"]
+)
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     main_text(piece * 50_000, TokenWeights())
