@@ -135,7 +135,9 @@ def _read(page: str) -> tuple[list[Token], list[_Element]]:
         block += name not in INLINE
         tokens.append(Token(name, block=block))
         if not closes and name not in VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            signs = _furniture_signs(name, attributes, depth["article"])
+            # Highlighted code has spans with labels such as "comment".
+            highlights = name == "span" and (depth["pre"] or depth["code"])
+            signs = frozenset() if highlights else _furniture_signs(name, attributes, depth["article"])
             elements.append(_Element(name, container() if name in INLINE else name, len(tokens) - 1, signs=signs))
             stack.append(elements[-1])
             depth[name] += 1
@@ -165,12 +167,20 @@ def _running(counts: Iterable[int]) -> list[int]:
 def _furniture(tokens: list[Token], elements: list[_Element]) -> list[_Element]:
     """Elements that look like furniture, unless they hold the headline and most of the text, like a page-wide form."""
     words = _running(token.count * (token.name == WORDS) for token in tokens)
-    headlines = _running(token.name in ("h1", "main") for token in tokens)
+    subheads = _running(token.name == "h2" for token in tokens)
+
+    def has_most_words(element: _Element) -> bool:
+        return 2 * (words[element.end] - words[element.start]) > words[-1]
+
+    # Many sites keep h1 for their own name and head the article with h2.
+    articles = (element for element in elements if element.name == "article" and has_most_words(element))
+    headed = {article.start for article in articles if subheads[article.end] > subheads[article.start]}
+    headlines = _running(token.name in ("h1", "main") or place in headed for place, token in enumerate(tokens))
 
     def wraps_the_page(element: _Element) -> bool:
         if element.signs & {"header", "masthead", "banner"} or headlines[element.end] == headlines[element.start]:
             return False
-        return 2 * (words[element.end] - words[element.start]) > words[-1]
+        return has_most_words(element)
 
     return [element for element in elements if element.signs and not wraps_the_page(element)]
 

@@ -39,6 +39,8 @@ LAYOUTS = {
     "labels about the text": f'<div class="post tag-social" title="a hidden cost">{article()}'.replace("h1", "h2"),
     "advert without end tag": f"<article>{article(f'<p class=ad><b>{prose(7, 30)}')}</article>",
     "cells without end tags": f"<table><tr class=nav><td>Home<tr><td class=sidebar>{prose(6, 90)}<td>{article()}",
+    "labels about the layout": '<header><h1>Site</h1></header><div class="sidebar-right"><article class=comments-open>'
+    f"{article().replace('h1', 'h2')}</article><aside>{prose(6, 40)}</aside></div>",
     "teaser": f"<div>{article()}</div><div>{MENU}<article>Read this next</article></div>",
 }
 
@@ -69,6 +71,11 @@ def test_a_list_item_ends_at_the_next_one_of_its_own_list():
     assert main_text(f"<article><ul>{items}</ul></article>", TokenWeights()) == "first\nlast"
 
 
+def test_comments_in_highlighted_code_are_no_reader_comments():
+    page = '<article><pre>x = 1 <span class="hljs-comment"># start</span></pre><span class="comments">3 replies</span>'
+    assert main_text(page, TokenWeights()) == "x = 1 # start"
+
+
 def test_references_white_space_and_inline_markup():
     page = (
         '<script>var end = "</p>";</script><style>p > a {}</style><article><!-- <p>hidden</p> -->'
