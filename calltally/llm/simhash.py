@@ -5,7 +5,11 @@ segment gets a hash table, each fingerprint looks up the small Hamming ball arou
 matches are checked on all 64 bits (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index
 Hashing", 2012). No link is missed.
 
-Texts are read once and never shuffled. Equal fingerprints are merged before the search, crowded buckets are cut
+Probes are never shuffled. A ball is divided into a few sectors, each of which leaves most of the segment's bits
+alone. Fingerprints that agree in those bits go to the same task, which then holds every bucket that the sector's
+probes can reach.
+
+Texts are read once and never shuffled. Equal fingerprints are merged before the search, crowded cells are cut
 into tiles, and a task passes on a spanning forest of the links that it finds, not the links themselves.
 """
 
@@ -24,16 +28,18 @@ from pyspark.sql import functions as F
 
 from calltally.llm.columns import one_row_per_key, row_key
 from calltally.llm.features import each_text, stretches
-from calltally.llm.tiles import in_tiles, runs, whole_tiles
+from calltally.llm.tiles import in_mutual_tiles, runs, whole_tiles
 from calltally.operators import connected_components, salted_join
 from calltally.operators.arguments import require_columns, require_positive
 from calltally.workspace import materialize, release
 
 BITS = 64
 HASH_SEED = 42
+#: A cell with more fingerprints than this is cut into tiles.
+TILE_ROWS = 20_000
 #: Shingles whose bits are counted at a time, and candidate pairs that are verified at a time.
 _SHINGLE_BLOCK, _PAIR_BLOCK = 60_000, 500_000
-#: About how many candidates can be verified in the time that it takes to shuffle one probe.
+#: About how many candidates can be verified for the cost of one probe, its share of the shuffle included.
 _PROBE_COST = 100
 
 
@@ -91,7 +97,7 @@ def drop_near_duplicates(
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, segments: int | None = None, tile_rows: int = 2_000
+    fingerprints: DataFrame, max_distance: int, segments: int | None = None, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Edges ``(left, right)`` that connect exactly what all pairs within ``max_distance`` bits would connect.
 
@@ -100,37 +106,22 @@ def hamming_links(
     """
     if not 0 <= max_distance < BITS // 2:
         raise ValueError(f"max_distance must lie between 0 and {BITS // 2 - 1}, not {max_distance!r}.")
-    if segments:
-        layout = cut_into_segments(segments, max_distance)
-    else:
-        layout = cheapest_segments(fingerprints.count(), max_distance)
-    keys = [
-        F.struct(F.lit(number).alias("segment"), segment.of("fingerprint").alias("bucket"))
-        for number, segment in enumerate(layout)
-    ]
-    tables = fingerprints.select("fingerprint", F.inline(F.array(*keys)))
-    home = F.xxhash64("segment", "bucket").alias("cell")
-    entries = tables.select("fingerprint", home, F.lit(False).alias("is_probe"))
-    probes = _around(tables, layout).select("fingerprint", "cell", F.lit(True).alias("is_probe"))
-
-    # Smaller buckets cannot crowd a cell even if they fill its whole ball.
-    noticeable = tile_rows / max(segment.ball_size for segment in layout)
-    large_buckets = tables.groupBy("segment", "bucket").count().where(F.col("count") > noticeable)
-    cell_sizes = (
-        _around(large_buckets, layout)
-        .groupBy("cell")
-        .agg(F.sum(F.when(F.col("flip") == 0, F.col("count"))).alias("entries"), F.sum("count").alias("probes"))
-    )
-    tiled = in_tiles(entries.union(probes), cell_sizes, "fingerprint", tile_rows)
+    count = fingerprints.count()
+    layout = cut_into_segments(segments, max_distance) if segments else cheapest_segments(count, max_distance)
+    sectors = [sector for segment in layout for sector in segment.sectors(min_cells=2 * count / tile_rows)]
+    homes = F.posexplode(F.array(*(sector.home("fingerprint") for sector in sectors))).alias("sector", "home")
+    placed = fingerprints.select("fingerprint", homes).withColumn("cell", F.xxhash64("sector", "home")).drop("home")
 
     def link_tiles(batches):
         for tiles in whole_tiles(batches):
-            for left, right in _candidates(tiles):
-                close = (np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance) & (left != right)
+            forest = np.empty((2, 0), np.int64)
+            for pairs in _candidates(tiles, sectors):
+                close = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64)) <= max_distance
                 if close.any():
-                    yield _spanning_forest(left[close], right[close])
+                    forest = _spanning_forest(np.hstack([forest, pairs[:, close]]))
+            yield pa.record_batch({"left": forest[0], "right": forest[1]})
 
-    return tiled.mapInArrow(link_tiles, "left long, right long").distinct()
+    return in_mutual_tiles(placed, "fingerprint", tile_rows).mapInArrow(link_tiles, "left long, right long").distinct()
 
 
 @dataclass(frozen=True)
@@ -150,8 +141,34 @@ class Segment:
         bits = [1 << bit for bit in range(self.width)]
         return [sum(chosen) for count in range(self.radius + 1) for chosen in itertools.combinations(bits, count)]
 
-    def of(self, fingerprint: str) -> Column:
-        return F.shiftrightunsigned(fingerprint, self.offset).bitwiseAND((1 << self.width) - 1)
+    def sectors(self, min_cells: float) -> list[Sector]:
+        """The ball in few sectors, each with enough fixed bits to tell ``min_cells`` apart, if the width allows.
+
+        The segment is cut into parts. A flip touches at most ``radius`` of them, so each such choice is a sector.
+        """
+        count = self.radius + 1
+        while count < self.width and 2 ** (self.width - self.radius * math.ceil(self.width / count)) < min_cells:
+            count += 1
+        cuts = [self.width * number // count for number in range(count + 1)]
+        parts = [(1 << end) - (1 << start) for start, end in itertools.pairwise(cuts)]
+        sectors, unclaimed = [], self.flips()
+        for free in itertools.combinations(parts, self.radius):
+            fixed = sum(parts) - sum(free)
+            sectors.append(Sector(self, fixed, tuple(flip for flip in unclaimed if not flip & fixed)))
+            unclaimed = [flip for flip in unclaimed if flip & fixed]
+        return sectors
+
+
+@dataclass(frozen=True)
+class Sector:
+    """Some of a segment's flips, none of which touches the bits ``fixed``."""
+
+    segment: Segment
+    fixed: int
+    flips: tuple[int, ...]
+
+    def home(self, fingerprint: str) -> Column:
+        return F.shiftrightunsigned(fingerprint, self.segment.offset).bitwiseAND(self.fixed)
 
 
 def cut_into_segments(count: int, max_distance: int) -> list[Segment]:
@@ -175,17 +192,6 @@ def cheapest_segments(fingerprints: int, max_distance: int) -> list[Segment]:
     return min((cut_into_segments(count, max_distance) for count in counts), key=cost)
 
 
-def _around(buckets: DataFrame, layout: list[Segment]) -> DataFrame:
-    """A row for each ``cell`` in the ball around each bucket. Of two buckets only the greater visits the other."""
-    flips = F.from_json(F.lit(str([segment.flips() for segment in layout])), "array<array<bigint>>")
-    visited = F.col("bucket").bitwiseXOR(F.col("flip"))
-    return (
-        buckets.withColumn("flip", F.explode(flips[F.col("segment")]))
-        .where(visited <= F.col("bucket"))
-        .withColumn("cell", F.xxhash64("segment", visited))
-    )
-
-
 def _members(
     documents: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
 ) -> DataFrame:
@@ -223,20 +229,33 @@ def _shingles(text: str, length: int) -> Iterator[bytes]:
     return map(b" ".join, zip(*(itertools.islice(copy, lag, None) for lag, copy in enumerate(copies))))
 
 
-def _candidates(tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each probe's fingerprint beside that of each entry of its tile, in blocks."""
-    tile, is_probe, fingerprints = (tiles[name].to_numpy() for name in ("tile", "is_probe", "fingerprint"))
-    entries, probes = fingerprints[~is_probe], fingerprints[is_probe]
-    starts, ends = (np.searchsorted(tile[~is_probe], tile[is_probe], side) for side in ("left", "right"))
-    for block in runs((ends - starts).cumsum() // _PAIR_BLOCK):
-        matches = ends[block] - starts[block]
+def _candidates(tiles: pa.Table, sectors: list[Sector]) -> Iterator[np.ndarray]:
+    """Each fingerprint above each that its probes find in its tile. Of two rows only the later finds the other."""
+    tile, numbers, fingerprints = (tiles[name].to_numpy() for name in ("tile", "sector", "fingerprint"))
+    tile = np.unique(tile, return_inverse=True)[1]
+    for number in np.unique(numbers):
+        sector, rows = sectors[number], np.flatnonzero(numbers == number)
+        offset, width = sector.segment.offset, sector.segment.width
+        buckets = (tile[rows] << width) | ((fingerprints[rows] >> offset) & ((1 << width) - 1))
+        order = np.argsort(buckets)
+        buckets, table = buckets[order], fingerprints[rows[order]]
+        for flip in sector.flips:
+            starts, ends = (np.searchsorted(buckets, buckets ^ flip, side) for side in ("left", "right"))
+            yield from _matches(table, starts, np.minimum(ends, np.arange(len(table))))
+
+
+def _matches(table: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """Each value of the table above those from its start to its end, in blocks of two rows."""
+    counts = np.maximum(ends - starts, 0)
+    for block in runs(counts.cumsum() // _PAIR_BLOCK):
+        matches = counts[block]
         places = np.repeat(ends[block] - matches.cumsum(), matches) + np.arange(matches.sum())
-        yield np.repeat(probes[block], matches), entries[places]
+        yield np.stack([np.repeat(table[block], matches), table[places]])
 
 
-def _spanning_forest(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """One edge from each linked fingerprint to the least that it can reach."""
-    nodes, codes = np.unique(np.concatenate([left, right]), return_inverse=True)
+def _spanning_forest(links: np.ndarray) -> np.ndarray:
+    """One edge from each linked fingerprint to the least that it can reach. The two rows hold the edges' ends."""
+    nodes, codes = np.unique(links.ravel(), return_inverse=True)
     ends, root = codes.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -245,4 +264,4 @@ def _spanning_forest(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
     moved = root != np.arange(len(nodes))
-    return pa.record_batch({"left": nodes[root[moved]], "right": nodes[moved]})
+    return np.stack([nodes[root[moved]], nodes[moved]])

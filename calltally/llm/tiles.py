@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltally.operators.hot_keys import broadcast_if_small
+from calltally.operators.hot_keys import SIGHTINGS, broadcast_if_small
 from calltally.session import shuffle_partitions
 from calltally.workspace import materialize
 
@@ -36,15 +36,30 @@ def in_tiles(rows: DataFrame, cell_sizes: DataFrame, key: str, tile_rows: int) -
     own = F.pmod(F.xxhash64(key), by_kind(F.col("down"), F.col("across")))
     spread = gridded.withColumn("other", F.explode(F.sequence(F.lit(0), by_kind(F.col("across"), F.col("down")) - 1)))
     tile = F.xxhash64("cell", by_kind(own, F.col("other")), by_kind(F.col("other"), own))
-    return (
-        spread.select(tile.alias("tile"), *rows.drop("cell").columns)
-        .repartition(shuffle_partitions(rows.sparkSession), "tile")
-        .sortWithinPartitions("tile", "is_probe")
-    )
+    return _by_tile(spread.select(tile.alias("tile"), *rows.drop("cell").columns), "is_probe")
+
+
+def in_mutual_tiles(rows: DataFrame, key: str, tile_rows: int) -> DataFrame:
+    """Like :func:`in_tiles` for rows that are entries and probes at once: any two of a ``cell`` share some ``tile``.
+
+    A crowded cell is dealt into groups of about ``tile_rows``, and every two groups form a tile. The rows of all
+    other cells are shuffled just once. Sizes are estimated from a sample, which only steers the layout.
+    """
+    stride = max(1, tile_rows // SIGHTINGS)
+    sighted = rows.where(F.pmod(F.hash(key), F.lit(stride)) == 0)
+    sizes = sighted.groupBy("cell").agg(F.ceil(F.count("*") * stride / tile_rows).alias("groups"))
+    crowded = materialize(sizes.where(F.col("groups") > 1))
+    grouped = rows.join(broadcast_if_small(crowded, crowded.count()), "cell", "left").fillna(1, ["groups"])
+
+    groups, other = F.col("groups"), F.col("other")
+    own = F.pmod(F.xxhash64(key), groups)
+    spread = grouped.withColumn("other", F.explode(F.sequence(F.lit(0), groups - 1)))
+    tile = F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
+    return _by_tile(spread.where((other != own) | (groups == 1)).select(tile.alias("tile"), *rows.drop("cell").columns))
 
 
 def whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Inside a task of :func:`in_tiles`: the same rows, cut only between tiles."""
+    """Inside a task that reads tiled rows: the same rows, cut only between tiles."""
     held = []
     for batch in filter(len, batches):
         tiles = batch["tile"].to_numpy()
@@ -61,3 +76,7 @@ def runs(values: np.ndarray) -> Iterator[slice]:
     """The stretches of equal neighbouring values."""
     cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
     return (slice(start, end) for start, end in zip(cuts, cuts[1:]) if end > start)
+
+
+def _by_tile(rows: DataFrame, *order: str) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "tile").sortWithinPartitions("tile", *order)

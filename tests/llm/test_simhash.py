@@ -7,6 +7,7 @@ import xxhash
 
 from calltally.llm import queries
 from calltally.llm.simhash import (
+    TILE_ROWS,
     cheapest_segments,
     cut_into_segments,
     drop_near_duplicates,
@@ -92,3 +93,29 @@ def test_no_spread_of_the_differing_bits_escapes_all_segments(max_distance):
 def test_segments_get_longer_as_the_table_grows():
     assert [segment.width for segment in cheapest_segments(10**6, 4)] == [22, 21, 21]
     assert [segment.width for segment in cheapest_segments(10**11, 4)] == [32, 32]
+
+
+@pytest.mark.parametrize("min_cells", [0, 2**12, 2**23, 2**40])
+def test_each_flip_lies_in_one_sector_and_leaves_its_fixed_bits_alone(min_cells):
+    for segment in [*cut_into_segments(2, 4), *cut_into_segments(3, 4), *cut_into_segments(64, 2)]:
+        sectors = segment.sectors(min_cells)
+        assert sorted(flip for sector in sectors for flip in sector.flips) == sorted(segment.flips())
+        assert not any(flip & sector.fixed for sector in sectors for flip in sector.flips)
+
+
+@pytest.mark.parametrize(("fingerprints", "copies"), [(10**6, 5), (10**11, 32)])
+def test_a_fingerprint_is_shuffled_a_few_times_into_cells_that_fit_a_tile(fingerprints, copies):
+    layout = cheapest_segments(fingerprints, 4)
+    sectors = [sector for segment in layout for sector in segment.sectors(2 * fingerprints / TILE_ROWS)]
+    assert len(sectors) == copies
+    assert all(fingerprints / 2 ** sector.fixed.bit_count() <= TILE_ROWS for sector in sectors)
+
+
+@pytest.mark.parametrize("segments", [2, 3])
+def test_lone_pairs_are_linked_wherever_their_bits_differ(spark, segments):
+    draw = random.Random(0)
+    firsts = [draw.getrandbits(64) for _ in range(5_000)]
+    pairs = [(a, a ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 5)))) for a in firsts]
+    table = frame(spark, [(value - (value >> 63 << 64),) for pair in pairs for value in pair], "fingerprint long")
+    edges = {frozenset((a % 2**64, b % 2**64)) for a, b in rows_of(hamming_links(table, 4, segments))}
+    assert edges == {frozenset((a, b)) for a, b in pairs if (a ^ b).bit_count() <= 4}
