@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import uuid
 import weakref
+from collections.abc import Callable
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,8 @@ from calltally.files import Files
 
 #: The folder of each table that :func:`materialize` has returned.
 _FOLDERS: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+#: The folders that the innermost running :func:`materialize_job` frees when it ends.
+_JOB_FOLDERS: ContextVar[list[tuple[Files, str]]] = ContextVar("job_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,13 +47,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, this gives later plans true sizes and lets them read single columns.
     """
     spark = rows.sparkSession
-    folder = Files(spark).temporary_folder(shared_folder(spark))
+    files = Files(spark)
+    folder = files.temporary_folder(shared_folder(spark))
+    _JOB_FOLDERS.get([]).append((files, folder))
     rows.write.parquet(f"{folder}/rows")
     table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _FOLDERS[table] = folder
     return table
 
 
+def materialize_job(job: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """:func:`materialize` the result of ``job(*arguments)``, and free every table that the job stored on its way.
+
+    They are freed if it fails, too. Tables that were stored before, or by other threads, stay.
+    """
+    context, folders = copy_context(), []
+    context.run(_JOB_FOLDERS.set, folders)
+    try:
+        return materialize(context.run(job, *arguments))
+    finally:
+        for files, folder in folders:
+            files.remove_own(folder)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the storage of results of :func:`materialize` that nothing will read again. Others are ignored."""
     for table in tables:

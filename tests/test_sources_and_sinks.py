@@ -12,7 +12,7 @@ from calltally.sinks import VersionedTable, write_csv, write_csv_per_value
 from calltally.sources import CsvFormat, Tables, read_csv, read_input
 from calltally.sources.csv_files import LOSSLESS
 from calltally.sources.schemas import EMPLOYEE_CALLS, only
-from calltally.workspace import materialize, release, shared_folder
+from calltally.workspace import materialize, materialize_job, release, shared_folder
 from tests.support import assert_rows, csv_files, csv_records, frame, rows_of, settings, stop_at_record
 
 DEPARTMENTS = only(EMPLOYEE_CALLS, ["id", "area"])
@@ -181,6 +181,26 @@ def test_only_the_librarys_own_folders_are_removed(spark, tmp_path):
     assert theirs.count() == 3
 
 
+def test_a_job_leaves_only_its_result_and_a_failed_job_nothing(spark, tmp_path):
+    def doubled(rows):
+        return materialize(rows.selectExpr("2 * id as id"))
+
+    def quadrupled(rows):
+        return doubled(materialize_job(doubled, rows))
+
+    def failing(rows):
+        doubled(rows)
+        raise InterruptedError
+
+    with mock.patch("calltally.workspace.shared_folder", return_value=str(tmp_path)):
+        given = materialize(spark.range(3))
+        result = materialize_job(quadrupled, given)
+        with pytest.raises(InterruptedError):
+            materialize_job(failing, given)
+    assert len(list(tmp_path.iterdir())) == 2
+    assert_rows(given.union(result), [(0,), (1,), (2,), (0,), (4,), (8,)])
+
+
 def test_a_cluster_must_name_its_shared_folder(spark):
     def session(master, options):
         context = mock.Mock(master=master, getCheckpointDir=lambda: None, _jvm=spark._jvm, _jsc=spark._jsc)
