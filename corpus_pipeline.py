@@ -15,7 +15,7 @@ from calltally.llm.mixing import mix_documents
 from calltally.llm.packing import pack_texts
 from calltally.llm.quality import keep_good_quality
 from calltally.llm.simhash import drop_near_duplicates
-from calltally.workspace import materialize, release
+from calltally.workspace import materialize_job, release
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +56,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
     Each result is written as Parquet to the shared checkpoint folder and read again, so a lost executor costs only
-    its running tasks. It is removed as soon as the next one is complete.
+    its running tasks. Once it is complete, the stage's helper tables and the previous result are removed.
     """
     docs = Corpus(spark, sf_dir).table("documents")
     for _, stage in STAGES:
-        kept = materialize(stage(spark, docs, sf_dir))
+        kept = materialize_job(stage, spark, docs, sf_dir)
         release(docs)
         docs = kept
     return docs

@@ -1,4 +1,5 @@
 from collections import Counter
+from unittest import mock
 
 from pyspark.sql import functions as F
 
@@ -39,6 +40,13 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, medium_dir, large_d
     assert Counter(packed) == Counter(wanted)
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, small_dir, tmp_path):
+    with mock.patch("calltally.workspace.shared_folder", return_value=str(tmp_path)):
+        sequences = corpus_pipeline.run(spark, small_dir)
+    assert len(list(tmp_path.iterdir())) == 1
+    assert sum(column(sequences, "tokens")) == len(words_of(" ".join(column(sequences, "text")))) > 0
+
+
 def test_invalid_utf8_stops_no_job(spark, small_dir, tmp_path):
     # Made-up damage: every text and page ends in a lone Latin-1 byte.
     corpus, stray, folder = Corpus(spark, small_dir), F.unhex(F.lit("E9")).cast("string"), str(tmp_path)
