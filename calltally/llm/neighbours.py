@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltally.llm.cosine import Vectors, nearest_among
@@ -30,7 +30,7 @@ from calltally.llm.tiles import in_tiles, runs, whole_tiles
 from calltally.operators import running_per_key, top_n_per_group
 from calltally.operators.arguments import require_columns, require_positive
 from calltally.session import BROADCAST_ROWS, shuffle_partitions
-from calltally.workspace import materialize, release
+from calltally.workspace import materialize, materialize_job, release
 
 #: A cell is a subtree of 2**CELL_LEVELS leaves. A query's vector is shuffled once for each cell, not for each leaf.
 CELL_LEVELS = 7
@@ -82,11 +82,11 @@ def build_index(
             leaves = forest.leaves_of(Vectors.of(batch, dimensions).units())
             yield batch.append_column("leaves", _lists(np.arange(len(batch) + 1) * trees, leaves.ravel()))
 
-    distinct = materialize(_one_per_id(vectors).withColumn("one", F.lit(1)))
-    counted = running_per_key(distinct, "vector", ["id"], F.sum, "one", "earlier_copies").drop("one").fillna(0)
-    rows = materialize(counted.mapInArrow(route, f"{_ddl(counted)}, leaves array<long>"))
-    release(distinct)
-    return ForestIndex(forest, rows, sample.drop_columns("lot"))
+    def routed() -> DataFrame:
+        counted = _with_earlier_copies(vectors)
+        return counted.mapInArrow(route, f"{_ddl(counted)}, leaves array<long>")
+
+    return ForestIndex(forest, materialize_job(routed), sample.drop_columns("lot"))
 
 
 def leaves_for_recall(index: ForestIndex, k: int, recall: float = 0.97, trial_queries: int = 256) -> int:
@@ -187,6 +187,27 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _with_earlier_copies(vectors: DataFrame) -> DataFrame:
+    """One row per id, with ``earlier_copies``. A row that shares neither its id nor its vector stays where it is."""
+    single, repeated = _split_off_repeats(vectors, F.col("id"))
+    alone, copies = _split_off_repeats(single.union(materialize(_one_per_id(repeated))), F.xxhash64("vector"))
+    ones = materialize(copies.withColumn("one", F.lit(1)))
+    counted = running_per_key(ones, "vector", ["id"], F.sum, "one", "earlier_copies").drop("one")
+    return counted.unionByName(alone, allowMissingColumns=True).fillna(0)
+
+
+def _split_off_repeats(rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` is sure to occur once, and all the others. Only keys are shuffled.
+
+    If too many keys repeat to broadcast them, sorting the rows out would take a shuffle too, so all count as others.
+    """
+    repeated = materialize(rows.groupBy(key.alias("repeated")).count().where(F.col("count") > 1).drop("count"))
+    if repeated.count() > BROADCAST_ROWS.of(rows.sparkSession):
+        return rows.limit(0), rows
+    lookup, matches = F.broadcast(repeated), key == F.col("repeated")
+    return rows.join(lookup, matches, "left_anti"), rows.join(lookup, matches, "left_semi")
+
+
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 

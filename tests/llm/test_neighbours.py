@@ -87,6 +87,15 @@ def test_a_single_query_moves_only_the_cells_that_it_visits(spark):
     assert [call.args[0].where("not is_probe").count() for call in shuffle.call_args_list] == [4 * 512, 4 * 4_096]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_each_id_is_indexed_once_and_counts_the_copies_before_it(spark, broadcast_rows):
+    common, other, lone = [1.0, 0.0], [2.0, 1.0], [3.0, 1.0]
+    rows = [(5, common), (1, other), (1, common), (3, [1.0, -0.0]), (4, other), (4, other), (2, lone)]
+    with settings(spark, {BROADCAST_ROWS.key: broadcast_rows}):
+        indexed = build_index(frame(spark, rows, EMBEDDINGS)).rows.select("id", "vector", "earlier_copies")
+    assert sorted(rows_of(indexed)) == [(1, common, 0), (2, lone, 0), (3, common, 1), (4, other, 0), (5, common, 2)]
+
+
 def test_a_query_with_too_few_candidates_searches_on(spark):
     rows = list(enumerate(unit_vectors(32, 5).tolist()))
     embeddings = frame(spark, rows, EMBEDDINGS)
