@@ -11,6 +11,7 @@ from calltally.insights.products import bought_together
 from calltally.models.history import sales_before
 from calltally.operators import sort_numbered, top_n_per_group
 from calltally.operators.arguments import require_positive
+from calltally.session import BROADCAST_ROWS, TASK_CANDIDATES
 from calltally.workspace import materialize
 
 #: Added to a product's number of buyers, so that a rare product's few coincidences count for little.
@@ -33,18 +34,17 @@ def recommend(call_sales: DataFrame, cutoff: date, n: int = 3, min_affinity: flo
     history = sales_before(call_sales, cutoff, ["company", "product_sold"])
     purchases = materialize(history.groupBy("company", "product_sold").agg(F.log1p(F.count("*")).alias("habit")))
     buyers = purchases.groupBy("product_sold").count()
-    places = sort_numbered(buyers, "count", ascending=False, ties="product_sold", position="place").drop("count")
-    products = materialize(places.join(_pulls(purchases, places, min_affinity), "product_sold", "left"))
+    ranked = sort_numbered(buyers, "count", ascending=False, ties="product_sold", position="place")
+    places = ranked.drop("count")
+    products = materialize(ranked.join(_pulls(purchases, places, min_affinity), "product_sold", "left"))
 
     # From here on a product is its place by popularity, and a company's rows stay in one partition.
-    nth = F.row_number().over(Window.partitionBy("company").orderBy("product_sold"))
     first_popular = F.when(F.col("nth") == 1, _without_pull(*range(1, n + 1))).otherwise(F.array())
     next_popular, itself = _without_pull(F.col("nth") + n), _without_pull(F.col("place"))
     candidates = F.concat(F.coalesce("pulls", F.array()), first_popular, next_popular, itself)
     score = F.sum(F.col("habit") * F.col("affinity")) + POPULARITY_WEIGHT / F.col("offer")
     offers = (
-        purchases.withColumn("nth", nth)
-        .join(products, "product_sold")
+        _by_company(purchases, products, n)
         .select("company", "place", "habit", F.inline(candidates))
         .groupBy("company", "offer")
         # Nine decimals hide the noise from the order of summing, which would otherwise break ties.
@@ -55,6 +55,22 @@ def recommend(call_sales: DataFrame, cutoff: date, n: int = 3, min_affinity: flo
     return best.join(places, F.col("offer") == F.col("place")).select("company", "rank", "product_sold", "score")
 
 
+def _by_company(purchases: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    """Each company's ``nth`` purchase with its product, in enough partitions to score them in little memory.
+
+    Spark would size the partitions by the purchases, but a task holds the many candidates that each one turns into.
+    """
+    spark = purchases.sparkSession
+    width = F.coalesce(F.array_size("pulls"), F.lit(0)) + n + 2
+    entries, most_candidates = products.agg(F.sum(width), F.sum(width * F.col("count"))).fillna(0).first()
+    tasks = max(most_candidates // TASK_CANDIDATES.of(spark) + 1, spark.sparkContext.defaultParallelism)
+    nth = F.row_number().over(Window.partitionBy("company").orderBy("product_sold"))
+    products = products.drop("count")
+    if entries > BROADCAST_ROWS.of(spark):
+        return purchases.join(products, "product_sold").repartition(tasks, "company").withColumn("nth", nth)
+    return purchases.repartition(tasks, "company").withColumn("nth", nth).join(F.broadcast(products), "product_sold")
+
+
 def _without_pull(*places: Column | int) -> Column:
     offers = [F.lit(place).cast("bigint").alias("offer") for place in places]
     return F.array([F.struct(offer, F.lit(0.0).alias("affinity")) for offer in offers])

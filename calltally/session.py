@@ -29,6 +29,8 @@ HOT_KEY_ROWS = Setting("spark.calltally.hotKeyRows", 100_000)
 BROADCAST_ROWS = Setting("spark.calltally.broadcastRows", 3_000_000)
 #: The most graph edges that one task holds in memory at a time.
 BLOCK_EDGES = Setting("spark.calltally.blockEdges", 2_000_000)
+#: About how many candidate offers one task scores.
+TASK_CANDIDATES = Setting("spark.calltally.taskCandidates", 1_000_000)
 
 #: Set to true, these make the ready-made queries compare ids as text, and allow line breaks in quoted CSV fields.
 TEXT_IDS = "spark.calltally.textIds"

@@ -15,9 +15,10 @@ from calltally.models.history import start_of
 from calltally.models.recommendations import recommend
 from calltally.models.repeat_purchase import repeat_probabilities
 from calltally.models.segments import working_styles
+from calltally.session import BROADCAST_ROWS, TASK_CANDIDATES
 from calltally.sources import Tables
 from calltally.sources.schemas import CALL_SALES
-from tests.support import amount_of, assert_rows, at, count_of, duck, employees, frame, rows_of
+from tests.support import amount_of, assert_rows, at, count_of, duck, employees, frame, rows_of, settings
 
 OCTOBER, DECEMBER = at("2025-10-01"), at("2025-12-01")
 
@@ -137,6 +138,16 @@ def test_recommendations_beat_popularity_on_later_purchases(spark, medium_dir):
     assert len({company for company, _, product, _ in offers if product in later.get(company, ())}) > 1.3 * popular_hits
 
 
+@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS.default, 0])
+def test_more_companies_are_scored_in_more_tasks_and_not_in_larger_ones(spark, broadcast_rows):
+    columns = ["string(id div 2) AS company", "string(id % 11) AS product_sold", "timestamp'2025-01-02' AS sold_at"]
+    sales = spark.range(2_000).selectExpr(*columns)
+    with settings(spark, {TASK_CANDIDATES.key: 500, BROADCAST_ROWS.key: broadcast_rows}):
+        offers = rows_of(recommend(sales, OCTOBER.date()).withColumn("task", F.spark_partition_id()))
+    assert len(offers) == 3_000 and max(Counter(task for *_, task in offers).values()) < 250
+    assert_rows(recommend(sales, OCTOBER.date()), [offer[:-1] for offer in offers])
+
+
 def test_every_company_in_the_history_gets_a_probability(spark, data_dir):
     times = {}
     for company, sold_at in complete_sales(data_dir, "company, sold_at"):
