@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import operator
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from calltally.functions.numbers import floor_divide
 from calltally.operators import latest_per_key
 from calltally.operators.arguments import require_positive
+from calltally.session import BROADCAST_ROWS
 from calltally.sinks.versioned_table import Batch, VersionedTable, partitions_of
 
 log = logging.getLogger(__name__)
@@ -22,6 +24,8 @@ MAX_PARTITIONS = 16_384
 #: as far as that leaves each range a number of rows within the bounds below.
 FIRST_BATCH_PARTITIONS = 32
 MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 50_000, 20_000_000
+#: Picking out the rows of contested keys pays if a batch has at most this many such keys per row.
+MAX_CONTESTED_SHARE = 0.25
 
 _NULL_KEY_PARTITION = -1
 _LARGEST_KEY = 2**63 - 1
@@ -49,24 +53,31 @@ class KeyedTable:
     def merge(self, rows: DataFrame, batch: Batch) -> None:
         """Insert new keys and replace older versions. Named batches may come in any order, and more than once.
 
+        A pass over the keys alone finds the contested ones, which repeat in the batch or are stored already. If
+        they are few, only their rows are compared, and all others are shuffled just once, to be written.
+
         :param batch: the batch's name or number. A restarted job skips the batches that it had completed.
         """
         if self.table.has_batch(batch):
             log.info("%s already holds batch %s", self.table.path, batch)
             return
-        arrived = latest_per_key(rows.select(self.table.schema.names).to(self.table.schema), self._key, self._version)
-        if not self.table.partitions():
-            self._start(arrived, self._first_width(rows), batch)
-            return
         # Once the batch is cached Spark knows its size, and sends a small one to the stored rows.
-        arrived.persist()
-        try:
-            partition = self._partition(self._width())
-            stored = self.table.read_for_change(partitions_of(arrived, partition))
-            added = self._compared(arrived, stored, operator.le, "left_anti")
-            self.table.change(added, self._compared(stored, arrived, operator.lt, "left_semi"), partition, batch)
-        finally:
-            arrived.unpersist()
+        arrived = rows.select(self.table.schema.names).to(self.table.schema).persist()
+        with ExitStack() as cached:
+            cached.callback(arrived.unpersist)
+            partition = self._partition(self._width()) if self.table.partitions() else None
+            touched = [] if partition is None else partitions_of(arrived, partition)
+            contested = self._contested_keys(arrived, self.table.read(touched)).persist()
+            cached.callback(contested.unpersist)
+            most = min(BROADCAST_ROWS.of(self.table.spark), arrived.count() * MAX_CONTESTED_SHARE)
+            picked = F.broadcast(contested) if contested.count() <= most else None
+            unrivalled, latest = self._split(arrived, picked)
+            if partition is None:
+                self._start(unrivalled.unionByName(latest), self._first_width(rows), batch)
+                return
+            stored = self.table.read_for_change(touched, picked)
+            added = unrivalled.unionByName(self._compared(latest, stored, operator.le, "left_anti"))
+            self.table.change(added, self._compared(stored, latest, operator.lt, "left_semi"), partition, batch)
         log.info("Stored batch %s in %s", batch, self.table.path)
 
     def compact(self) -> None:
@@ -80,6 +91,20 @@ class KeyedTable:
         self.compact()
         return self.table.remove_unused(keep_versions)
 
+    def _contested_keys(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        """The keys that arrived more than once, or that arrived and are stored."""
+        keys = arrived.select(self._key, F.lit(True).alias("_arrived")).union(stored.select(self._key, F.lit(False)))
+        is_contested = (F.bool_or("_arrived") & (F.count("*") > 1)).alias("_contested")
+        return keys.dropna().groupBy(self._key).agg(is_contested).where("_contested").select(self._key)
+
+    def _split(self, arrived: DataFrame, contested: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The rows that need no comparing, and the latest of each other key. Without ``contested`` all need it."""
+        if contested is None:
+            return arrived.limit(0), latest_per_key(arrived, self._key, self._version)
+        keyed, keyless = arrived.where(F.isnotnull(self._key)), arrived.where(F.isnull(self._key))
+        rivals = keyed.join(contested, self._key, "left_semi").unionByName(keyless)
+        return keyed.join(contested, self._key, "left_anti"), latest_per_key(rivals, self._key, self._version)
+
     def _compared(self, rows: DataFrame, others: DataFrame, compare: Callable, how: str) -> DataFrame:
         """Join each row to the others of its key with whose version its own compares in the given way."""
         version = F.struct(*self._version)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from calltally.files import Files
+from calltally.operators.hot_keys import broadcast_if_small
 from calltally.sources.schemas import no_rows
 
 #: A batch's name, or its number in a stream. Numbers only rise, so the highest stands for all before it.
@@ -84,11 +85,15 @@ class VersionedTable:
         """The latest complete table, or only the given partitions of it."""
         return self.read_for_change(partitions).drop(*_ROW_ID)
 
-    def read_for_change(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """Like :meth:`read`, with the hidden columns by which :meth:`change` takes rows back."""
-        wanted = set(self.partitions() if partitions is None else partitions)
-        added, removed = _by_change(folder for folder in self.version().folders if _partition(folder) in wanted)
+    def read_for_change(self, partitions: Collection[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, with the hidden columns by which :meth:`change` takes rows back.
+
+        :param keys: keep only the rows that agree with one of these in its columns, before anything is shuffled.
+        """
+        added, removed = self._folders_of(self.partitions() if partitions is None else partitions)
         rows = self._read_folders(added)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
         return rows.join(self._read_folders(removed), _ROW_ID, "left_anti") if removed else rows
 
     def changes(self, earlier: Version, later: Version) -> tuple[DataFrame, DataFrame]:
@@ -126,7 +131,11 @@ class VersionedTable:
     def compact(self, partition: Column) -> None:
         """Write each partition that several batches have touched anew, in few files and without superseded rows."""
         if scattered := self.partitions(min_folders=2):
-            self.replace_partitions(self.read(scattered), partition, scattered, None)
+            rows, removed = map(self._read_folders, self._folders_of(scattered))
+            if count := removed.count():
+                # Where the ids can go to the rows, these are shuffled only once, to be written.
+                rows = rows.join(broadcast_if_small(removed.select(_ROW_ID), count), _ROW_ID, "left_anti")
+            self.replace_partitions(rows, partition, scattered, None)
 
     def remove_unused(self, keep_versions: int = 2) -> list[str]:
         """Clear away the folders that the latest ``keep_versions`` don't use, those of stopped attempts too.
@@ -163,6 +172,10 @@ class VersionedTable:
         )
         return self._list_folders(folder.rpartition("/")[2])
 
+    def _folders_of(self, partitions: Collection[int]) -> tuple[list[str], list[str]]:
+        wanted = set(partitions)
+        return _by_change(folder for folder in self.version().folders if _partition(folder) in wanted)
+
     def _list_folders(self, attempt: str = "*") -> list[str]:
         paths = self._files.glob(f"{self.path}/data/{attempt}/change=*/part=*")
         return ["/".join(path.split("/")[-4:]) for path in paths]
