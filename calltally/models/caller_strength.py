@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltally.functions.numbers import as_count
 from calltally.operators import HotKeys
 from calltally.operators.arguments import require_positive
-from calltally.session import BROADCAST_ROWS
-from calltally.workspace import materialize
+from calltally.operators.hot_keys import SALT
+from calltally.workspace import materialize, release
 
 #: The effects are stored after this many sweeps, which bounds the work that a lost executor can undo.
 SWEEPS_PER_STAGE = 3
 
-#: Takes one side's effects and returns the links with their ``effect``.
-_Spread = Callable[[DataFrame], DataFrame]
-
 
 def caller_strengths(call_sales: DataFrame, sweeps: int = 10, shrinkage: float = 5.0) -> DataFrame:
     """Each caller's ``strength``: 1.2 means orders a fifth larger than the same companies give to others.
@@ -29,14 +23,12 @@ def caller_strengths(call_sales: DataFrame, sweeps: int = 10, shrinkage: float =
     keeps callers with few sales close to 1.
 
     Sales are reduced to one link per caller and company. Within a stage Spark reuses the shuffled links,
-    so a sweep moves only effects and partial sums.
+    so a sweep moves only effects and partial sums, and only between executors.
     """
     require_positive("sweeps", sweeps)
     links = _links(call_sales)
-    mean, caller_count = links.agg(
-        F.coalesce(F.try_divide(F.sum("log_total"), F.sum("sales")), F.lit(0.0)), F.approx_count_distinct("caller_id")
-    ).first()
-    spread_callers, spread_companies = _joins(links, caller_count)
+    (mean,) = links.agg(F.coalesce(F.try_divide(F.sum("log_total"), F.sum("sales")), F.lit(0.0))).first()
+    busy_callers, key_accounts = HotKeys.find(links, "caller_id"), HotKeys.find(links, "company")
 
     unexplained = F.sum(F.col("log_total") - F.col("sales") * (F.col("effect") + mean))
     refitted = (unexplained / (F.sum("sales") + shrinkage)).alias("effect")
@@ -45,27 +37,33 @@ def caller_strengths(call_sales: DataFrame, sweeps: int = 10, shrinkage: float =
         callers = with_company_effects.groupBy("caller_id").agg(refitted)
         if sweep and sweep % SWEEPS_PER_STAGE == 0:
             callers = materialize(callers)
-        with_company_effects = spread_companies(spread_callers(callers).groupBy("company").agg(refitted))
+        companies = _attach(links, callers, busy_callers).groupBy("company").agg(refitted)
+        with_company_effects = _attach(links, companies, key_accounts)
     callers = with_company_effects.groupBy("caller_id").agg(F.sum("sales").alias("sale_rows"), refitted)
     return callers.select("caller_id", "sale_rows", F.exp("effect").alias("strength"))
 
 
 def _links(call_sales: DataFrame) -> DataFrame:
-    """The ``sales`` and ``log_total`` per caller and company."""
+    """The ``sales`` and ``log_total`` per caller and company. Companies are numbered, so that no sweep moves names."""
     sales = call_sales.select("caller_id", "company", as_count("quantity").alias("quantity"))
-    return materialize(
+    named = materialize(
         sales.where(F.isnotnull("caller_id") & F.isnotnull("company") & (F.col("quantity") > 0))
         .groupBy("caller_id", "company")
         .agg(F.count("*").alias("sales"), F.sum(F.ln("quantity")).alias("log_total"))
     )
+    number = F.monotonically_increasing_id().cast("decimal(18,0)")
+    numbers = materialize(named.select("company").distinct().withColumn("number", number))
+    numbered = _attach(named, numbers, HotKeys.find(named, "company"))
+    links = materialize(numbered.select("caller_id", F.col("number").alias("company"), "sales", "log_total"))
+    release(named, numbers)
+    return links
 
 
-def _joins(links: DataFrame, caller_count: int) -> tuple[_Spread, _Spread]:
-    """How the callers' and the companies' effects reach the links. Key accounts and busy callers are split."""
-    key_accounts = HotKeys.find(links, "company")
-    if caller_count > BROADCAST_ROWS.of(links.sparkSession):
-        return partial(HotKeys.find(links, "caller_id").join, links), partial(key_accounts.join, links)
-    if key_accounts.table is None:
-        # Each company fits one task, so its effect is computed where it is needed and a sweep is one shuffle.
-        links = links.repartition("company")
-    return lambda callers: links.join(F.broadcast(callers), "caller_id"), partial(key_accounts.join, links)
+def _attach(links: DataFrame, lookup: DataFrame, hot: HotKeys) -> DataFrame:
+    """Give each link its caller's or company's row of ``lookup``. Key accounts and busy callers are split.
+
+    The join is a merge at every size: a broadcast would gather all effects in one process, anew for each sweep.
+    """
+    if hot.table is None:
+        return links.join(lookup.hint("merge"), hot.column)
+    return hot.deal(links).join(hot.repeat(lookup).hint("merge"), [hot.column, SALT]).drop(SALT)

@@ -51,6 +51,14 @@ def test_caller_strength_splits_key_accounts_and_forces_no_hash_table(spread_out
     assert "ShuffledHashJoin" not in plan and re.search(r"hashpartitioning\(company#\d+, _salt", plan)
 
 
+def test_caller_strength_never_gathers_the_effects_to_broadcast_them(spark):
+    sales = spark.range(200).selectExpr("id % 20 AS caller_id", "string(id % 7) AS company", "string(id) AS quantity")
+    strengths = caller_strengths(sales, sweeps=3)
+    assert len(strengths.collect()) == 20
+    plan = plan_of(strengths)
+    assert "isFinalPlan=true" in plan and "Broadcast" not in plan
+
+
 def test_the_leaderboard_needs_no_range_sort(spark, small_dir):
     call_sales = Tables(spark, small_dir).call_sales
     with mock.patch.object(type(call_sales), "repartitionByRange", side_effect=AssertionError):
