compact_sales_table: read each file once for the inventory

Symptom: Taking the inventory of a tidied table read all of its rows twice.
Evidence: On 2.06 million deliveries, that one stage read 4,000,000 rows for a table of 2,000,000, a third of all rows the query read.
Fix: Current rows now count as stored rows too, and the storage scan opens only the other files: old versions, leftovers and copies of superseded rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 860 -> 854 s, shuffle 3.92 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 17.24 -> 11.32 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3275 -> 2945 s, shuffle 23.57 -> 23.80 GB, spill 0.00 -> 0.00 GB, read 103.56 -> 68.02 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 960 -> 754 s, shuffle 3.92 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 17.17 -> 11.27 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -26,11 +26,12 @@ class SalesTable(KeyedTable):
     def inventory(self) -> DataFrame:
         """Per UTC month of sale: the table's sales and units, and the ``stored_rows`` that its files hold for them."""
         current = self.read().select("sold_at", count_or_zero("quantity").alias("units"))
-        both = current.unionByName(self.table.read_storage().select("sold_at"), allowMissingColumns=True)
+        others = self.table.read_storage(skip_current=True).select("sold_at")
+        both = current.unionByName(others, allowMissingColumns=True)
         return both.groupBy(utc_month("sold_at").alias("sale_month")).agg(
             F.count("units").alias("sale_count"),
             F.coalesce(F.sum("units"), F.lit(0)).alias("total_quantity"),
-            F.count_if(F.isnull("units")).alias("stored_rows"),
+            F.count("*").alias("stored_rows"),
         )
 
 

@@ -152,9 +152,15 @@ class VersionedTable:
         paths = sorted(f"{self.path}/{folder}" for folder in unused)
         return [path for path in paths if not self._files.remove_own(path)]
 
-    def read_storage(self) -> DataFrame:
-        """The rows of all data files, whether any version uses them or not."""
-        return self._read_folders(self._list_folders()).drop(*_ROW_ID)
+    def read_storage(self, skip_current: bool = False) -> DataFrame:
+        """The rows of all data files, whether any version uses them or not.
+
+        :param skip_current: leave out the rows of :meth:`read`, whose files then need not be opened.
+        """
+        added, removed = _by_change(self.version().folders if skip_current else [])
+        rows = self._read_folders(set(self._list_folders()) - set(added))
+        # The skipped files also hold superseded rows. Each was taken back by writing one exact copy of it.
+        return rows.unionByName(self._read_folders(removed)).drop(*_ROW_ID)
 
     def _write(self, added: DataFrame, removed: DataFrame | None, partition: Column) -> list[str]:
         number = self.version().number + 1
