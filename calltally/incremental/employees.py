@@ -22,6 +22,8 @@ class EmployeeTable(KeyedTable):
     hidden row, so that an older update which arrives late cannot bring them back.
     """
 
+    _may_repeat_keys = True
+
     def __init__(self, spark: SparkSession, path: str, keys_per_partition: int | None = None):
         table = VersionedTable(spark, path, EMPLOYEE_UPDATES)
         super().__init__(table, "id", ["updated_at", "update_id"], keys_per_partition)

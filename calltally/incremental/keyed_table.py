upsert_latest_sales: find new and superseded rows in one pass

Symptom: Each merge scanned the stored key ranges three times and picked the latest version of each contested sale twice.
Evidence: Added and superseded rows came from two joins that each ran both inputs again, with five broadcasts of the same keys and a separate pass to count the batch. On 2.06 million deliveries, 409,370 stored rows were each read three times.
Fix: One window over a sale's arrived and stored row now yields both. Rows are counted while their ranges are found, and only ranges with contested keys are read again. The joins stay for batches with many contested keys and for tables that may repeat a key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 606 -> 630 s, shuffle 1.87 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 12.78 -> 8.70 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2319 -> 2056 s, shuffle 11.22 -> 11.38 GB, spill 0.00 -> 0.00 GB, read 76.76 -> 52.28 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 1 GB of input CPU 623 -> 599 s, shuffle 1.87 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 12.72 -> 8.66 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -7,7 +7,7 @@ import operator
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltally.functions.numbers import floor_divide
@@ -41,6 +41,9 @@ class KeyedTable:
     :param keys_per_partition: the width of a range. It is fixed by the first batch.
     """
 
+    #: Merges store each key once. A table that starts from other rows may hold a key any number of times.
+    _may_repeat_keys = False
+
     def __init__(self, table: VersionedTable, key: str, version: Sequence[str], keys_per_partition: int | None = None):
         self.table = table
         self._key = key
@@ -61,23 +64,26 @@ class KeyedTable:
         if self.table.has_batch(batch):
             log.info("%s already holds batch %s", self.table.path, batch)
             return
+        is_first = not self.table.partitions()
         # Once the batch is cached Spark knows its size, and sends a small one to the stored rows.
         arrived = rows.select(self.table.schema.names).to(self.table.schema).persist()
         with ExitStack() as cached:
             cached.callback(arrived.unpersist)
-            partition = self._partition(self._width()) if self.table.partitions() else None
-            touched = [] if partition is None else partitions_of(arrived, partition)
+            width = self._first_width(rows) if is_first else self._width()
+            partition = self._partition(width)
+            touched = partitions_of(arrived, partition)
             contested = self._contested_keys(arrived, self.table.read(touched)).persist()
             cached.callback(contested.unpersist)
-            most = min(BROADCAST_ROWS.of(self.table.spark), arrived.count() * MAX_CONTESTED_SHARE)
-            picked = F.broadcast(contested) if contested.count() <= most else None
+            contested_ranges = partitions_of(contested, partition)
+            most = min(BROADCAST_ROWS.of(self.table.spark), touched.total() * MAX_CONTESTED_SHARE)
+            picked = F.broadcast(contested) if contested_ranges.total() <= most else None
             unrivalled, latest = self._split(arrived, picked)
-            if partition is None:
-                self._start(unrivalled.unionByName(latest), self._first_width(rows), batch)
+            if is_first:
+                self._start(unrivalled.unionByName(latest), width, batch)
                 return
-            stored = self.table.read_for_change(touched, picked)
-            added = unrivalled.unionByName(self._compared(latest, stored, operator.le, "left_anti"))
-            self.table.change(added, self._compared(stored, latest, operator.lt, "left_semi"), partition, batch)
+            stored = self.table.read_for_change(contested_ranges, picked)
+            in_pairs = picked is not None and not self._may_repeat_keys
+            self.table.change(unrivalled, self._compared(latest, stored, in_pairs), partition, batch)
         log.info("Stored batch %s in %s", batch, self.table.path)
 
     def compact(self) -> None:
@@ -101,11 +107,29 @@ class KeyedTable:
         """The rows that need no comparing, and the latest of each other key. Without ``contested`` all need it."""
         if contested is None:
             return arrived.limit(0), latest_per_key(arrived, self._key, self._version)
-        keyed, keyless = arrived.where(F.isnotnull(self._key)), arrived.where(F.isnull(self._key))
-        rivals = keyed.join(contested, self._key, "left_semi").unionByName(keyless)
-        return keyed.join(contested, self._key, "left_anti"), latest_per_key(rivals, self._key, self._version)
+        key, match = F.col(self._key), F.col("_contested_key")
+        unrivalled = arrived.where(key.isNotNull()).join(contested, self._key, "left_anti")
+        matched = arrived.join(contested.toDF("_contested_key"), key == match, "left")
+        rivals = matched.where(match.isNotNull() | key.isNull()).select(arrived.columns)
+        return unrivalled, latest_per_key(rivals, self._key, self._version)
+
+    def _compared(self, latest: DataFrame, stored: DataFrame, in_pairs: bool) -> DataFrame:
+        """The rows of ``latest`` that are new or newer than what is stored, and the stored rows that they supersede.
 
-    def _compared(self, rows: DataFrame, others: DataFrame, compare: Callable, how: str) -> DataFrame:
+        :param in_pairs: whether ``stored`` has only keys of ``latest``, each once. Then one window of two rows reads
+            each side once. Otherwise two joins read them twice, but need not gather a key's whole rows in one task.
+        """
+        if not in_pairs:
+            added = self._joined(latest, stored, operator.le, "left_anti")
+            return added.unionByName(self._joined(stored, latest, operator.lt, "left_semi"), allowMissingColumns=True)
+        both = latest.withColumn("_arrived", F.lit(True)).unionByName(
+            stored.withColumn("_arrived", F.lit(False)), allowMissingColumns=True
+        )
+        # Of two equal versions the stored one comes first, and so stays.
+        newest_first = Window.partitionBy(self._key).orderBy(*map(F.desc_nulls_last, self._version), "_arrived")
+        return both.withColumn("_wins", F.first("_arrived").over(newest_first)).where("_wins").select(stored.columns)
+
+    def _joined(self, rows: DataFrame, others: DataFrame, compare: Callable, how: str) -> DataFrame:
         """Join each row to the others of its key with whose version its own compares in the given way."""
         version = F.struct(*self._version)
         rivals = others.select(F.col(self._key).alias("_rival_key"), version.alias("_rival"))

@@ -43,9 +43,9 @@ class Version:
     columns: list[str] = field(default_factory=list)
 
 
-def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
-    """The numbers of the partitions that ``rows`` fall in."""
-    return sorted(row[0] for row in rows.select(partition).distinct().collect())
+def partitions_of(rows: DataFrame, partition: Column) -> Counter[int]:
+    """The numbers of the partitions that ``rows`` fall in, each with its number of rows."""
+    return Counter(dict(rows.groupBy(partition).count().collect()))
 
 
 class VersionedTable:
@@ -112,6 +112,8 @@ class VersionedTable:
     ) -> None:
         """Add rows and take back rows of :meth:`read_for_change`. Nothing else is written.
 
+        :param removed: may be mixed with new rows, whose hidden columns are null. Those are added, so a plan that
+            yields both kinds need run only once.
         :param partition: gives each row the number of its partition.
         """
         self._commit(self.version().folders + self._write(added, removed, partition), batch, notes)
