refresh_product_totals: read the first batch of deliveries once

Symptom: The first batch was read from its source twice, although the merge caches it.
Evidence: The width of the key ranges was estimated from the caller's rows. The ledger keeps only five of their columns, so Spark could not use the cache and read 750,000 more rows of 2.06 million deliveries.
Fix: Estimate the width from the cached batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 520 -> 521 s, shuffle 1.00 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.91 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 1646 -> 1400 s, shuffle 5.99 -> 6.04 GB, spill 0.40 -> 0.00 GB, read 25.00 -> 17.47 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 1 GB of input CPU 572 -> 450 s, shuffle 1.01 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.91 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -69,7 +69,7 @@ class KeyedTable:
         arrived = rows.select(self.table.schema.names).to(self.table.schema).persist()
         with ExitStack() as cached:
             cached.callback(arrived.unpersist)
-            width = self._first_width(rows) if is_first else self._width()
+            width = self._first_width(arrived) if is_first else self._width()
             partition = self._partition(width)
             touched = partitions_of(arrived, partition)
             contested = self._contested_keys(arrived, self.table.read(touched)).persist()
